@@ -27,8 +27,11 @@ DIRTY_READ_NULL_TOKENS = ("", " ", "N.A.", "n.d.", "ND", "-", "..", "n.q.", "N/A
 # Placeholders a company metric cell may hold instead of a number (trimmed text).
 METRIC_PLACEHOLDERS = ("", "N.R.", "N.A.", "n.d.", "ND", "-", "..", "n.q.", "N/A", "NaN", "None")
 
-# Outer white space: spaces, tabs and line breaks at either end.
-_OUTER_SPACE = r"^\s+|\s+$"
+# Outer white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+# Characters a number may be written with.
+_NUMBER_CHARS = "0123456789.eE+-"
 
 
 def col_of(c: str | Column) -> Column:
@@ -37,7 +40,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_outer(c: str | Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(col_of(c), _OUTER_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -52,9 +55,15 @@ def null_tokens(c: str | Column, tokens: Iterable[str]) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Read text that is already trimmed as a double, or null if it is not a number."""
+    """Read text that is already trimmed as a double, or null if it is not a number.
+
+    Text qualifies when it matches :data:`NUMBER_PATTERN` and reads as a
+    double.  Over the characters ``0-9 . e E + -`` a string reads as a double
+    exactly when it matches the pattern, so a cheap character-set test in
+    front of ``try_cast`` gives the same result as the regular expression.
+    """
     c = col_of(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when((F.translate(c, _NUMBER_CHARS, "") == "") & (c != ""), c.try_cast("double"))
 
 
 def to_number(c: str | Column) -> Column:

@@ -84,22 +84,25 @@ def sequential_key(
         grouped = x.withColumn("__n", F.lit(1).cast("long"))
         tiebreak = []
 
-    in_bucket = Window.partitionBy(*b_names).orderBy(*o_names, *tiebreak).rowsBetween(
+    # One struct names the bucket: it is never null and compares null fields
+    # as equal, so the join below is null-safe on plain equality and reuses
+    # the window's hash partitioning instead of shuffling the rows again.
+    grouped = grouped.withColumn("__bk", F.struct(*b_names))
+    in_bucket = Window.partitionBy("__bk").orderBy(*o_names, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = grouped.withColumn("__end", F.sum("__n").over(in_bucket))
 
-    totals = running.groupBy(*b_names).agg(F.sum("__n").alias("__bn"))
+    totals = running.groupBy("__bk", *b_names).agg(F.sum("__n").alias("__bn"))
     w_names, rest_names = b_names[:n_within], b_names[n_within:]
     offsets_window = Window.partitionBy(*w_names).orderBy(*rest_names).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *[F.col(b).alias(f"{b}_o") for b in b_names],
+        F.col("__bk").alias("__bk_o"),
         F.coalesce(F.sum("__bn").over(offsets_window), F.lit(0)).alias("__off"),
     )
-    cond = [running[b].eqNullSafe(offsets[f"{b}_o"]) for b in b_names]
-    placed = running.join(offsets, cond, "inner").withColumn(
+    placed = running.join(offsets, F.col("__bk") == F.col("__bk_o"), "inner").withColumn(
         "__start", F.col("__off") + F.col("__end") - F.col("__n") + 1
     )
 

@@ -130,16 +130,18 @@ def null_counts(df: DataFrame) -> DataFrame:
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``pos, column_name, distinct_estimate``: HyperLogLog++ estimates of non-null distincts.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates well
-    within 5% of the exact count.
+    The table is unpivoted to (column, value) and one sketch is kept per
+    column; each task combines its rows into one sketch per column before the
+    shuffle, so the final merge sees one small sketch per task.  ``rsd`` is
+    the relative standard deviation; 0.01 keeps estimates well within 5% of
+    the exact count.
     """
-    est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"__{i}") for i, c in enumerate(df.columns)])
-    entries = [
-        F.struct(F.lit(i + 1).alias("pos"), F.lit(c).alias("column_name"),
-                 F.col(f"__{i}").cast("double").alias("distinct_estimate"))
-        for i, c in enumerate(df.columns)
-    ]
-    return est.select(F.inline(F.array(*entries)))
+    entries = [F.struct(F.lit(i + 1).alias("pos"), F.lit(c).alias("column_name"), as_text(df, c).alias("value"))
+               for i, c in enumerate(df.columns)]
+    long = df.select(F.inline(F.array(*entries)))
+    return long.groupBy("pos", "column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
+    )
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
