@@ -72,16 +72,18 @@ def sequential_key(
     b_names = [f"__b{i}" for i in range(len(bucket_exprs))]
     o_names = [f"__o{i}" for i in range(len(order))]
 
-    x = df.select(
-        *[F.col(f"`{c}`") for c in cols],
+    derived = [
         *[col_of(e).alias(n) for e, n in zip(order, o_names)],
         *[col_of(e).alias(n) for e, n in zip(bucket_exprs, b_names)],
-    )
+    ]
     if collapse_copies:
-        grouped = x.groupBy(*x.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Order and bucket are functions of the row, so they are added after
+        # the copies are counted; partial aggregation folds copies map-side.
+        counted = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+        grouped = counted.select("*", *derived)
         tiebreak = [F.col(f"`{c}`") for c in cols]
     else:
-        grouped = x.withColumn("__n", F.lit(1).cast("long"))
+        grouped = df.select("*", *derived, F.lit(1).cast("long").alias("__n"))
         tiebreak = []
 
     # One struct names the bucket: it is never null and compares null fields
