@@ -195,6 +195,10 @@ def indicator_key_check(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_key_check(*_t(spark, base, "indicator_raw"))
 
 
+def report_gap_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return ind.report_gap_by_year(*_t(spark, base, "indicator_raw"))
+
+
 def indicator_profile(spark: SparkSession, base: str) -> DataFrame:
     return pf.indicator_profile(*_t(spark, base, "indicator_raw"))
 

@@ -221,6 +221,31 @@ def upsert_latest_release(spark: SparkSession, releases: DataFrame, table: str)
     return spark.read.parquet(table)
 
 
+GAP_UNIT = "PCT_PT"
+GAP_FREQ = "A"
+GAP_AREA = "XX_ALL"
+
+
+def report_gap_by_year(raw: DataFrame, geo: str = GAP_AREA, unit: str = GAP_UNIT, freq: str = GAP_FREQ,
+                       measures: list[str] | None = None) -> DataFrame:
+    """One area's gender-gap series per calendar year, from the latest release of each series.
+
+    Gap series are those in percentage points (``unit``) at frequency ``freq``.
+    Returns ``anno, measure, valore, flag`` (long form); with ``measures``
+    the measures become columns side by side instead, one row per year.
+    Years are calendar years read from the column names, never year keys.
+    """
+    current = with_labels(with_codes(latest_release(raw)))
+    chosen = current.where((F.col("geo") == geo) & (F.col("unit") == unit) & (F.col("freq") == freq))
+    long = _long_cells(chosen, ["__measure"]).select(
+        F.col("anno").cast("int").alias("anno"), F.col("__measure").alias("measure"),
+        cell_value("__cell").alias("valore"), cell_flag("__cell").alias("flag"),
+    )
+    if measures is None:
+        return long
+    return long.groupBy("anno").pivot("measure", list(measures)).agg(F.max("valore"))
+
+
 # --- Reference SQL (DuckDB) stating what each query returns -----------------
 
 _YEAR_NUMS = list(range(2009, 2025))
@@ -313,3 +338,15 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY released_at DESC, src_file DESC, src_line DESC) AS rn
   FROM indicator_raw
 ) WHERE rn = 1"""
+
+REPORT_GAP_BY_YEAR_SQL = f"""WITH latest AS ({INDICATOR_LATEST_RELEASE_SQL}),
+chosen AS (
+  SELECT * FROM latest WHERE string_split({KEY}, ',')[5] = '{GAP_AREA}' AND string_split({KEY}, ',')[4] = '{GAP_UNIT}'
+    AND string_split({KEY}, ',')[1] = '{GAP_FREQ}'
+)
+""" + "\nUNION ALL ".join(
+    f"SELECT CAST({y} AS INTEGER) AS anno, coalesce(string_split({KEY}, ',')[2], 'NA') || '_' || "
+    f"coalesce(string_split({KEY}, ',')[3], 'NA') AS measure, {_value_sql(f'y{y}')} AS valore, "
+    f"{_flag_sql(f'y{y}')} AS flag FROM chosen"
+    for y in _YEAR_NUMS
+)

@@ -76,3 +76,20 @@ def test_long_key_fails(spark):
                                 "released_at timestamp_ntz")
     with pytest.raises(Exception):
         ind.indicator_long(raw).collect()
+
+
+def test_report_gap_by_year(raw, sf):
+    assert_same(ind.report_gap_by_year(raw), ind.REPORT_GAP_BY_YEAR_SQL, sf)
+
+
+def test_report_gap_by_year_side_by_side(spark):
+    schema = "freq_wstatus_age_unit_geo string, y2019 string, y2020 string, src_file string, src_line long, " \
+             "released_at timestamp_ntz"
+    from datetime import datetime
+    rows = [("A,WORK,Y20,PCT_PT,XX_ALL", "1.0", "2.0 b", "f", 2, datetime(2020, 1, 1)),
+            ("A,WORK,Y20,PCT_PT,XX_ALL", "1.5", "2.5", "f", 3, datetime(2021, 1, 1)),
+            ("A,IDLE,Y20,PCT_PT,XX_ALL", ":", "0.3 u", "f", 4, datetime(2020, 1, 1)),
+            ("A,IDLE,Y20,PCT,XX_ALL", "9", "9", "f", 5, datetime(2020, 1, 1))]
+    raw = spark.createDataFrame(rows, schema)
+    out = ind.report_gap_by_year(raw, measures=["WORK_Y20", "IDLE_Y20"]).orderBy("anno").collect()
+    assert [tuple(r) for r in out] == [(2019, 1.5, None), (2020, 2.5, 0.3)]
