@@ -62,15 +62,20 @@ def company_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return co.company_name_conflicts(*_t(spark, base, "filings_raw", "excluded_names"))
 
 
+def company_fact_quality(spark: SparkSession, base: str) -> DataFrame:
+    return co.company_fact_quality(*_t(spark, base, "filings_raw", "excluded_names"))
+
+
 def filings_invalid_metrics(spark: SparkSession, base: str) -> DataFrame:
     return co.filings_invalid_metrics(*_t(spark, base, "filings_raw"))
 
 
 def _company_star(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    raw, excluded, years = _t(spark, base, "filings_raw", "excluded_names", "year_dim")
+    raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
     entities = co.company_entities(raw, excluded, sectors, regions)
-    return co.company_fact(raw, excluded, years, entities), rp.named_companies(entities, sectors, regions)
+    # Reports read the facts without their report keys, which they never use.
+    return co.fact_cells(raw, excluded, entities), rp.named_companies(entities, sectors, regions)
 
 
 def report_headcount_by_sector(spark: SparkSession, base: str) -> DataFrame:
@@ -139,6 +144,13 @@ def report_enrolment_by_field(spark: SparkSession, base: str) -> DataFrame:
     return en.report_enrolment_by_field(fact, fields, years)
 
 
+def report_enrolment_share_by_field(spark: SparkSession, base: str) -> DataFrame:
+    raw, year_dim = _t(spark, base, "enrolment_raw", "year_dim")
+    years, fields = en.enrolment_years(raw, year_dim), en.enrolment_fields(raw)
+    fact = en.enrolment_fact(raw, year_dim, years, fields)
+    return en.report_enrolment_share_by_field(fact, fields, years)
+
+
 def enrolment_profile(spark: SparkSession, base: str) -> DataFrame:
     return pf.enrolment_profile(*_t(spark, base, "enrolment_raw"))
 

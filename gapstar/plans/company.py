@@ -128,23 +128,31 @@ def report_year_key(year_dim: DataFrame):
     return year_dim.where(F.col("valore") == REPORT_YEAR).agg(F.min("id_anno").cast("long")).scalar()
 
 
-def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
-                 entities: DataFrame | None = None) -> DataFrame:
-    """``id_report, nome, cod_azienda, valore, cod_anno``: one fact per company and metric.
+def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+    """``nome, cod_azienda, valore, src_file, src_line, __pos``: the company facts, not yet numbered.
 
     Each kept filing gives one candidate per non-null metric.  A candidate goes
     to every company with its name, so a name held by k companies gives k
     facts.  The filing joins the companies before it is unpivoted, which keeps
-    the shuffled rows 13 times fewer.  Facts are numbered by metric position,
-    then source order, then company key.
+    the shuffled rows 13 times fewer.  Reports read these rows directly: they
+    need the facts, not their report keys, so they skip the numbering.
     """
     entities = entities if entities is not None else company_entities(raw, excluded)
     wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
     by_name = entities.select(F.col("nome").alias("__name"), F.col("id_azienda").alias("cod_azienda"))
     joined = wide.join(by_name, q(NAME).eqNullSafe(F.col("__name")), "inner")
-    cells = unpivot_present(joined, ["cod_azienda", "src_file", "src_line"], METRICS, "nome", "valore", "__pos")
+    return unpivot_present(joined, ["cod_azienda", "src_file", "src_line"], METRICS, "nome", "valore", "__pos")
+
+
+def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
+                 entities: DataFrame | None = None) -> DataFrame:
+    """``id_report, nome, cod_azienda, valore, cod_anno``: one fact per company and metric.
+
+    Facts (see :func:`fact_cells`) are numbered by metric position, then source
+    order, then company key.
+    """
     numbered = sequential_key(
-        cells,
+        fact_cells(raw, excluded, entities),
         order=["__pos", "src_file", "src_line", "cod_azienda"],
         key="id_report",
         buckets=[F.col("__pos"), *source_buckets()],
@@ -189,6 +197,42 @@ def filings_invalid_metrics(raw: DataFrame) -> DataFrame:
     return cells.where(bad).select("src_file", "src_line", "column_name", "raw_value")
 
 
+def company_fact_quality(raw: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Per metric, how the kept filings fill it: a number, a placeholder, other text, or nothing.
+
+    ``position, metric, filings, reported, placeholder, invalid, missing``: the
+    four counts add up to ``filings``.  ``reported`` is the number of facts the
+    metric gives each company holding the filing's name.  One aggregate over
+    the filings computes all thirteen metrics at once (one row per task is
+    shuffled), and the single result row is unpivoted.
+    """
+    kept = kept_filings(raw, excluded)
+    aggs = [F.count(F.lit(1)).alias("__filings")]
+    for i, m in enumerate(METRICS):
+        cell = q(m)
+        trimmed = strip_outer(cell)
+        placeholder = cell.isNotNull() & trimmed.isin(list(METRIC_PLACEHOLDERS))
+        number = parse_number(trimmed).isNotNull()
+        aggs += [
+            F.count_if(number).alias(f"__r{i}"),
+            F.count_if(placeholder).alias(f"__p{i}"),
+            F.count_if(cell.isNotNull() & ~placeholder & ~number).alias(f"__i{i}"),
+            F.count_if(cell.isNull()).alias(f"__m{i}"),
+        ]
+    entries = [
+        F.struct(
+            F.lit(i + 1).alias("position"), F.lit(m).alias("metric"), F.col("__filings").alias("filings"),
+            F.col(f"__r{i}").alias("reported"), F.col(f"__p{i}").alias("placeholder"),
+            F.col(f"__i{i}").alias("invalid"), F.col(f"__m{i}").alias("missing"),
+        )
+        for i, m in enumerate(METRICS)
+    ]
+    return kept.agg(*aggs).select(F.inline(F.array(*entries))).select(
+        F.col("position").cast("int"), "metric",
+        *[F.col(c).cast("long") for c in ("filings", "reported", "placeholder", "invalid", "missing")],
+    )
+
+
 # --- Reference SQL (DuckDB) stating what each query returns -----------------
 
 
@@ -266,3 +310,14 @@ FILINGS_INVALID_METRICS_SQL = "\nUNION ALL ".join(
     f"WHERE {m} IS NOT NULL AND {_sql_trim(m)} NOT IN ({_PLACEHOLDER_LIST}) AND ({_sql_number(m)}) IS NULL"
     for m in METRICS
 )
+
+COMPANY_FACT_QUALITY_SQL = "\nUNION ALL ".join(
+    f"SELECT {i} AS position, '{m}' AS metric, count(*) AS filings, "
+    f"count(*) FILTER (WHERE ({_sql_number(m)}) IS NOT NULL) AS reported, "
+    f"count(*) FILTER (WHERE {m} IS NOT NULL AND {_sql_trim(m)} IN ({_PLACEHOLDER_LIST})) AS placeholder, "
+    f"count(*) FILTER (WHERE {m} IS NOT NULL AND {_sql_trim(m)} NOT IN ({_PLACEHOLDER_LIST}) "
+    f"AND ({_sql_number(m)}) IS NULL) AS invalid, "
+    f"count(*) FILTER (WHERE {m} IS NULL) AS missing "
+    f"FROM filings_raw WHERE {NAME} IS NULL OR {NAME} NOT IN (SELECT nome FROM excluded_names)"
+    for i, m in enumerate(METRICS, start=1)
+)

@@ -199,6 +199,31 @@ def report_enrolment_by_field(fact: DataFrame, fields: DataFrame, years: DataFra
     return named.select(F.col("nome").alias("facolta"), F.col("women").cast("long"), F.col("men").cast("long"))
 
 
+def report_enrolment_share_by_field(fact: DataFrame, fields: DataFrame, years: DataFrame) -> DataFrame:
+    """``facolta, anno, women, men, share_women`` per fact: the share of women enrolled.
+
+    ``anno`` is the academic start year (the dimension value, never its key);
+    ``share_women`` is women over women and men, null when both are 0.  The
+    fact already holds one row per year and field, so this is two lookups
+    against small dimensions; a fact whose key did not resolve keeps a null.
+    """
+    named = (
+        fact.join(fields.select(F.col("id_facolta"), F.col("nome").alias("facolta")),
+                  F.col("cod_facolta") == F.col("id_facolta"), "left")
+        .join(_year_lookup_by_key(years), F.col("cod_anno") == F.col("__k"), "left")
+    )
+    women, men = F.col("num_iscritti_f"), F.col("num_iscritti_m")
+    total = women + men
+    return named.select(
+        "facolta", F.col("__year").alias("anno"), women.cast("long").alias("women"), men.cast("long").alias("men"),
+        F.when(total > 0, women / total).alias("share_women"),
+    )
+
+
+def _year_lookup_by_key(years: DataFrame) -> DataFrame:
+    return years.select(F.col("id_anno").alias("__k"), F.col("valore").cast("int").alias("__year"))
+
+
 def sequential_row_key(raw: DataFrame) -> DataFrame:
     """Number every row 1..n in source order (file, then line), copies consecutive."""
     return sequential_key(raw, order=["src_file", "src_line"], key="row_key", buckets=source_buckets())
@@ -281,6 +306,13 @@ SELECT s.f AS facolta, CAST(sum(s.w) AS BIGINT) AS women, CAST(sum(s.m) AS BIGIN
 FROM sums s WHERE s.yr BETWEEN 2009 AND 2019 GROUP BY s.f
 """
 
+REPORT_ENROLMENT_SHARE_BY_FIELD_SQL = f"""
+WITH {_TOTALS_SQL}, {_SUMS_SQL}
+SELECT s.f AS facolta, s.yr AS anno, CAST(s.w AS BIGINT) AS women, CAST(s.m AS BIGINT) AS men,
+       CASE WHEN s.w + s.m > 0 THEN s.w / (s.w + s.m) END AS share_women
+FROM sums s
+"""
+
 SEQUENTIAL_ROW_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY src_file, src_line) AS row_key, * FROM enrolment_raw
 """

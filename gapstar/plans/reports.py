@@ -8,6 +8,8 @@ instead of one per fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,15 @@ def named_companies(entities: DataFrame, sectors: DataFrame, regions: DataFrame)
     )
 
 
-def report_headcount_by_sector(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def in_sectors(companies: DataFrame, sectors: Sequence[str] | None) -> DataFrame:
+    """Companies of the listed sectors (exact values), or all companies when ``sectors`` is None."""
+    return companies if sectors is None else companies.where(F.col("settore").isin(list(sectors)))
+
+
+def report_headcount_by_sector(fact: DataFrame, companies: DataFrame,
+                               sectors: Sequence[str] | None = None) -> DataFrame:
     """``settore, women, men``: employees summed per sector."""
+    companies = in_sectors(companies, sectors)
     per_company = (
         fact.where(F.col("nome").isin(WOMEN, MEN))
         .groupBy("cod_azienda")
@@ -52,31 +61,31 @@ def report_headcount_by_sector(fact: DataFrame, companies: DataFrame) -> DataFra
     )
 
 
-def _share_list(fact: DataFrame, companies: DataFrame, metric: str) -> DataFrame:
+def _share_list(fact: DataFrame, companies: DataFrame, metric: str, sectors: Sequence[str] | None) -> DataFrame:
     return (
         fact.where(F.col("nome") == metric)
-        .join(companies, "cod_azienda")
+        .join(in_sectors(companies, sectors), "cod_azienda")
         .select("settore", "azienda", F.col("valore").alias("pct"))
     )
 
 
-def report_board_share(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def report_board_share(fact: DataFrame, companies: DataFrame, sectors: Sequence[str] | None = None) -> DataFrame:
     """``settore, azienda, pct``: women on each company's board."""
-    return _share_list(fact, companies, BOARD)
+    return _share_list(fact, companies, BOARD, sectors)
 
 
-def report_manager_share(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def report_manager_share(fact: DataFrame, companies: DataFrame, sectors: Sequence[str] | None = None) -> DataFrame:
     """``settore, azienda, pct``: women in each company's top management."""
-    return _share_list(fact, companies, MANAGERS)
+    return _share_list(fact, companies, MANAGERS, sectors)
 
 
-def report_pay_disclosure(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def report_pay_disclosure(fact: DataFrame, companies: DataFrame, sectors: Sequence[str] | None = None) -> DataFrame:
     """``settore, companies, missing, lo, hi``: who omits the pay metric, and its range."""
     pay = fact.where(F.col("nome") == PAY).groupBy("cod_azienda").agg(
         F.min("valore").alias("lo"), F.max("valore").alias("hi")
     )
     return (
-        companies.join(pay, "cod_azienda", "left")
+        in_sectors(companies, sectors).join(pay, "cod_azienda", "left")
         .groupBy("settore")
         .agg(
             F.count(F.lit(1)).alias("companies"),
@@ -88,7 +97,8 @@ def report_pay_disclosure(fact: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def report_region_average(fact: DataFrame, companies: DataFrame, min_n: int = MIN_REGION_FACTS) -> DataFrame:
+def report_region_average(fact: DataFrame, companies: DataFrame, min_n: int = MIN_REGION_FACTS,
+                          sectors: Sequence[str] | None = None) -> DataFrame:
     """``regione, metric, n, mean``: board and management shares per region with enough facts."""
     short = F.when(F.col("nome") == BOARD, F.lit("board")).when(F.col("nome") == MANAGERS, F.lit("managers"))
     per_company = (
@@ -97,7 +107,7 @@ def report_region_average(fact: DataFrame, companies: DataFrame, min_n: int = MI
         .agg(F.count(F.lit(1)).alias("n"), F.sum("valore").alias("total"))
     )
     return (
-        per_company.join(companies, "cod_azienda")
+        per_company.join(in_sectors(companies, sectors), "cod_azienda")
         .groupBy("regione", "metric")
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .where(F.col("n") >= min_n)
@@ -105,7 +115,7 @@ def report_region_average(fact: DataFrame, companies: DataFrame, min_n: int = MI
     )
 
 
-def report_leadership_gap(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def report_leadership_gap(fact: DataFrame, companies: DataFrame, sectors: Sequence[str] | None = None) -> DataFrame:
     """``settore, board, managers, gap``: average board share minus management share."""
     per_company = (
         fact.where(F.col("nome").isin(BOARD, MANAGERS))
@@ -118,7 +128,7 @@ def report_leadership_gap(fact: DataFrame, companies: DataFrame) -> DataFrame:
         )
     )
     per_sector = (
-        per_company.join(companies, "cod_azienda")
+        per_company.join(in_sectors(companies, sectors), "cod_azienda")
         .groupBy("settore")
         .agg(F.sum("b_sum").alias("b_sum"), F.sum("b_n").alias("b_n"),
              F.sum("m_sum").alias("m_sum"), F.sum("m_n").alias("m_n"))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from gapstar.plans import company as co
@@ -13,11 +15,11 @@ def tables(spark, sf):
 
 @pytest.fixture(scope="module")
 def star(tables):
-    raw, ex, yd = tables["filings_raw"], tables["excluded_names"], tables["year_dim"]
+    raw, ex = tables["filings_raw"], tables["excluded_names"]
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
     entities = co.company_entities(raw, ex, sectors, regions)
-    fact = co.company_fact(raw, ex, yd, entities)
-    return fact, rp.named_companies(entities, sectors, regions)
+    # Reports read the unnumbered facts, as the report jobs do.
+    return co.fact_cells(raw, ex, entities), rp.named_companies(entities, sectors, regions)
 
 
 def test_wide(tables, sf):
@@ -46,6 +48,41 @@ def test_invalid_metrics(tables, sf):
     assert_same(co.filings_invalid_metrics(tables["filings_raw"]), co.FILINGS_INVALID_METRICS_SQL, sf)
 
 
+def test_fact_quality(tables, sf):
+    assert_same(co.company_fact_quality(tables["filings_raw"], tables["excluded_names"]),
+                co.COMPANY_FACT_QUALITY_SQL, sf)
+
+
+def test_fact_quality_counts_add_up_and_match_facts(tables):
+    """Each metric's four counts cover every kept filing; reported numbers are the unpivoted cells."""
+    raw, ex = tables["filings_raw"], tables["excluded_names"]
+    quality = co.company_fact_quality(raw, ex).collect()
+    kept = co.kept_filings(raw, ex).count()
+    assert [r.metric for r in quality] == co.METRICS
+    for r in quality:
+        assert r.filings == kept
+        assert r.reported + r.placeholder + r.invalid + r.missing == kept
+    wide = co.company_wide(raw, ex)
+    assert [r.reported for r in quality] == [wide.where(wide[m].isNotNull()).count() for m in co.METRICS]
+
+
+@pytest.mark.parametrize("fn", [
+    rp.report_headcount_by_sector, rp.report_board_share, rp.report_manager_share,
+    rp.report_pay_disclosure, rp.report_region_average, rp.report_leadership_gap,
+])
+def test_reports_on_a_sector_list(star, fn):
+    """A sector list keeps exactly the rows of those sectors (a null sector is never listed)."""
+    fact, companies = star
+    names = [r.settore for r in companies.select("settore").distinct().collect() if r.settore is not None]
+    picked = sorted(names)[:3]
+    whole = fn(fact, companies)
+    if "settore" in whole.columns:
+        expected = Counter(tuple(r) for r in whole.where(whole.settore.isin(picked)).collect())
+        assert Counter(tuple(r) for r in fn(fact, companies, sectors=picked).collect()) == expected
+    else:
+        assert fn(fact, companies, sectors=picked).count() > 0
+
+
 @pytest.mark.parametrize("fn, sql", [
     (rp.report_headcount_by_sector, rp.REPORT_HEADCOUNT_BY_SECTOR_SQL),
     (rp.report_board_share, rp.REPORT_BOARD_SHARE_SQL),

@@ -35,6 +35,22 @@ def test_fact(raw, year_dim, sf):
     assert_same(en.enrolment_fact(raw, year_dim), en.ENROLMENT_FACT_SQL, sf)
 
 
+def test_share_by_field(raw, year_dim, sf):
+    years, fields = en.enrolment_years(raw, year_dim), en.enrolment_fields(raw)
+    fact = en.enrolment_fact(raw, year_dim, years, fields)
+    assert_same(en.report_enrolment_share_by_field(fact, fields, years), en.REPORT_ENROLMENT_SHARE_BY_FIELD_SQL, sf)
+
+
+def test_share_by_field_hand_rows(spark):
+    """Share is women over women and men; a group with no men or women gets a null share."""
+    fact = spark.createDataFrame([(1, 30, 10, 1, 5), (2, 0, 0, 2, 5), (3, 0, 4, 1, 6)],
+                                 "id_analisi long, num_iscritti_m long, num_iscritti_f long, cod_facolta long, cod_anno long")
+    fields = spark.createDataFrame([(1, "Arts"), (2, "Law")], "id_facolta long, nome string")
+    years = spark.createDataFrame([(5, 2018), (6, 2020)], "id_anno long, valore long")
+    got = sorted(tuple(r) for r in en.report_enrolment_share_by_field(fact, fields, years).collect())
+    assert got == [("Arts", 2018, 10, 30, 0.25), ("Arts", 2020, 4, 0, 1.0), ("Law", 2018, 0, 0, None)]
+
+
 def test_fact_long(raw, year_dim, sf):
     assert_same(en.enrolment_fact_long(raw, year_dim), en.ENROLMENT_FACT_LONG_SQL, sf)
 
