@@ -10,7 +10,7 @@ the driver apart from small summaries such as row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gapstar.plans import company as co
 from gapstar.plans import enrolment as en
@@ -20,7 +20,7 @@ from gapstar.plans import profiles as pf
 from gapstar.plans import reports as rp
 from gapstar.plans import warehouse as wh
 from gapstar.session import scratch_path
-from gapstar.sources.tables import RAW_TABLES, read_table
+from gapstar.sources.tables import RAW_TABLES, read_table, read_written, write_table
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -31,28 +31,63 @@ def _raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, base, n) for n in RAW_TABLES}
 
 
+def _store(spark: SparkSession, purpose: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table, in order, to a new folder under the shared checkpoint folder; read them back.
+
+    Reading back cuts the lineage: whatever uses the result starts from the
+    stored files, not from the raw tables.
+    """
+    out = scratch_path(spark, purpose)
+    for name, df in tables.items():
+        write_table(df, out, name)
+    return {name: read_written(spark, out, name) for name in tables}
+
+
 # --- company star -------------------------------------------------------------
 
 def company_profile(spark: SparkSession, base: str) -> DataFrame:
     return pf.company_profile(*_t(spark, base, "filings_raw"))
 
 
-def company_wide(spark: SparkSession, base: str) -> DataFrame:
+def company_wide_plan(spark: SparkSession, base: str) -> DataFrame:
     return co.company_wide(*_t(spark, base, "filings_raw", "excluded_names"))
 
 
-def company_dimensions(spark: SparkSession, base: str) -> DataFrame:
+def company_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Write the wide table ``gender_gap_wide`` and return it."""
+    return _store(spark, "company_wide", gender_gap_wide=company_wide_plan(spark, base))["gender_gap_wide"]
+
+
+def company_dimensions_plan(spark: SparkSession, base: str) -> DataFrame:
     return co.company_dimensions(*_t(spark, base, "filings_raw"))
 
 
-def company_entities(spark: SparkSession, base: str) -> DataFrame:
+def company_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Write ``regione``, ``ateco`` and ``anno`` and return them stacked."""
+    (raw,) = _t(spark, base, "filings_raw")
+    stored = _store(spark, "company_dimensions", regione=co.region_dimension(raw), ateco=co.sector_dimension(raw),
+                    anno=co.year_seed(spark))
+    return co.dimensions_table(stored["regione"], stored["ateco"], stored["anno"])
+
+
+def company_entities_plan(spark: SparkSession, base: str) -> DataFrame:
     return co.company_entities(*_t(spark, base, "filings_raw", "excluded_names"))
 
 
-def company_fact(spark: SparkSession, base: str) -> DataFrame:
+def company_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Write the company table ``aziende`` and return it."""
+    return _store(spark, "company_entities", aziende=company_entities_plan(spark, base))["aziende"]
+
+
+def company_fact_plan(spark: SparkSession, base: str) -> DataFrame:
     return co.company_fact(*_t(spark, base, "filings_raw", "excluded_names", "year_dim"))
 
 
+def company_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Write the company fact ``report_dnf`` and return it."""
+    return _store(spark, "company_fact", report_dnf=company_fact_plan(spark, base))["report_dnf"]
+
+
 def company_warehouse(spark: SparkSession, base: str) -> DataFrame:
     filings, excluded, years = _t(spark, base, "filings_raw", "excluded_names", "year_dim")
     return wh.company_warehouse(spark, filings, excluded, years, scratch_path(spark, "company_warehouse"))
@@ -66,10 +101,16 @@ def company_fact_quality(spark: SparkSession, base: str) -> DataFrame:
     return co.company_fact_quality(*_t(spark, base, "filings_raw", "excluded_names"))
 
 
-def filings_invalid_metrics(spark: SparkSession, base: str) -> DataFrame:
+def filings_invalid_metrics_plan(spark: SparkSession, base: str) -> DataFrame:
     return co.filings_invalid_metrics(*_t(spark, base, "filings_raw"))
 
 
+def filings_invalid_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantined metric cells and return them."""
+    stored = _store(spark, "filings_invalid_metrics", invalid_metrics=filings_invalid_metrics_plan(spark, base))
+    return stored["invalid_metrics"]
+
+
 def _company_star(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
@@ -104,22 +145,46 @@ def report_leadership_gap(spark: SparkSession, base: str) -> DataFrame:
 
 # --- enrolment star -----------------------------------------------------------
 
-def enrolment_years(spark: SparkSession, base: str) -> DataFrame:
+def enrolment_years_plan(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_years(*_t(spark, base, "enrolment_raw", "year_dim"))
 
 
-def enrolment_fields(spark: SparkSession, base: str) -> DataFrame:
+def enrolment_years(spark: SparkSession, base: str) -> DataFrame:
+    """Write the extended year dimension ``anno`` and return it."""
+    return _store(spark, "enrolment_years", anno=enrolment_years_plan(spark, base))["anno"]
+
+
+def enrolment_fields_plan(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_fields(*_t(spark, base, "enrolment_raw"))
 
 
+def enrolment_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Write the field-of-study dimension ``facolta`` and return it."""
+    return _store(spark, "enrolment_fields", facolta=enrolment_fields_plan(spark, base))["facolta"]
+
+
+def enrolment_fact_plan(spark: SparkSession, base: str, orphans: Observation | None = None) -> DataFrame:
+    raw, year_dim = _t(spark, base, "enrolment_raw", "year_dim")
+    return en.enrolment_fact(raw, year_dim, orphans=orphans)
+
+
 def enrolment_fact(spark: SparkSession, base: str) -> DataFrame:
-    return en.enrolment_fact(*_t(spark, base, "enrolment_raw", "year_dim"))
+    """Write the summed fact ``analisi``, warn about facts whose keys did not resolve, return it."""
+    orphans = Observation("enrolment_orphans")
+    stored = _store(spark, "enrolment_fact", analisi=enrolment_fact_plan(spark, base, orphans))
+    en.warn_orphans(orphans, "analisi")
+    return stored["analisi"]
 
 
-def enrolment_fact_long(spark: SparkSession, base: str) -> DataFrame:
+def enrolment_fact_long_plan(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_fact_long(*_t(spark, base, "enrolment_raw", "year_dim"))
 
 
+def enrolment_fact_long(spark: SparkSession, base: str) -> DataFrame:
+    """Write the one-fact-per-row ``analisi`` table and return it."""
+    return _store(spark, "enrolment_fact_long", analisi=enrolment_fact_long_plan(spark, base))["analisi"]
+
+
 def enrolment_warehouse(spark: SparkSession, base: str) -> DataFrame:
     raw, years = _t(spark, base, "enrolment_raw", "year_dim")
     return wh.enrolment_warehouse(spark, raw, years, scratch_path(spark, "enrolment_warehouse"))
@@ -129,10 +194,15 @@ def enrolment_by_university(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_by_university(*_t(spark, base, "enrolment_raw"))
 
 
-def enrolment_bad_years(spark: SparkSession, base: str) -> DataFrame:
+def enrolment_bad_years_plan(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_bad_years(*_t(spark, base, "enrolment_raw"))
 
 
+def enrolment_bad_years(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantined rows with unreadable academic years and return them."""
+    return _store(spark, "enrolment_bad_years", bad_years=enrolment_bad_years_plan(spark, base))["bad_years"]
+
+
 def enrolment_sex_labels(spark: SparkSession, base: str) -> DataFrame:
     return en.enrolment_sex_labels(*_t(spark, base, "enrolment_raw"))
 
@@ -165,22 +235,44 @@ def indicator_clean(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_clean(*_t(spark, base, "indicator_raw"))
 
 
-def indicator_dimensions(spark: SparkSession, base: str) -> DataFrame:
+def indicator_dimensions_plan(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_dimensions(*_t(spark, base, "indicator_raw"))
 
 
+def indicator_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Write ``tipo_misura`` and ``metodo_aggr`` and return them stacked."""
+    (raw,) = _t(spark, base, "indicator_raw")
+    stored = _store(spark, "indicator_dimensions", tipo_misura=ind.measure_dimension(raw),
+                    metodo_aggr=ind.method_dimension(raw))
+    return ind.dimensions_table(stored["tipo_misura"], stored["metodo_aggr"])
+
+
 def indicator_long(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_long(*_t(spark, base, "indicator_raw"))
 
 
+def indicator_fact_plan(spark: SparkSession, base: str, orphans: Observation | None = None) -> DataFrame:
+    raw, year_dim = _t(spark, base, "indicator_raw", "year_dim")
+    return ind.indicator_fact(raw, year_dim, orphans=orphans)
+
+
 def indicator_fact(spark: SparkSession, base: str) -> DataFrame:
-    return ind.indicator_fact(*_t(spark, base, "indicator_raw", "year_dim"))
+    """Write the observation fact, report how many year keys did not resolve, and return it."""
+    orphans = Observation("indicator_orphans")
+    stored = _store(spark, "indicator_fact", observation=indicator_fact_plan(spark, base, orphans))
+    ind.warn_unresolved_years(orphans)
+    return stored["observation"]
 
 
-def indicator_fact_legacy(spark: SparkSession, base: str) -> DataFrame:
+def indicator_fact_legacy_plan(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_fact_legacy(*_t(spark, base, "indicator_raw", "year_dim"))
 
 
+def indicator_fact_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Write the observation fact the original way (values with other flags lost) and return it."""
+    return _store(spark, "indicator_fact_legacy", observation=indicator_fact_legacy_plan(spark, base))["observation"]
+
+
 def indicator_warehouse(spark: SparkSession, base: str) -> DataFrame:
     raw, years = _t(spark, base, "indicator_raw", "year_dim")
     return wh.indicator_warehouse(spark, raw, years, scratch_path(spark, "indicator_warehouse"))
@@ -203,10 +295,15 @@ def indicator_legacy_loss(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_legacy_loss(*_t(spark, base, "indicator_raw"))
 
 
-def indicator_key_check(spark: SparkSession, base: str) -> DataFrame:
+def indicator_key_check_plan(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_key_check(*_t(spark, base, "indicator_raw"))
 
 
+def indicator_key_check(spark: SparkSession, base: str) -> DataFrame:
+    """Write the rejected series keys and return them."""
+    return _store(spark, "indicator_key_check", rejected_keys=indicator_key_check_plan(spark, base))["rejected_keys"]
+
+
 def report_gap_by_year(spark: SparkSession, base: str) -> DataFrame:
     return ind.report_gap_by_year(*_t(spark, base, "indicator_raw"))
 

@@ -83,13 +83,18 @@ def year_seed(spark) -> DataFrame:
 
 def company_dimensions(raw: DataFrame) -> DataFrame:
     """All three company dimensions in one table: ``dimension, id, value``."""
-    regions = region_dimension(raw).select(F.lit("regione").alias("dimension"), F.col("id_regione").alias("id"),
-                                           F.col("nome").alias("value"))
-    sectors = sector_dimension(raw).select(F.lit("ateco").alias("dimension"), F.col("id_ateco").alias("id"),
-                                           F.col("settore").alias("value"))
-    years = year_seed(raw.sparkSession).select(F.lit("anno").alias("dimension"), F.col("id_anno").alias("id"),
-                                               F.col("valore").cast("string").alias("value"))
-    return regions.unionByName(sectors).unionByName(years)
+    return dimensions_table(region_dimension(raw), sector_dimension(raw), year_seed(raw.sparkSession))
+
+
+def dimensions_table(regions: DataFrame, sectors: DataFrame, years: DataFrame) -> DataFrame:
+    """Stack the region, sector and year dimensions as ``dimension, id, value``."""
+    return (
+        regions.select(F.lit("regione").alias("dimension"), F.col("id_regione").alias("id"), F.col("nome").alias("value"))
+        .unionByName(sectors.select(F.lit("ateco").alias("dimension"), F.col("id_ateco").alias("id"),
+                                    F.col("settore").alias("value")))
+        .unionByName(years.select(F.lit("anno").alias("dimension"), F.col("id_anno").alias("id"),
+                                  F.col("valore").cast("string").alias("value")))
+    )
 
 
 def company_entities(raw: DataFrame, excluded: DataFrame, sectors: DataFrame | None = None,

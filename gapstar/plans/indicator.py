@@ -84,11 +84,23 @@ def method_dimension(raw: DataFrame) -> DataFrame:
 
 def indicator_dimensions(raw: DataFrame) -> DataFrame:
     """Both dimensions in one table: ``dimension, label, id``."""
-    measures = measure_dimension(raw).select(F.lit("tipo_misura").alias("dimension"), "label",
-                                             F.col("id_misura").alias("id"))
-    methods = method_dimension(raw).select(F.lit("metodo_aggr").alias("dimension"), "label",
-                                           F.col("id_aggr").alias("id"))
-    return measures.unionByName(methods)
+    return dimensions_table(measure_dimension(raw), method_dimension(raw))
+
+
+def dimensions_table(measures: DataFrame, methods: DataFrame) -> DataFrame:
+    """Stack the measure and method dimensions as ``dimension, label, id``."""
+    return (
+        measures.select(F.lit("tipo_misura").alias("dimension"), "label", F.col("id_misura").alias("id"))
+        .unionByName(methods.select(F.lit("metodo_aggr").alias("dimension"), "label", F.col("id_aggr").alias("id")))
+    )
+
+
+def warn_unresolved_years(orphans: Observation) -> int:
+    """Log a warning with the number of facts whose year the year dimension lacks."""
+    count = int(orphans.get.get("orphans", 0) or 0)
+    if count:
+        log.warning("observation: %d facts have a year the year dimension lacks", count)
+    return count
 
 
 def year_lookup(year_dim: DataFrame) -> DataFrame:

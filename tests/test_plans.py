@@ -12,7 +12,8 @@ def sf():
     """Plans do not depend on table size, so the smallest tables do."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
-# Jobs that only build a plan (no writes), so their plans can be inspected without running them.
+# Jobs whose plans are inspected without running them; a job that writes its tables is
+# checked through its ``_plan`` variant, the plan it writes.
 PLAN_ONLY = [
     "company_profile", "company_wide", "company_dimensions", "company_entities", "company_fact",
     "company_name_conflicts", "filings_invalid_metrics", "enrolment_years", "enrolment_fields",
@@ -31,20 +32,24 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def job_plan(name):
+    return getattr(jobs, f"{name}_plan", None) or getattr(jobs, name)
+
+
 @pytest.mark.parametrize("name", PLAN_ONLY)
 def test_no_python_evaluation(spark, sf, name):
-    text = plan(getattr(jobs, name)(spark, sf))
+    text = plan(job_plan(name)(spark, sf))
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text, f"{name} evaluates Python: {node}"
 
 
 def test_national_total_filter_reaches_scan(spark, sf):
-    text = plan(jobs.enrolment_fields(spark, sf))
+    text = plan(jobs.enrolment_fields_plan(spark, sf))
     assert "PushedFilters: [IsNotNull(AteneoNOME), EqualTo(AteneoNOME,TOTALE ATENEI)]" in text
 
 
 def test_unused_columns_are_not_read(spark, sf):
-    text = plan(jobs.enrolment_fact(spark, sf))
+    text = plan(jobs.enrolment_fact_plan(spark, sf))
     for line in text.splitlines():
         if "enrolment_raw.parquet" in line and "ReadSchema" in line:
             schema = line.split("ReadSchema:")[1]
@@ -52,6 +57,6 @@ def test_unused_columns_are_not_read(spark, sf):
 
 
 def test_company_wide_reads_no_remarks(spark, sf):
-    text = plan(jobs.company_wide(spark, sf))
+    text = plan(jobs.company_wide_plan(spark, sf))
     reads = [ln.split("ReadSchema:")[1] for ln in text.splitlines() if "filings_raw" in ln and "ReadSchema" in ln]
     assert reads and all("Note" not in r and "received_at" not in r for r in reads)
