@@ -11,13 +11,19 @@ from pyspark.sql import SparkSession
 # Settings every job here relies on: adaptive execution so Spark re-plans joins
 # from runtime sizes (small dimensions become broadcasts, skewed partitions are
 # split), ANSI casts so bad text fails loudly unless a try_ function is used,
-# and a fixed session time zone so timestamps compare the same on every node.
+# a fixed session time zone so timestamps compare the same on every node, and a
+# RocksDB state store so streaming state that grows with the data (distinct
+# companies, one latest release per series and year) lives on disk, not on the
+# executor heap, with changelog checkpoints that upload only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
