@@ -118,3 +118,21 @@ def test_hand_rows(spark):
     years = spark.createDataFrame([(7, 2019)], "id_anno long, valore long")
     fact = sorted(tuple(r) for r in co.company_fact(raw, excluded, years).collect())
     assert fact == [(1, co.METRICS[0], 1, 120.0, 7), (2, co.METRICS[0], 3, 30.0, 7)]
+
+
+def test_fact_quality_hand_rows(spark):
+    """Padded placeholders count as placeholders; decimal commas, percent signs and quotes are invalid."""
+    cols = ", ".join(f"{m} string" for m in co.METRICS)
+    schema = f"Aziende_nel_Database string, Settore string, Regioni string, {cols}, Note string, src_file string, src_line long"
+    rest = [None] * 12
+    cells = [" 12 ", " N.R. ", "1,5", "40%", '"7"', None, "", "n.d.", "-3e2", "abc"]
+    rows = [(f"C{i}", "S", "R", c, *rest, None, "a.csv", i + 2) for i, c in enumerate(cells)]
+    rows.append(("GONE", "S", "R", "5", *rest, None, "a.csv", 99))
+    raw = spark.createDataFrame(rows, schema)
+    excluded = spark.createDataFrame([("GONE",)], "nome string")
+    first = co.company_fact_quality(raw, excluded).where("position = 1").collect()[0]
+    assert (first.metric, first.filings) == (co.METRICS[0], 10)
+    # numbers: " 12 ", "-3e2"; placeholders: " N.R. ", "", "n.d."; invalid: "1,5", "40%", '"7"', "abc"
+    assert (first.reported, first.placeholder, first.invalid, first.missing) == (2, 3, 4, 1)
+    second = co.company_fact_quality(raw, excluded).where("position = 2").collect()[0]
+    assert (second.reported, second.placeholder, second.invalid, second.missing) == (0, 0, 0, 10)
