@@ -136,3 +136,19 @@ def test_fact_quality_hand_rows(spark):
     assert (first.reported, first.placeholder, first.invalid, first.missing) == (2, 3, 4, 1)
     second = co.company_fact_quality(raw, excluded).where("position = 2").collect()[0]
     assert (second.reported, second.placeholder, second.invalid, second.missing) == (0, 0, 0, 10)
+
+
+def test_region_average_on_a_sector_list(spark):
+    """The fact threshold counts only the facts of the listed sectors."""
+    companies = spark.createDataFrame(
+        [(1, "A", "S1", "R1"), (2, "B", "S2", "R1"), (3, "C", "S1", "R1")],
+        "cod_azienda long, azienda string, settore string, regione string",
+    )
+    board = rp.BOARD
+    fact = spark.createDataFrame([(board, 1, 10.0), (board, 1, 20.0), (board, 2, 30.0), (board, 3, 40.0)],
+                                 "nome string, cod_azienda long, valore double")
+    whole = [tuple(r) for r in rp.report_region_average(fact, companies, min_n=3).collect()]
+    assert whole == [("R1", "board", 4, 25.0)]
+    s1 = [tuple(r) for r in rp.report_region_average(fact, companies, min_n=3, sectors=["S1"]).collect()]
+    assert [(a, b, c) for a, b, c, _ in s1] == [("R1", "board", 3)] and abs(s1[0][3] - 70.0 / 3) < 1e-9
+    assert rp.report_region_average(fact, companies, min_n=3, sectors=["S2"]).count() == 0
