@@ -50,6 +50,7 @@ def sequential_key(
     within: Sequence[str | Column] | None = None,
     collapse_copies: bool = True,
     expand_chunk: int = EXPAND_CHUNK,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering rows 1..n without gaps in ascending ``order``.
 
@@ -60,11 +61,15 @@ def sequential_key(
     in each group of those expressions, which must then lead ``buckets``.
     Rows equal in every column may take their keys in either order.  With
     ``collapse_copies=False`` the caller promises that no two rows tie on
-    ``order``, which skips the collapsing aggregation.
+    ``order``, which skips the collapsing aggregation.  With ``copies``, the
+    caller has already collapsed identical rows (for example before an unpivot
+    multiplied them) and that column says how many rows each one stands for;
+    such a row is numbered as that many consecutive keys and the column is
+    dropped.
 
     The key comes first, followed by the input columns unchanged.
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c != copies]
     within = list(within or [])
     buckets = list(buckets or [])
     n_within = len(within)
@@ -76,7 +81,11 @@ def sequential_key(
         *[col_of(e).alias(n) for e, n in zip(order, o_names)],
         *[col_of(e).alias(n) for e, n in zip(bucket_exprs, b_names)],
     ]
-    if collapse_copies:
+    if copies is not None:
+        grouped = df.select(*[F.col(f"`{c}`") for c in cols], F.col(f"`{copies}`").cast("long").alias("__n"))
+        grouped = grouped.select("*", *derived)
+        tiebreak = [F.col(f"`{c}`") for c in cols]
+    elif collapse_copies:
         # Order and bucket are functions of the row, so they are added after
         # the copies are counted; partial aggregation folds copies map-side.
         counted = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
@@ -109,7 +118,7 @@ def sequential_key(
     )
 
     out_cols = [F.col(f"`{c}`") for c in cols]
-    if not collapse_copies:
+    if not collapse_copies and copies is None:
         return placed.select(F.col("__start").cast("long").alias(key), *out_cols)
 
     small = placed.filter(F.col("__n") <= expand_chunk).withColumn(

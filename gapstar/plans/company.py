@@ -133,7 +133,8 @@ def report_year_key(year_dim: DataFrame):
     return year_dim.where(F.col("valore") == REPORT_YEAR).agg(F.min("id_anno").cast("long")).scalar()
 
 
-def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None = None,
+               copies: str | None = None) -> DataFrame:
     """``nome, cod_azienda, valore, src_file, src_line, __pos``: the company facts, not yet numbered.
 
     Each kept filing gives one candidate per non-null metric.  A candidate goes
@@ -141,12 +142,20 @@ def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None =
     facts.  The filing joins the companies before it is unpivoted, which keeps
     the shuffled rows 13 times fewer.  Reports read these rows directly: they
     need the facts, not their report keys, so they skip the numbering.
+
+    With ``copies``, identical filings are first collapsed into one row, and
+    the column of that name counts them; collapsing the wide filings moves far
+    fewer rows than collapsing the unpivoted facts would.
     """
     entities = entities if entities is not None else company_entities(raw, excluded)
     wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
+    ids = ["cod_azienda", "src_file", "src_line"]
+    if copies is not None:
+        wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias(copies))
+        ids.append(copies)
     by_name = entities.select(F.col("nome").alias("__name"), F.col("id_azienda").alias("cod_azienda"))
     joined = wide.join(by_name, q(NAME).eqNullSafe(F.col("__name")), "inner")
-    return unpivot_present(joined, ["cod_azienda", "src_file", "src_line"], METRICS, "nome", "valore", "__pos")
+    return unpivot_present(joined, ids, METRICS, "nome", "valore", "__pos")
 
 
 def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
@@ -154,13 +163,14 @@ def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
     """``id_report, nome, cod_azienda, valore, cod_anno``: one fact per company and metric.
 
     Facts (see :func:`fact_cells`) are numbered by metric position, then source
-    order, then company key.
+    order, then company key; copies of a filing take consecutive keys.
     """
     numbered = sequential_key(
-        fact_cells(raw, excluded, entities),
+        fact_cells(raw, excluded, entities, copies="__copies"),
         order=["__pos", "src_file", "src_line", "cod_azienda"],
         key="id_report",
         buckets=[F.col("__pos"), *source_buckets()],
+        copies="__copies",
     )
     return numbered.select(
         "id_report", "nome", F.col("cod_azienda").cast("long"), "valore",

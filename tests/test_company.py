@@ -77,8 +77,10 @@ def test_reports_on_a_sector_list(star, fn):
     picked = sorted(names)[:3]
     whole = fn(fact, companies)
     if "settore" in whole.columns:
-        expected = Counter(tuple(r) for r in whole.where(whole.settore.isin(picked)).collect())
-        assert Counter(tuple(r) for r in fn(fact, companies, sectors=picked).collect()) == expected
+        # Sums of doubles may be added in another order, so compare them rounded.
+        def rows(df):
+            return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+        assert rows(fn(fact, companies, sectors=picked)) == rows(whole.where(whole.settore.isin(picked)))
     else:
         assert fn(fact, companies, sectors=picked).count() > 0
 
