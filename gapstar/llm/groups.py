@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 512
 
 
 def hub_members(keys: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def between_blocks(group: pd.DataFrame) -> np.ndarray:
     return own[:, None] != own[None]
 
 
-def common_counts(sets: list[np.ndarray], columns: int = 16_384) -> np.ndarray:
+def common_counts(sets: list[np.ndarray], columns: int = 8_192) -> np.ndarray:
     """How many elements each two of the given sets of distinct numbers have in common."""
     sizes = np.array([len(s) for s in sets])
     own = np.repeat(np.arange(len(sets)), sizes)

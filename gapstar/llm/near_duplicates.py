@@ -73,16 +73,16 @@ def _candidate_keys(sets: DataFrame, percent: int) -> DataFrame:
     return found.withColumn("place", place).where("place <= tries").select("key", "node")
 
 
-def _maybe_alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _maybe_alike(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Pairs whose sketches leave room for the wanted likeness, at five standard deviations."""
-    sketches = [s[:SKETCH] for s in sets]
     # up to its reach a sketch is complete, so two of them are up to the lower reach
-    reach = np.array([s[SKETCH - 1] if len(s) > SKETCH else np.iinfo("uint64").max for s in sets], "uint64")
+    reach = np.array([s[-1] if n > SKETCH else np.iinfo("uint64").max for s, n in zip(sketches, sizes)], "uint64")
     below = np.array([np.searchsorted(s, np.minimum(reach, own), "right") for s, own in zip(sketches, reach)])
     shared = common_counts(sketches)
     union = np.maximum(below + below.T - shared, 1)
     wanted = percent / 100
-    return shared / union + 5 * np.sqrt(wanted * (1 - wanted) / union) >= wanted
+    alike = shared / union + 5 * np.sqrt(wanted * (1 - wanted) / union) >= wanted
+    return alike & (100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -99,26 +99,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")))
     sets = stored(sets, "near_duplicates")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
+    def choose(group: pd.DataFrame) -> pd.DataFrame | None:
+        """Members that the sketches pair with another one here and at no smaller hub."""
+        sketches = [s.view("uint64") for s in group["sketch"]]
+        maybe = between_blocks(group) & _maybe_alike(sketches, group["n_shingles"].to_numpy(), percent)
+        if maybe.any():
+            maybe &= common_counts([h[h < group["hub"].iat[0]] for h in group["hubs"]]) == 0
+        return group.loc[maybe.any(axis=1), ["hub", "one", "other", "own", "node"]] if maybe.any() else None
+
+    def confirm(group: pd.DataFrame) -> pd.DataFrame | None:
+        """Links between members whose full sets are alike enough."""
         hashes, counts = shingle_sets(group["text"].tolist(), width, StretchHasher())
-        found = _split(hashes, counts)
-        sizes = counts[:, None], counts[None]
-        maybe = between_blocks(group) & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes))
-        if len(group) > 2:
-            maybe &= _maybe_alike(found, percent)
-        rows = np.flatnonzero(maybe.any(axis=1))
-        if not len(rows):
-            return None
-        common = common_counts([found[i] for i in rows]).astype("int64")
-        union = counts[rows][:, None] + counts[rows][None] - common
-        linked = maybe[np.ix_(rows, rows)] & (100 * common >= percent * union)
-        nodes = group["node"].to_numpy()[rows]
+        common = common_counts(_split(hashes, counts)).astype("int64")
+        linked = between_blocks(group) & (100 * common >= percent * (counts[:, None] + counts - common))
+        nodes = group["node"].to_numpy()
         low = lowest_reachable(linked, nodes)
         return pd.DataFrame({"node": nodes, "low": low})[low != nodes]
 
-    members = paired_blocks(stored(hub_members(_candidate_keys(sets, percent)), "near_duplicates"))
+    members = stored(hub_members(_candidate_keys(sets, percent)), "near_duplicates")
+    hubs = members.groupBy("node").agg(F.collect_list("hub").alias("hubs"))  # at most one for each hash tried
+    sketches = sets.select("node", "n_shingles", "sketch").join(hubs, "node")
+    chosen = compare_blocks(paired_blocks(members).join(sketches, "node"), choose,
+                            "hub long, one int, other int, own int, node long")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text is not null")
-    links = compare_blocks(members.join(texts, "node"), compare, "node long, low long")
+    links = compare_blocks(stored(chosen, "near_duplicates").join(texts, "node"), confirm, "node long, low long")
     lows = component_lows(links)
     lows = sets.select(*same, "node").join(lows, "node", "left")
     lows = lows.select(*same, F.coalesce("low", "node").alias("low"))
