@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,11 +25,17 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.llm.memo import Memo, chunks, space_pieces
+from gapstar.llm.memo import Memo, chunks
 
 #: How a text is cut into words before any merge; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same pattern for Python's faster module, which tells letters and digits apart in other ways:
+# texts with characters outside these ranges are left to the exact one.
+_UNUSUAL = re.compile("[^\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u02ff\u2010-\u205e]")
+_split_usual = re.compile(
+    r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
+
 # A token of a word: where it starts (pos) and ends (after), its id (tok), the id that follows
 # (nxt, -1 at the end) and the rank of merging the two.  The best pair of a word is the lowest
 # (rank, pos), packed into one number with the place where its right token starts.  A contraction
@@ -63,16 +70,17 @@ select string_agg(v.bytes, '' order by place) from ids join vocabulary v using (
 """
 
 _LONGEST_WORD = 1 << 20
+_WORDS = 20_000
 
 
 class _Coder:
     """The vocabulary in DuckDB, and the words this worker has met."""
 
-    def __init__(self, ranks_file: bytes):
-        tokens = dict(line.split() for line in ranks_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in tokens.items()}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        merges = pd.DataFrame(_merge_pairs(self.ranks), columns=["pair", "rank"]).astype({"rank": "int32"})
+    def __init__(self, vocabulary: tuple[bytes, bytes]):
+        self.ranks = _read_ranks(vocabulary[0])
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        pairs = np.frombuffer(vocabulary[1], "int64").reshape(-1, 2)
+        merges = pd.DataFrame({"pair": pairs[:, 0], "rank": pairs[:, 1].astype("int32")})
         vocabulary = pd.DataFrame({
             "tok": np.array(list(self.ranks.values()), "int32"),
             "bytes": ["".join(chr(256 + b) for b in token) for token in self.ranks],
@@ -82,7 +90,6 @@ class _Coder:
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], "int32")
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words = Memo(self._contract)
-        self.pieces = Memo(self._encode_pieces)
         self.sizes = np.zeros(max(self.ranks.values()) + 1, "int64")
         self.sizes[list(self.ranks.values())] = list(map(len, self.ranks))
 
@@ -92,9 +99,9 @@ class _Coder:
         if sizes.max() >= _LONGEST_WORD:
             raise ValueError(f"a word of {sizes.max()} bytes is too long to encode")
         out: list[bytes] = []
-        for first in range(0, len(raw), 50_000):
-            size = sizes[first:first + 50_000]
-            tok = self.byte_ids[np.frombuffer(b"".join(raw[first:first + 50_000]), "uint8")]
+        for first in range(0, len(raw), _WORDS):
+            size = sizes[first:first + _WORDS]
+            tok = self.byte_ids[np.frombuffer(b"".join(raw[first:first + _WORDS]), "uint8")]
             ends = np.cumsum(size)
             nxt = np.append(tok[1:], -1).astype("int32")
             nxt[ends - 1] = -1
@@ -111,29 +118,15 @@ class _Coder:
             out += [packed[a:b] for a, b in zip([0, *stops], stops)]
         return out
 
-    def _words(self, piece: str) -> list[str]:
-        if piece.isalpha():
-            return [" " + piece]
-        if piece[:-1].isalpha() and piece[-1] in ".,;:!?":
-            return [" " + piece[:-1], piece[-1]]
-        return self.split(" " + piece)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Packed ids of each piece with one space before it."""
-        words = [self._words(piece) for piece in pieces]
-        self.words.learn({word for own in words for word in own})
-        known = self.words
-        return [b"".join([known[word] for word in own]) for own in words]
+    def _words(self, text: str) -> list[str]:
+        return self.split(text) if _UNUSUAL.search(text) else _split_usual(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; texts of one call are worked on together."""
-        cut = [space_pieces(text) for text in texts]
-        heads = [self.split(own[0]) for own in cut]
-        self.pieces.learn(set().union(*(own[1:] for own in cut)))
-        self.words.learn({word for own in heads for word in own})
-        head, rest = self.words.__getitem__, self.pieces.__getitem__
-        return [np.frombuffer(b"".join([*map(head, first), *map(rest, own[1:])]), "int32")
-                for first, own in zip(heads, cut)]
+        cut = [self._words(text) for text in texts]
+        self.words.learn(set().union(*cut))
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), "int32") for words in cut]
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of each id list; an id outside the vocabulary is an error."""
@@ -149,6 +142,17 @@ class _Coder:
         return [raw[a:b] for a, b in zip([0, *stops], stops)]
 
 
+def _read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    tokens = dict(line.split() for line in ranks_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in tokens.items()}
+
+
+@lru_cache(maxsize=2)
+def vocabulary(ranks_file: bytes) -> tuple[bytes, bytes]:
+    """A rank file and the merges that follow from it, ready to be sent to the executors."""
+    return ranks_file, np.array(list(_merge_pairs(_read_ranks(ranks_file))), "int64").tobytes()
+
+
 def _merge_pairs(ranks: dict[bytes, int]) -> Iterator[tuple[int, int]]:
     """The pair of tokens that makes up each longer token, as (packed pair, rank)."""
     for token, rank in ranks.items():
@@ -161,9 +165,9 @@ def _merge_pairs(ranks: dict[bytes, int]) -> Iterator[tuple[int, int]]:
             yield ranks[parts[0]] * 16777216 + ranks[parts[1]], rank
 
 
-@lru_cache(maxsize=2)
-def _coder(ranks_file: bytes) -> _Coder:
-    return _Coder(ranks_file)
+@lru_cache(maxsize=1)
+def _coder(vocabulary: tuple[bytes, bytes]) -> _Coder:
+    return _Coder(vocabulary)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -178,7 +182,7 @@ def encode_column(spark: SparkSession, text: Column, ranks_file: bytes) -> Colum
     ``ranks_file`` is the content of a rank file: base64 token and rank on each line.  It is a
     fixed vocabulary of about a megabyte, sent once to each executor.
     """
-    shared = spark.sparkContext.broadcast(ranks_file)
+    shared = spark.sparkContext.broadcast(vocabulary(ranks_file))
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -191,7 +195,7 @@ def encode_column(spark: SparkSession, text: Column, ranks_file: bytes) -> Colum
 
 def decode_column(spark: SparkSession, ids: Column, ranks_file: bytes) -> Column:
     """The bytes that token ids stand for; null and empty lists give empty bytes."""
-    shared = spark.sparkContext.broadcast(ranks_file)
+    shared = spark.sparkContext.broadcast(vocabulary(ranks_file))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -201,3 +205,24 @@ def decode_column(spark: SparkSession, ids: Column, ranks_file: bytes) -> Column
             yield pa.array([text for part in parts for text in part], pa.binary())
 
     return decode(ids)
+
+
+def round_trip_column(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
+    """Struct of ``ids`` and ``decoded``: a text's token ids and the bytes that these decode to.
+
+    The same as encoding and then decoding, with one vocabulary in memory instead of two.
+    """
+    shared = spark.sparkContext.broadcast(vocabulary(ranks_file))
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(shared.value)
+        for batch in batches:
+            parts = []
+            for texts in chunks(scalar.as_py() for scalar in batch):
+                ids = pa.array(coder.encode(texts), pa.list_(pa.int32()))
+                parts.append(pa.StructArray.from_arrays([ids, pa.array(coder.decode(ids), pa.binary())], fields=list(kind)))
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return round_trip(text)

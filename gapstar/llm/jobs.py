@@ -30,11 +30,10 @@ def token_ids(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of each document's ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_vocabulary(BYTE_BPE_RANKS)
     docs = read_table(spark, base, "documents")
-    ids = docs.select("doc_id", byte_bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode_column(spark, F.col("ids"), ranks).alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", byte_bpe.round_trip_column(spark, F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
-_TWO_SPACES = re.compile(r"\s\s")
-
 #: Characters of text that are worked on together, so that memory does not grow with a batch.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class Memo(dict):
@@ -19,7 +16,7 @@ class Memo(dict):
     was full is forgotten, so memory stays bounded and results never depend on it.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
@@ -37,25 +34,6 @@ class Memo(dict):
             self.update(zip(new, self.compute(new), strict=True))
 
 
-def space_pieces(text: str) -> list[str]:
-    """Cut ``text`` before each single space that stands between two other characters.
-
-    The pieces joined by one space give the text again.  Runs of white space stay inside a piece,
-    so a tokenizer whose words never continue past a space may treat each piece alone.
-    """
-    pieces = text.split(" ")
-    if not _TWO_SPACES.search(text) and not text[:1].isspace() and not text[-1:].isspace():
-        return pieces
-    whole = pieces[:1]
-    for piece in pieces[1:]:
-        before = whole[-1]
-        if not piece or piece[0].isspace() or not before or before[-1].isspace():
-            whole[-1] = f"{before} {piece}"
-        else:
-            whole.append(piece)
-    return whole
-
-
 def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Group texts, null read as empty, into lists of about ``CHUNK_CHARS`` characters."""
     group, chars = [], 0

@@ -87,7 +87,7 @@ class PrefixCounter:
     def _open_states(self, word: str) -> list[tuple[int, str]]:
         """For each prefix of ``word`` that more letters follow: its token count and last token."""
         states = [(0, "")]
-        if len(self.states) > 400_000:
+        if len(self.states) > 200_000:
             self.states.clear()
         for end in range(1, len(word)):
             prefix = word[:end] if end <= 24 else None
