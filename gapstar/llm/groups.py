@@ -18,10 +18,18 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 512
 
 
-def hub_members(keys: DataFrame) -> DataFrame:
-    """Distinct (hub, node): who shares a key with whom.  ``keys`` has columns ``key`` and ``node``."""
+def hub_members(keys: DataFrame, merge: bool = False) -> DataFrame:
+    """Distinct (hub, node): who shares a key with whom.  ``keys`` has columns ``key`` and ``node``.
+
+    With ``merge``, keys whose rows belong to smaller hubs, too, move to the smallest of these.  That
+    makes one group of a family whose members share many different keys.
+    """
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     tied = keys.join(hubs.where("hub < last").select("key", "hub"), "key")
+    if merge:
+        smallest = tied.groupBy("node").agg(F.min("hub").alias("smallest"))
+        moved = tied.join(smallest, "node").groupBy("key").agg(F.min("smallest").alias("hub"))
+        tied = tied.select("key", "node").join(moved, "key")
     return tied.select("hub", "node").distinct()
 
 

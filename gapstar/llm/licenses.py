@@ -85,17 +85,15 @@ def find_notices(text: str) -> list[tuple[int, int, str, int, str]]:
     Differences list the template's words that are missing with ``-`` and others with ``+``.
     """
     plain, templates = _compressors()
-    found = []
-    for start, end in _blocks(text):
-        while True:
-            notice = _best_notice(text[start:end], plain, templates)
-            if not notice:
-                break
-            found.append((start + notice[0], start + notice[1], *notice[2:]))
-            start += notice[1]
-            if not _SPEAKS_OF_LICENCE.search(text, start, end):
-                break
-    return found
+    found, open_parts = [], list(_blocks(text))
+    while open_parts:
+        start, end = open_parts.pop()
+        notice = _best_notice(text[start:end], plain, templates) if _SPEAKS_OF_LICENCE.search(text, start, end) else None
+        if notice:
+            first, last = start + notice[0], start + notice[1]
+            found.append((first, last, *notice[2:]))
+            open_parts += [(start, first), (last, end)]
+    return sorted(found)
 
 
 def _best_notice(block: str, plain: zstandard.ZstdCompressor, templates: list[tuple]) -> tuple | None:

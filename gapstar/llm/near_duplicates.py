@@ -116,7 +116,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         low = lowest_reachable(linked, nodes)
         return pd.DataFrame({"node": nodes, "low": low})[low != nodes]
 
-    members = stored(hub_members(_candidate_keys(sets, percent)), "near_duplicates")
+    members = stored(hub_members(stored(_candidate_keys(sets, percent), "near_duplicates"), merge=True), "near_duplicates")
     hubs = members.groupBy("node").agg(F.collect_list("hub").alias("hubs"))  # at most one for each hash tried
     sketches = sets.select("node", "n_shingles", "sketch").join(hubs, "node")
     chosen = compare_blocks(paired_blocks(members).join(sketches, "node"), choose,
