@@ -11,6 +11,7 @@ the driver apart from small summaries such as row counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gapstar.plans import company as co
 from gapstar.plans import enrolment as en
@@ -279,8 +280,12 @@ def indicator_warehouse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def indicator_latest_release(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all earlier releases, then the newest, into one stored table of current series."""
     (raw,) = _t(spark, base, "indicator_raw")
-    return ind.upsert_latest_release(spark, raw, scratch_path(spark, "indicator_latest_release"))
+    table = scratch_path(spark, "indicator_latest_release")
+    newest = raw.agg(F.max("released_at")).first()[0]
+    ind.upsert_latest_release(spark, raw.where(F.col("released_at") < newest), table)
+    return ind.upsert_latest_release(spark, raw.where(F.col("released_at") >= newest), table)
 
 
 def indicator_orphan_years(spark: SparkSession, base: str) -> DataFrame:

@@ -15,11 +15,11 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gapstar.functions.cells import cell_flag, cell_value, composite_label, legacy_cell_value, split_key
 from gapstar.operators.columns import MissingColumnError, q, unpivot_cells, year_columns
 from gapstar.operators.keys import dimension_first_seen, sequential_key, source_buckets
+from gapstar.sources.tables import stored_version, write_next_version
 
 log = logging.getLogger(__name__)
 
@@ -221,16 +221,13 @@ def latest_release(releases: DataFrame) -> DataFrame:
 def upsert_latest_release(spark: SparkSession, releases: DataFrame, table: str) -> DataFrame:
     """Merge ``releases`` into the stored current-series table at ``table`` and return it.
 
-    The merged state is checkpointed to the shared checkpoint folder before
-    the table is overwritten, so the write never reads the files it replaces.
+    Series that ``releases`` doesn't mention stay as they are.  Columns may come and go between
+    releases: a year that one side lacks is null there.  Each merge is a new version of the table.
     """
-    try:
-        current = spark.read.parquet(table)
-        merged = latest_release(current.unionByName(releases.select(*current.columns)))
-    except AnalysisException:
-        merged = latest_release(releases)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    version, current = stored_version(spark, table)
+    if current is not None:
+        releases = current.unionByName(releases, allowMissingColumns=True)
+    return write_next_version(latest_release(releases), table, version)
 
 
 GAP_UNIT = "PCT_PT"

@@ -21,3 +21,34 @@ def write_table(df: DataFrame, base: str, name: str) -> str:
 
 def read_written(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+
+
+def stored_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """Number of the newest version of a maintained table, and the rows of the newest complete one.
+
+    Without any version that is (0, None).  A version that a failed writer left incomplete is passed
+    over, and its number is not used again.  A table written in one piece, without versions, counts as version 0.  Any error but a missing
+    folder is raised, so a table that cannot be read is never taken for a new one.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(table)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return 0, None
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    begun = sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
+    whole = [n for n in begun if files.exists(path_of(f"{table}/version-{n}/_SUCCESS"))]
+    if whole:
+        return begun[-1], spark.read.parquet(f"{table}/version-{whole[-1]}")
+    return begun[-1] if begun else 0, spark.read.parquet(table) if "_SUCCESS" in names else None
+
+
+def write_next_version(df: DataFrame, table: str, after: int) -> DataFrame:
+    """Write ``df`` as the version that follows ``after`` and return it as stored.
+
+    Readers see it once it is complete; a failed write leaves the version before in place.  A second
+    writer that started from the same version fails instead of replacing the first one's rows.
+    """
+    path = f"{table}/version-{after + 1}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

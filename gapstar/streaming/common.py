@@ -29,7 +29,12 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def append_to_table(df: DataFrame, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def file_limit(max_files: int | None) -> dict[str, str]:
+    """Reader options that limit the files of a micro-batch; by default it takes all that have arrived."""
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+
+
+def append_to_table(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once, processing what is available now."""
     writer = df.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
     return run_available(writer.outputMode("append").trigger(availableNow=True).start())

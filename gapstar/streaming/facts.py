@@ -26,15 +26,15 @@ from gapstar.operators.columns import q, unpivot_present, year_columns
 from gapstar.plans.company import METRICS, NAME, REGION, REPORT_YEAR, SECTOR
 from gapstar.plans.enrolment import NATIONAL_TOTAL
 from gapstar.plans.indicator import KEY
-from gapstar.streaming.common import append_to_table, latest_changes, upsert_stream
+from gapstar.streaming.common import append_to_table, file_limit, latest_changes, upsert_stream
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(path)
+def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    return spark.readStream.schema(schema).options(**file_limit(max_files)).parquet(path)
 
 
 def company_fact_stream(spark: SparkSession, source: str, schema: T.StructType, excluded: DataFrame,
-                        year_dim: DataFrame, out: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+                        year_dim: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Process delivered filings at ``source``; returns the company facts so far.
 
     Columns: ``metric, azienda, settore, regione, valore, cod_anno``.
@@ -64,7 +64,7 @@ def company_facts_view(spark: SparkSession, out: str, year_dim: DataFrame) -> Da
 
 
 def enrolment_fact_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Keep running enrolment totals per (year, field); returns ``anno, facolta, m, f`` so far.
 
     A national-total row whose year cannot be read fails the stream.
@@ -84,7 +84,7 @@ def enrolment_fact_stream(spark: SparkSession, source: str, schema: T.StructType
 
 
 def indicator_observation_merge(spark: SparkSession, source: str, schema: T.StructType, out: str,
-                                checkpoint: str, max_files: int = 1) -> DataFrame:
+                                checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Upsert streamed releases into the current observation per (series, year).
 
     Returns ``series_key, anno, valore, flag, released_at``.

@@ -20,7 +20,7 @@ from gapstar.operators.columns import MissingColumnError, q
 from gapstar.plans.company import METRICS, NAME, REGION, SECTOR, SOURCE_COLUMNS
 from gapstar.plans.enrolment import ENROLMENT_ROLES
 from gapstar.plans.indicator import KEY
-from gapstar.streaming.common import append_to_table
+from gapstar.streaming.common import append_to_table, file_limit
 
 # Options of the delivered files: separator, encoding and whether a record may
 # span lines (remarks may hold line breaks).
@@ -47,10 +47,10 @@ def delivered_header(spark: SparkSession, folder: str, fmt: Mapping[str, str]) -
 
 
 def _stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: Mapping[str, str],
-            max_files: int) -> DataFrame:
+            max_files: int | None) -> DataFrame:
     return (
         spark.readStream.schema(schema).options(**_COMMON, **fmt)
-        .option("enforceSchema", "false").option("maxFilesPerTrigger", str(max_files))
+        .option("enforceSchema", "false").options(**file_limit(max_files))
         .csv(folder)
     )
 
@@ -63,7 +63,7 @@ LINEAGE_TYPES = {"src_line": T.LongType(), "received_at": T.TimestampNTZType(),
                  "loaded_at": T.TimestampNTZType(), "released_at": T.TimestampNTZType()}
 
 
-def filings_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def filings_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Append delivered filing files to the raw filings table; returns the table."""
     header = delivered_header(spark, landing, FILINGS_FORMAT)
     missing = [c for c in FILINGS_REQUIRED if c not in header]
@@ -88,7 +88,7 @@ def resolve_roles(header: Sequence[str], roles: Mapping[str, Sequence[str]]) ->
 
 
 def enrolment_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                     max_files: int = 1) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Append delivered enrolment extracts under standard role names; returns the table."""
     header = delivered_header(spark, landing, ENROLMENT_FORMAT)
     roles = resolve_roles(header, ENROLMENT_ROLES)
@@ -107,7 +107,7 @@ _PACKED_KEY = re.compile(r"^freq[,_]wstatus[,_]age[,_]unit[,_]geo")
 
 
 def indicator_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                     max_files: int = 1) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Append delivered indicator release files, every cell as text; returns the table."""
     header = delivered_header(spark, landing, INDICATOR_FORMAT)
     if not header or not (header[0] == KEY or _PACKED_KEY.match(header[0])):
@@ -117,8 +117,3 @@ def indicator_ingest(spark: SparkSession, landing: str, table: str, checkpoint:
     rows = _stream(spark, landing, _schema(header, LINEAGE_TYPES), INDICATOR_FORMAT, max_files)
     append_to_table(rows, table, checkpoint)
     return spark.read.parquet(table)
-
-
-def read_stream_table(spark: SparkSession, table: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet raw table as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(table)
