@@ -33,19 +33,57 @@ def hub_members(keys: DataFrame, merge: bool = False) -> DataFrame:
     return tied.select("hub", "node").distinct()
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    return members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+
+
 def paired_blocks(members: DataFrame) -> DataFrame:
     """Send each member of a group to every pair of blocks that its own block is part of.
 
     Adds ``one`` and ``other``, the numbers of the paired blocks, and ``own``, the member's block.
     """
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (members.join(sizes, "hub").withColumn("own", own)
+    return (members.join(_block_counts(members), "hub").withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("one", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
             .drop("blocks", "with"))
 
 
+def dealt_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of each group into blocks, twice and differently if they need more than one.
+
+    Most links of a large group lie between blocks, but members that are alike almost always get
+    connected over others.  ``outsider_blocks`` finds what is still missing.
+    """
+    deals = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
+    block = F.pmod(F.xxhash64("node", "deal"), F.col("blocks")) + F.col("deal") * F.col("blocks")
+    return (members.join(_block_counts(members), "hub").withColumn("deal", F.explode(deals))
+            .select("hub", "node", block.cast("int").alias("one"), block.cast("int").alias("other"),
+                    F.lit(0).alias("own")))
+
+
+def outsider_blocks(members: DataFrame, lows: DataFrame) -> DataFrame:
+    """For groups of several blocks: pair all members with those outside the group's main component.
+
+    ``lows`` has the components known so far, as (node, low).  Groups that are connected already have
+    no rows in the result.
+    """
+    large = members.join(_block_counts(members).where("blocks > 1"), "hub").join(lows, "node", "left")
+    large = large.withColumn("low", F.coalesce("low", "node"))
+    parts = large.groupBy("hub", "low").agg(F.count("*").alias("rows"))
+    rest = F.sum("rows") - F.max("rows")
+    mains = parts.groupBy("hub").agg(F.max_by("low", F.struct("rows", "low")).alias("main"),
+                                     F.ceil(rest / BLOCK_ROWS).cast("int").alias("rest"))
+    large = large.join(mains.where("rest > 0"), "hub")
+    all_blocks, rest_blocks = F.sequence(F.lit(1), "blocks"), F.sequence(F.lit(1), "rest")
+    everyone = large.select("hub", "node", (F.pmod(F.xxhash64("node"), "blocks") + 1).cast("int").alias("one"),
+                            F.explode(rest_blocks).alias("other"), F.lit(0).alias("own"))
+    outsiders = large.where("low <> main").select(
+        "hub", "node", F.explode(all_blocks).alias("one"),
+        (F.pmod(F.xxhash64("node"), "rest") + 1).cast("int").alias("other"), F.lit(1).alias("own"))
+    return everyone.unionByName(outsiders).withColumn("other", -F.col("other"))
+
+
 def compare_blocks(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
     """Run ``compare`` on the rows of each pair of blocks; it may return nothing."""
 
@@ -72,8 +110,8 @@ def between_blocks(group: pd.DataFrame) -> np.ndarray:
     """Which pairs of rows this pair of blocks is for: all of one block, or one against the other."""
     if group["one"].iat[0] == group["other"].iat[0]:
         return ~np.eye(len(group), dtype=bool)
-    own = group["own"].to_numpy()
-    return own[:, None] != own[None]
+    own, nodes = group["own"].to_numpy(), group["node"].to_numpy()
+    return (own[:, None] != own) & (nodes[:, None] != nodes)
 
 
 def common_counts(sets: list[np.ndarray], columns: int = 8_192) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Near-duplicate documents by word shingles, from bottom-k sketches of one hash function.
 
-Each document keeps the smallest hashes of its shingles.  Documents that share a retained hash meet
-in that hash's inverted list; the overlap of two sketches estimates how alike the documents are, and
-those that may be alike enough are confirmed on their full shingle sets.
-
-Retained hashes are tried from the rarest on, and only as many as two documents alike enough cannot
-miss each other by, so the lists of frequent phrases are not searched.  For short documents that is
-certain; for long ones it rests on their sketches sharing at least ``SURE_OVERLAP`` of ``SKETCH``
-hashes, which at 80 % likeness fails about once in 10^9 pairs.
+Each document keeps the smallest hashes of its shingles.  Documents that share retained hashes meet in
+inverted lists; the overlap of two sketches estimates how alike the documents are, and those that may
+be alike enough are confirmed on their full shingle sets.
+
+The lists are kept for runs of neighbouring retained hashes, so that documents which merely share
+common phrases seldom meet.  Two complete sets alike enough always have such a run in common.  Sketches
+of longer documents lack one about once in 10^7 pairs that are just alike enough, and less otherwise.
+
+Only groups are wanted, not all links.  Large families of near copies are therefore first linked up in
+small random blocks; after that only those members that are still apart are compared with all others.
 """
 
 from __future__ import annotations
@@ -16,19 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapstar.llm.components import component_lows
-from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, hub_members, lowest_reachable,
-                                paired_blocks)
+from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, dealt_blocks, hub_members,
+                                lowest_reachable, outsider_blocks)
 from gapstar.llm.hashing import StretchHasher, mix
 from gapstar.llm.memo import chunks
 from gapstar.llm.shingles import shingle_sets
 from gapstar.llm.storage import stored
 
 SKETCH = 48
-SURE_OVERLAP = 20
 
 
 def _split(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -57,20 +58,22 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidate_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, node): the retained hashes by which a document looks for others like it.
+    """(key, node): one key for each run of neighbouring hashes in a sketch.
 
-    Two sets alike enough share at least ``percent`` of the larger one.  Ordered from the rarest
-    hash on, each can leave out as many of its last hashes as the two are sure to share, less one.
+    Among the joint hashes of two sets, those of one set only cut the common ones into runs.  At 80 %
+    the longest run has three hashes or more, but for a joint size of five, where it may have two.
     """
-    size = F.size("sketch")
-    whole = F.col("n_shingles") * 100 <= SKETCH * percent  # partners are in their sketches whole, too
-    sure = F.when(whole, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(SURE_OVERLAP)
-    hashes = sets.select("node", (size - sure + 1).alias("tries"), size.alias("size"), F.explode("sketch").alias("key"))
-    repeated = hashes.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    own = Window.partitionBy("node")
-    found = hashes.join(repeated, "key")
-    place = F.row_number().over(own.orderBy("times", "key")) + F.col("size") - F.count("*").over(own)
-    return found.withColumn("place", place).where("place <= tries").select("key", "node")
+    length = 3 if percent >= 80 else 2 if percent >= 67 else 1
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size("sketch") - length)
+        keys = F.transform(starts, lambda i: F.xxhash64(*[F.get("sketch", i + k) for k in range(length)]))
+        return F.when(F.size("sketch") >= length, keys).otherwise(F.array().cast("array<long>"))
+
+    keys = runs(length)
+    if length == 3:
+        keys = F.when(F.col("n_shingles") <= 5, F.concat(keys, runs(2))).otherwise(keys)
+    return sets.select("node", F.explode(keys).alias("key"))
 
 
 def _maybe_alike(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -100,11 +103,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(sets, "near_duplicates")
 
     def choose(group: pd.DataFrame) -> pd.DataFrame | None:
-        """Members that the sketches pair with another one here and at no smaller hub."""
+        """Members that the sketches pair with another one here."""
         sketches = [s.view("uint64") for s in group["sketch"]]
         maybe = between_blocks(group) & _maybe_alike(sketches, group["n_shingles"].to_numpy(), percent)
-        if maybe.any():
-            maybe &= common_counts([h[h < group["hub"].iat[0]] for h in group["hubs"]]) == 0
         return group.loc[maybe.any(axis=1), ["hub", "one", "other", "own", "node"]] if maybe.any() else None
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame | None:
@@ -116,14 +117,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         low = lowest_reachable(linked, nodes)
         return pd.DataFrame({"node": nodes, "low": low})[low != nodes]
 
-    members = stored(hub_members(stored(_candidate_keys(sets, percent), "near_duplicates"), merge=True), "near_duplicates")
-    hubs = members.groupBy("node").agg(F.collect_list("hub").alias("hubs"))  # at most one for each hash tried
-    sketches = sets.select("node", "n_shingles", "sketch").join(hubs, "node")
-    chosen = compare_blocks(paired_blocks(members).join(sketches, "node"), choose,
-                            "hub long, one int, other int, own int, node long")
+    sketches = sets.select("node", "n_shingles", "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text is not null")
-    links = compare_blocks(stored(chosen, "near_duplicates").join(texts, "node"), confirm, "node long, low long")
-    lows = component_lows(links)
+
+    def links(placed: DataFrame) -> DataFrame:
+        """Confirmed links between members that were placed in the same block."""
+        chosen = compare_blocks(placed.join(sketches, "node"), choose, "hub long, one int, other int, own int, node long")
+        return compare_blocks(stored(chosen, "near_duplicates").join(texts, "node"), confirm, "node long, low long")
+
+    members = stored(hub_members(_candidate_keys(sets, percent), merge=True), "near_duplicates")
+    lows = component_lows(links(dealt_blocks(members)))
+    apart = stored(outsider_blocks(members, lows), "near_duplicates")
+    if not apart.isEmpty():
+        lows = component_lows(lows.unionByName(links(apart)))
     lows = sets.select(*same, "node").join(lows, "node", "left")
     lows = lows.select(*same, F.coalesce("low", "node").alias("low"))
     component = F.when(F.col("n_shingles") > 0, F.col("low")).otherwise(F.col("doc_id"))

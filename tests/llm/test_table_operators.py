@@ -26,8 +26,9 @@ def shingles(text, width):
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_equal_brute_force(spark, width):
+@pytest.mark.parametrize("width, block_rows", [(2, 512), (2, 3), (5, 512)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, width, block_rows):
+    monkeypatch.setattr("gapstar.llm.groups.BLOCK_ROWS", block_rows)
     random = np.random.default_rng(width)
     texts = [None, "", " \n", "one", "One", "two words", "É x", "é x"]
     for _ in range(6):  # families of edited copies, short and long
