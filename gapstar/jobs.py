@@ -10,6 +10,8 @@ the driver apart from small summaries such as row counts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from gapstar.plans import warehouse as wh
 from gapstar.session import scratch_path
 from gapstar.sources.tables import RAW_TABLES, read_table, read_written, write_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
@@ -112,36 +116,36 @@ def filings_invalid_metrics(spark: SparkSession, base: str) -> DataFrame:
     return stored["invalid_metrics"]
 
 
-def _company_star(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def _company_star(spark: SparkSession, base: str, *metrics: str) -> tuple[DataFrame, DataFrame]:
     raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
     entities = co.company_entities(raw, excluded, sectors, regions)
     # Reports read the facts without their report keys, which they never use.
-    return co.fact_cells(raw, excluded, entities), rp.named_companies(entities, sectors, regions)
+    return co.fact_cells(raw, excluded, entities, metrics=metrics), rp.named_companies(entities, sectors, regions)
 
 
 def report_headcount_by_sector(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_headcount_by_sector(*_company_star(spark, base))
+    return rp.report_headcount_by_sector(*_company_star(spark, base, rp.WOMEN, rp.MEN))
 
 
 def report_board_share(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_board_share(*_company_star(spark, base))
+    return rp.report_board_share(*_company_star(spark, base, rp.BOARD))
 
 
 def report_manager_share(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_manager_share(*_company_star(spark, base))
+    return rp.report_manager_share(*_company_star(spark, base, rp.MANAGERS))
 
 
 def report_pay_disclosure(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_pay_disclosure(*_company_star(spark, base))
+    return rp.report_pay_disclosure(*_company_star(spark, base, rp.PAY))
 
 
 def report_region_average(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_region_average(*_company_star(spark, base))
+    return rp.report_region_average(*_company_star(spark, base, rp.BOARD, rp.MANAGERS))
 
 
 def report_leadership_gap(spark: SparkSession, base: str) -> DataFrame:
-    return rp.report_leadership_gap(*_company_star(spark, base))
+    return rp.report_leadership_gap(*_company_star(spark, base, rp.BOARD, rp.MANAGERS))
 
 
 # --- enrolment star -----------------------------------------------------------
@@ -361,8 +365,13 @@ def indicator_tsv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filings_dirty_read(spark: SparkSession, base: str) -> DataFrame:
+    """Write the rows that could be read, log how many lines were skipped, and return the rows."""
     (raw,) = _t(spark, base, "filings_raw")
-    return ex.filings_dirty_read(spark, raw, scratch_path(spark, "filings_dirty"))
+    skipped = Observation("skipped_lines")
+    rows = ex.filings_dirty_read(spark, raw, scratch_path(spark, "filings_dirty"), skipped)
+    stored = _store(spark, "filings_dirty_read", filings=rows)["filings"]
+    log.warning("filings_dirty_read: skipped %d lines with too many fields", skipped.get.get("skipped_lines", 0))
+    return stored
 
 
 def star_csv_sink(spark: SparkSession, base: str) -> DataFrame:

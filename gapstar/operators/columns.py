@@ -26,14 +26,17 @@ def resolve_aliases(df: DataFrame, roles: Mapping[str, Sequence[str]], keep: Seq
     Fails when a role has no candidate.  Returns the roles in mapping order,
     followed by the ``keep`` columns.
     """
-    present = set(df.columns)
+    names = df.columns
+    # Spark takes names that differ only in case for the same, so columns are picked by their position.
+    numbered = df.toDF(*[f"__column_{i}" for i in range(len(names))])
     picked = []
     for role, candidates in roles.items():
-        found = next((c for c in candidates if c in present), None)
+        found = next((c for c in candidates if c in names), None)
         if found is None:
             raise MissingColumnError(f"no column for {role!r}; looked for {list(candidates)}")
-        picked.append(q(found).alias(role))
-    return df.select(*picked, *[q(c) for c in keep])
+        picked.append((found, role))
+    picked += [(c, c) for c in keep]
+    return numbered.select(*[F.col(f"__column_{names.index(c)}").alias(name) for c, name in picked])
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
@@ -42,9 +45,6 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
         raise MissingColumnError(f"missing columns: {missing}")
 
 
-_YEAR_COLUMN = re.compile(r"^y?([0-9]{4})$")
-
-
 def year_columns(df: DataFrame, prefix: str = "y") -> list[tuple[str, int]]:
     """Columns named ``prefix`` plus exactly four digits, in file order, with their year."""
     pattern = re.compile(rf"^{re.escape(prefix)}([0-9]{{4}})$")

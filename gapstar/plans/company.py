@@ -14,6 +14,8 @@ company may use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +57,10 @@ def kept_filings(raw: DataFrame, excluded: DataFrame) -> DataFrame:
     return keep_not_excluded(raw, NAME, excluded)
 
 
-def wide_metrics(kept: DataFrame, lineage: bool = False) -> DataFrame:
-    """The name and thirteen metrics read as numbers (placeholders and bad text give null)."""
+def wide_metrics(kept: DataFrame, lineage: bool = False, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The name and the metrics read as numbers (placeholders and bad text give null)."""
     extra = [q("src_file"), q("src_line")] if lineage else []
-    return kept.select(q(NAME), *[to_number(q(m)).alias(m) for m in METRICS], *extra)
+    return kept.select(q(NAME), *[to_number(q(m)).alias(m) for m in metrics], *extra)
 
 
 def company_wide(raw: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -134,28 +136,29 @@ def report_year_key(year_dim: DataFrame):
 
 
 def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None = None,
-               copies: str | None = None) -> DataFrame:
+               copies: str | None = None, metrics: Sequence[str] = METRICS) -> DataFrame:
     """``nome, cod_azienda, valore, src_file, src_line, __pos``: the company facts, not yet numbered.
 
     Each kept filing gives one candidate per non-null metric.  A candidate goes
     to every company with its name, so a name held by k companies gives k
     facts.  The filing joins the companies before it is unpivoted, which keeps
     the shuffled rows 13 times fewer.  Reports read these rows directly: they
-    need the facts, not their report keys, so they skip the numbering.
+    need the facts, not their report keys, so they skip the numbering, and
+    only the ``metrics`` that they are about.
 
     With ``copies``, identical filings are first collapsed into one row, and
     the column of that name counts them; collapsing the wide filings moves far
     fewer rows than collapsing the unpivoted facts would.
     """
     entities = entities if entities is not None else company_entities(raw, excluded)
-    wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
+    wide = wide_metrics(kept_filings(raw, excluded), lineage=True, metrics=metrics)
     ids = ["cod_azienda", "src_file", "src_line"]
     if copies is not None:
         wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias(copies))
         ids.append(copies)
     by_name = entities.select(F.col("nome").alias("__name"), F.col("id_azienda").alias("cod_azienda"))
     joined = wide.join(by_name, q(NAME).eqNullSafe(F.col("__name")), "inner")
-    return unpivot_present(joined, ids, METRICS, "nome", "valore", "__pos")
+    return unpivot_present(joined, ids, metrics, "nome", "valore", "__pos")
 
 
 def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,

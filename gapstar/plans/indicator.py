@@ -120,32 +120,35 @@ def indicator_fact(
 ) -> DataFrame:
     """The observation fact, one row per series row and year.
 
-    Measure and method keys are looked up on the wide rows, before the
-    unpivot, so those joins see 16 times fewer rows.  A year missing from
+    Copies are counted, and measure and method keys looked up, on the wide
+    rows before the unpivot, so those steps see 16 times fewer rows.  A year missing from
     ``year_dim`` gives a null ``cod_anno``; the row is kept.  With
     ``legacy=True`` values follow the original flag handling and there is no
     flag column.  Pass ``orphans`` to count unresolved year keys.
     """
     measures = measures if measures is not None else measure_dimension(raw)
     methods = methods if methods is not None else method_dimension(raw)
-    labelled = with_labels(with_codes(raw))
+    columns = [KEY, *[c for c, _ in series_years(raw)], "src_file", "src_line"]
+    distinct = raw.groupBy(*[q(c) for c in columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    labelled = with_labels(with_codes(distinct))
     keyed = (
         labelled.join(measures.select(F.col("label").alias("__ml"), "id_misura"),
                       F.col("__measure") == F.col("__ml"), "left")
         .join(methods.select(F.col("label").alias("__al"), "id_aggr"), F.col("__method") == F.col("__al"), "left")
         .withColumn("nome", F.concat_ws("_", F.coalesce(F.col("geo"), F.lit("NA")), "__measure", "__method"))
     )
-    long = _long_cells(keyed, ["nome", "id_misura", "id_aggr", "geo", "src_file", "src_line"])
+    long = _long_cells(keyed, ["nome", "id_misura", "id_aggr", "geo", "src_file", "src_line", "__copies"])
     value = legacy_cell_value("__cell") if legacy else cell_value("__cell")
     cells = long.select(
         F.col("anno").cast("int").alias("anno"), "nome", "id_misura", "id_aggr", value.alias("valore"), "geo",
-        *([] if legacy else [cell_flag("__cell").alias("flag")]), "src_file", "src_line",
+        *([] if legacy else [cell_flag("__cell").alias("flag")]), "src_file", "src_line", "__copies",
     ).join(year_lookup(year_dim), F.col("anno") == F.col("__year"), "left")
     numbered = sequential_key(
         cells.drop("__year"),
         order=["anno", "src_file", "src_line"],
         key="id_observation",
         buckets=[F.col("anno"), *source_buckets()],
+        copies="__copies",
     )
     out = numbered.select(
         "id_observation", "nome", F.col("id_misura").cast("long").alias("cod_misura"), "cod_anno",
@@ -163,13 +166,12 @@ def indicator_fact_legacy(raw: DataFrame, year_dim: DataFrame) -> DataFrame:
 
 def indicator_orphan_years(raw: DataFrame, year_dim: DataFrame) -> DataFrame:
     """``anno, orphan_count``: fact rows per year that the stored year dimension lacks."""
-    long = _long_cells(raw, [])
+    years = F.array(*[F.lit(year) for _, year in series_years(raw)])
     known = year_dim.select(F.col("valore").cast("int").alias("__year"))
     return (
-        long.select(F.col("anno").cast("int").alias("anno"))
+        raw.agg(F.count(F.lit(1)).alias("orphan_count")).where("orphan_count > 0")  # every row has every year
+        .select(F.explode(years).alias("anno"), "orphan_count")
         .join(known, F.col("anno") == F.col("__year"), "left_anti")
-        .groupBy("anno")
-        .agg(F.count(F.lit(1)).alias("orphan_count"))
     )
 
 

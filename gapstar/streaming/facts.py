@@ -74,11 +74,13 @@ def enrolment_fact_stream(spark: SparkSession, source: str, schema: T.StructType
         strict_leading_year("ANNO").alias("anno"), F.col("DESC_FoET2013").alias("facolta"),
         normalize_label("Sesso").alias("sex"), F.col("ISC"),
     )
-    eligible = dated.where(F.col("facolta").isNotNull() & F.col("sex").isNotNull())
-    totals = eligible.groupBy("anno", "facolta").agg(
+    # Rows without a field or sex are left out after grouping, so their years are read, and checked, too.
+    eligible = F.col("facolta").isNotNull() & F.col("sex").isNotNull()
+    totals = dated.groupBy("anno", "facolta").agg(
+        F.count_if(eligible).alias("eligible"),
         F.coalesce(F.sum(F.when(F.col("sex") == "M", F.col("ISC"))), F.lit(0)).cast("long").alias("num_iscritti_m"),
         F.coalesce(F.sum(F.when(F.col("sex") == "F", F.col("ISC"))), F.lit(0)).cast("long").alias("num_iscritti_f"),
-    )
+    ).where("eligible > 0").drop("eligible")
     upsert_stream(totals, out, checkpoint)
     return latest_changes(spark, out, ["anno", "facolta"], ["num_iscritti_m", "num_iscritti_f"])
 

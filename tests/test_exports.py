@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import Observation
 
+from gapstar.operators.columns import resolve_aliases
 from gapstar.plans import company as co
 from gapstar.plans import exports as ex
 from gapstar.sources.tables import read_table
@@ -69,3 +70,17 @@ def test_csv_source_order(spark, raw, sf):
         assert_same(out, ex.CSV_SOURCE_ORDER_SQL, sf)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_line_breaks_survive(spark):
+    entities = [(1, "A\nB, \"C\"", 1, None), (2, "plain", None, 2)]
+    written = ex.star_csv_sink(spark, spark.createDataFrame(entities, ex.ENTITY_SCHEMA), fresh() + "/star")
+    assert sorted(tuple(r) for r in written.collect()) == entities
+    rows = [("2020/2021", "1", "Università\ndi prova", "Law", "M", 3)]
+    written = ex.enrolment_latin1_roundtrip(spark, spark.createDataFrame(rows, ex.ENROLMENT_TEXT_SCHEMA), fresh() + "/latin1")
+    assert [tuple(r) for r in written.collect()] == rows
+
+
+def test_aliases_that_differ_only_in_case(spark):
+    rows = spark.createDataFrame([("M", "x", 1)], "a string, b string, c long").toDF("Sesso", "sesso", "n")
+    assert resolve_aliases(rows, {"sex": ["sesso", "Sesso"]}, keep=["n"]).collect() == [("x", 1)]

@@ -77,6 +77,14 @@ SERIES_SCHEMA = ("freq_wstatus_age_unit_geo string, y2019 string, y2020 string,
                  "released_at timestamp_ntz")
 
 
+def test_enrolment_stream_checks_years_of_rows_it_leaves_out(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], ENROL_SCHEMA).schema
+    deliver(spark, [("n.d.", "0", "TOTALE ATENEI", None, None, 1, "e", 2, datetime(2021, 1, 1))], ENROL_SCHEMA, base + "/in/a")
+    with pytest.raises(Exception, match="unreadable academic year"):
+        facts.enrolment_fact_stream(spark, base + "/in/*", schema, base + "/out", base + "/ck")
+
+
 def test_late_release_never_overwrites_newer(spark, tmp_path):
     base = str(tmp_path)
     deliver(spark, [("A,W,Y,PT,XX", "1 b", "2", "r2", 2, datetime(2022, 1, 1))], SERIES_SCHEMA, base + "/in/a")
