@@ -59,6 +59,7 @@ class PrefixCounter:
         self.special = re.compile("|".join(specials) or r"(?!)")
         self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
         self.states: dict[str, tuple[int, str]] = {}
+        self.fitting: dict[tuple[str, str], bool] = {}
         self.words = Memo(lambda words: [self._count_word(self._symbols(word)) for word in words])
         self.pieces = Memo(self._count_pieces)
 
@@ -66,6 +67,18 @@ class PrefixCounter:
         return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
 
     def _fits(self, before: str, token: str) -> bool:
+        """Whether ``token`` may follow ``before`` (nothing at the start of a word)."""
+        if not before:
+            return True
+        pair = before, token
+        fits = self.fitting.get(pair)
+        if fits is None:
+            if len(self.fitting) > 250_000:
+                self.fitting.clear()
+            fits = self.fitting[pair] = self._stay_apart(before, token)
+        return fits
+
+    def _stay_apart(self, before: str, token: str) -> bool:
         """Whether merging the joined text of two tokens gives these two again.
 
         Undoes the merges that made them, latest first, and looks at the two parts that meet in the
@@ -112,6 +125,8 @@ class PrefixCounter:
         raise ValueError("the vocabulary lacks a byte")
 
     def _count_word(self, word: str) -> int:
+        if word + self.end in self.vocabulary:
+            return 1
         return self._close(self._open_states(word), word, len(word))
 
     def word_prefixes(self, word: str) -> list[int]:
