@@ -48,6 +48,13 @@ def _store(spark: SparkSession, purpose: str, **tables: DataFrame) -> dict[str,
     return {name: read_written(spark, out, name) for name in tables}
 
 
+def _folder(spark: SparkSession, purpose: str, output: str | None) -> str:
+    """Where a warehouse job writes its tables: ``output``, or else a new folder, which is logged."""
+    folder = output or scratch_path(spark, purpose)
+    log.info("%s: tables are in %s", purpose, folder)
+    return folder
+
+
 # --- company star -------------------------------------------------------------
 
 def company_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -93,9 +100,9 @@ def company_fact(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, "company_fact", report_dnf=company_fact_plan(spark, base))["report_dnf"]
 
 
-def company_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def company_warehouse(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     filings, excluded, years = _t(spark, base, "filings_raw", "excluded_names", "year_dim")
-    return wh.company_warehouse(spark, filings, excluded, years, scratch_path(spark, "company_warehouse"))
+    return wh.company_warehouse(spark, filings, excluded, years, _folder(spark, "company_warehouse", output))
 
 
 def company_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -190,9 +197,9 @@ def enrolment_fact_long(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, "enrolment_fact_long", analisi=enrolment_fact_long_plan(spark, base))["analisi"]
 
 
-def enrolment_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def enrolment_warehouse(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     raw, years = _t(spark, base, "enrolment_raw", "year_dim")
-    return wh.enrolment_warehouse(spark, raw, years, scratch_path(spark, "enrolment_warehouse"))
+    return wh.enrolment_warehouse(spark, raw, years, _folder(spark, "enrolment_warehouse", output))
 
 
 def enrolment_by_university(spark: SparkSession, base: str) -> DataFrame:
@@ -278,9 +285,9 @@ def indicator_fact_legacy(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, "indicator_fact_legacy", observation=indicator_fact_legacy_plan(spark, base))["observation"]
 
 
-def indicator_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def indicator_warehouse(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     raw, years = _t(spark, base, "indicator_raw", "year_dim")
-    return wh.indicator_warehouse(spark, raw, years, scratch_path(spark, "indicator_warehouse"))
+    return wh.indicator_warehouse(spark, raw, years, _folder(spark, "indicator_warehouse", output))
 
 
 def indicator_latest_release(spark: SparkSession, base: str) -> DataFrame:
@@ -292,6 +299,10 @@ def indicator_latest_release(spark: SparkSession, base: str) -> DataFrame:
     return ind.upsert_latest_release(spark, raw.where(F.col("released_at") >= newest), table)
 
 
+def report_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return ind.report_gap_ranking(*_t(spark, base, "indicator_raw"))
+
+
 def indicator_orphan_years(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_orphan_years(*_t(spark, base, "indicator_raw", "year_dim"))
 
@@ -392,9 +403,9 @@ def shared_year_dimension(spark: SparkSession, base: str) -> DataFrame:
     return wh.store_shared_years(spark, enrolment, series, table, seed=year_dim)
 
 
-def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     filings, excluded, enrolment, series, years = _t(
         spark, base, "filings_raw", "excluded_names", "enrolment_raw", "indicator_raw", "year_dim"
     )
     return wh.build_warehouse(spark, filings, excluded, enrolment, series, years,
-                              scratch_path(spark, "build_warehouse"))
+                              _folder(spark, "build_warehouse", output))

@@ -149,28 +149,16 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def ranges(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """``pos, column_name, min_value, max_value`` of numeric, non-category columns.
+    """``pos, column_name, min_value, max_value`` of numeric, non-category columns of ``df``.
 
     Numeric means a numeric type, or text whose every non-null value is
-    exactly a number (no padding).
+    exactly a number (no padding).  ``stats`` has the range already, so the
+    table is not read again.
     """
-    typed = set(numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(df.columns, start=1):
-        text = q(c).cast("string")
-        v = q(c).cast("double") if c in typed else parse_number(text)
-        ok = F.lit(True) if c in typed else (F.count(text) == F.count(parse_number(text)))
-        aggs.append(F.struct(
-            F.lit(i).alias("pos"), F.lit(c).alias("column_name"),
-            (ok & (F.count(q(c)) > 0)).alias("numeric"),
-            F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-        ).alias(f"__{i}"))
-    per_col = df.agg(F.array(*aggs).alias("__a")).select(F.inline("__a"))
-    not_category = stats.where(~F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select("pos")
-    return (
-        per_col.where(F.col("numeric"))
-        .join(not_category, "pos", "left_semi")
-        .select("pos", "column_name", "min_value", "max_value")
+    typed = F.col("column_name").isin(numeric_columns(df))
+    numeric = (F.col("__present") > 0) & (typed | (F.col("__present") == F.col("__numeric")))
+    return stats.where(numeric & ~F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select(
+        "pos", "column_name", F.col("__min").alias("min_value"), F.col("__max").alias("max_value")
     )
 
 

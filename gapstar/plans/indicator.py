@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapstar.functions.cells import cell_flag, cell_value, composite_label, legacy_cell_value, split_key
@@ -257,6 +257,27 @@ def report_gap_by_year(raw: DataFrame, geo: str = GAP_AREA, unit: str = GAP_UNIT
     return long.groupBy("anno").pivot("measure", list(measures)).agg(F.max("valore"))
 
 
+def report_gap_ranking(raw: DataFrame, overall: str = GAP_AREA, unit: str = GAP_UNIT, freq: str = GAP_FREQ) -> DataFrame:
+    """All areas' gender gaps per measure and year, ranked and set against the ``overall`` area.
+
+    Uses the latest release of each series; keys that don't hold exactly five codes are left out.
+    ``vs_all`` is null where the overall area has no value.  The widest gap has position 1, and
+    equal values share a position.  A measure and year has one row per area at most, so its window
+    stays as small as the list of areas.
+    """
+    codes = F.split(q(KEY), ",", -1)
+    gaps = (F.size(codes) == len(CODES)) & (F.get(codes, F.lit(0)) == freq) & (F.get(codes, F.lit(3)) == unit)
+    cells = _long_cells(with_codes(latest_release(raw.where(gaps))), ["wstatus", "age", "geo"])
+    values = cells.withColumn("valore", cell_value("__cell")).where(F.col("valore").isNotNull())
+    rivals = Window.partitionBy("wstatus", "age", "anno")
+    of_all = F.max(F.when(F.col("geo") == overall, F.col("valore"))).over(rivals)
+    return values.select(
+        "wstatus", "age", F.col("anno").cast("int").alias("anno"), "geo", "valore",
+        (F.col("valore") - of_all).alias("vs_all"),
+        F.rank().over(rivals.orderBy(F.desc("valore"))).cast("long").alias("position"),
+    )
+
+
 # --- Reference SQL (DuckDB) stating what each query returns -----------------
 
 _YEAR_NUMS = list(range(2009, 2025))
@@ -361,3 +382,22 @@ chosen AS (
     f"{_flag_sql(f'y{y}')} AS flag FROM chosen"
     for y in _YEAR_NUMS
 )
+
+REPORT_GAP_RANKING_SQL = f"""WITH latest AS ({INDICATOR_LATEST_RELEASE_SQL}),
+chosen AS (
+  SELECT *, string_split({KEY}, ',') AS codes FROM latest
+  WHERE len(string_split({KEY}, ',')) = 5 AND string_split({KEY}, ',')[1] = '{GAP_FREQ}'
+    AND string_split({KEY}, ',')[4] = '{GAP_UNIT}'
+),
+gaps AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT codes[2] AS wstatus, codes[3] AS age, CAST({y} AS INTEGER) AS anno, codes[5] AS geo, "
+    f"{_value_sql(f'y{y}')} AS valore FROM chosen"
+    for y in _YEAR_NUMS
+) + f"""
+)
+SELECT g.*, g.valore - o.valore AS vs_all,
+  1 + (SELECT count(*) FROM gaps r WHERE r.wstatus = g.wstatus AND r.age = g.age AND r.anno = g.anno
+       AND r.valore > g.valore) AS position
+FROM gaps g LEFT JOIN gaps o ON o.wstatus = g.wstatus AND o.age = g.age AND o.anno = g.anno AND o.geo = '{GAP_AREA}'
+WHERE g.valore IS NOT NULL"""

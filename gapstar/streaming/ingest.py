@@ -41,6 +41,13 @@ DELIVERY_OPTIONS = {
 _COMMON = DELIVERY_OPTIONS
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session of the same application that tells column names apart by case, as the deliveries do."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def delivered_header(spark: SparkSession, folder: str, fmt: Mapping[str, str]) -> list[str]:
     """Column names of the delivered files, read from a header (no data is scanned)."""
     return spark.read.options(**_COMMON, **fmt).csv(folder).columns
@@ -65,12 +72,13 @@ LINEAGE_TYPES = {"src_line": T.LongType(), "received_at": T.TimestampNTZType(),
 
 def filings_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Append delivered filing files to the raw filings table; returns the table."""
-    header = delivered_header(spark, landing, FILINGS_FORMAT)
+    exact = exact_names(spark)
+    header = delivered_header(exact, landing, FILINGS_FORMAT)
     missing = [c for c in FILINGS_REQUIRED if c not in header]
     if missing:
         raise MissingColumnError(f"delivered filings lack {missing}")
     schema = _schema(header, LINEAGE_TYPES)
-    rows = _stream(spark, landing, schema, FILINGS_FORMAT, max_files)
+    rows = _stream(exact, landing, schema, FILINGS_FORMAT, max_files)
     keep = [c for c in [*SOURCE_COLUMNS, "src_file", "src_line", "received_at"] if c in header]
     append_to_table(rows.select(*[q(c) for c in keep]), table, checkpoint)
     return spark.read.parquet(table)
@@ -90,11 +98,12 @@ def resolve_roles(header: Sequence[str], roles: Mapping[str, Sequence[str]]) ->
 def enrolment_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      max_files: int | None = None) -> DataFrame:
     """Append delivered enrolment extracts under standard role names; returns the table."""
-    header = delivered_header(spark, landing, ENROLMENT_FORMAT)
+    exact = exact_names(spark)
+    header = delivered_header(exact, landing, ENROLMENT_FORMAT)
     roles = resolve_roles(header, ENROLMENT_ROLES)
     types = dict(LINEAGE_TYPES)
     types[roles["iscritti"]] = T.LongType()
-    rows = _stream(spark, landing, _schema(header, types), ENROLMENT_FORMAT, max_files)
+    rows = _stream(exact, landing, _schema(header, types), ENROLMENT_FORMAT, max_files)
     out = rows.select(
         *[q(src).alias(role) for role, src in roles.items()],
         *[q(c) for c in ("src_file", "src_line", "loaded_at") if c in header],
@@ -109,11 +118,12 @@ _PACKED_KEY = re.compile(r"^freq[,_]wstatus[,_]age[,_]unit[,_]geo")
 def indicator_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      max_files: int | None = None) -> DataFrame:
     """Append delivered indicator release files, every cell as text; returns the table."""
-    header = delivered_header(spark, landing, INDICATOR_FORMAT)
+    exact = exact_names(spark)
+    header = delivered_header(exact, landing, INDICATOR_FORMAT)
     if not header or not (header[0] == KEY or _PACKED_KEY.match(header[0])):
         raise MissingColumnError(f"first column must hold the packed series key, found {header[:1]}")
     if not any(re.fullmatch(r"y[0-9]{4}", c) for c in header):
         raise MissingColumnError("no year column named 'y' followed by four digits")
-    rows = _stream(spark, landing, _schema(header, LINEAGE_TYPES), INDICATOR_FORMAT, max_files)
+    rows = _stream(exact, landing, _schema(header, LINEAGE_TYPES), INDICATOR_FORMAT, max_files)
     append_to_table(rows, table, checkpoint)
     return spark.read.parquet(table)

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from gapstar.plans import indicator as ind
@@ -85,7 +87,6 @@ def test_report_gap_by_year(raw, sf):
 def test_report_gap_by_year_side_by_side(spark):
     schema = "freq_wstatus_age_unit_geo string, y2019 string, y2020 string, src_file string, src_line long, " \
              "released_at timestamp_ntz"
-    from datetime import datetime
     rows = [("A,WORK,Y20,PCT_PT,XX_ALL", "1.0", "2.0 b", "f", 2, datetime(2020, 1, 1)),
             ("A,WORK,Y20,PCT_PT,XX_ALL", "1.5", "2.5", "f", 3, datetime(2021, 1, 1)),
             ("A,IDLE,Y20,PCT_PT,XX_ALL", ":", "0.3 u", "f", 4, datetime(2020, 1, 1)),
@@ -93,3 +94,24 @@ def test_report_gap_by_year_side_by_side(spark):
     raw = spark.createDataFrame(rows, schema)
     out = ind.report_gap_by_year(raw, measures=["WORK_Y20", "IDLE_Y20"]).orderBy("anno").collect()
     assert [tuple(r) for r in out] == [(2019, 1.5, None), (2020, 2.5, 0.3)]
+
+
+def test_report_gap_ranking(raw, sf):
+    assert_same(ind.report_gap_ranking(raw), ind.REPORT_GAP_RANKING_SQL, sf)
+
+
+def test_report_gap_ranking_ties_and_withdrawn_values(spark):
+    schema = "freq_wstatus_age_unit_geo string, y2019 string, y2020 string, src_file string, src_line long, " \
+             "released_at timestamp_ntz"
+    old, new = datetime(2020, 1, 1), datetime(2021, 1, 1)
+    rows = [("A,WORK,Y20,PCT_PT,XX_ALL", "1.0", "2.0", "f", 2, old),
+            ("A,WORK,Y20,PCT_PT,XX_ALL", "1.0", ":", "g", 2, new),
+            ("A,WORK,Y20,PCT_PT,AA", "3.5 b", "4.0", "f", 3, old),
+            ("A,WORK,Y20,PCT_PT,BB", "3.5", " : u", "f", 4, old),
+            ("A,WORK,Y20,PCT_PT,BB", "3.5", " : u", "f", 4, old),
+            ("A,WORK,Y20,PCT_PT,AA,MORE", "9", "9", "f", 5, old),
+            ("A,WORK,Y20,PCT_PT", "9", "9", "f", 6, old),
+            ("A,WORK,Y20,PCT,AA", "9", "9", "f", 7, old)]
+    out = ind.report_gap_ranking(spark.createDataFrame(rows, schema)).orderBy("anno", "geo").collect()
+    assert [tuple(r)[2:] for r in out] == [
+        (2019, "AA", 3.5, 2.5, 1), (2019, "BB", 3.5, 2.5, 1), (2019, "XX_ALL", 1.0, 0.0, 3), (2020, "AA", 4.0, None, 1)]

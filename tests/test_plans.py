@@ -21,7 +21,7 @@ PLAN_ONLY = [
     "enrolment_sex_labels", "report_enrolment_by_field", "enrolment_profile", "sequential_key",
     "indicator_clean", "indicator_dimensions", "indicator_long", "indicator_fact", "indicator_fact_legacy",
     "indicator_orphan_years", "indicator_flag_summary", "indicator_legacy_loss", "indicator_key_check",
-    "indicator_profile", "report_gap_by_year", "raw_null_counts", "raw_distinct_counts", "raw_category_domains",
+    "indicator_profile", "report_gap_by_year", "report_gap_ranking", "raw_null_counts", "raw_distinct_counts", "raw_category_domains",
     "raw_numeric_ranges", "approx_distinct_counts", "raw_duplicate_rows", "report_headcount_by_sector",
     "report_board_share", "report_manager_share", "report_pay_disclosure", "report_region_average",
     "report_leadership_gap",

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from gapstar.operators.columns import MissingColumnError
 from gapstar.plans import company as co
+from gapstar.plans.enrolment import ENROLMENT_ROLES
 from gapstar.streaming import facts, ingest
 
 FILING_SCHEMA = T.StructType(
@@ -141,6 +142,26 @@ def test_enrolment_ingest_resolves_aliases(spark, tmp_path):
     assert [tuple(r)[:5] for r in out.collect()] == [("2020/2021", "Università", "Law", "F", 4)]
 
 
+def test_enrolment_ingest_tells_names_apart_by_case(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    header = "ANNO;AteneoNOME;DESC_FoET2013;sesso;Sesso;ISC"
+    (tmp_path / "in" / "a.csv").write_text(f"{header}\n2020/2021;U;Law;other;F;4\n")
+    base = str(tmp_path)
+    out = ingest.enrolment_ingest(spark, base + "/in", base + "/raw", base + "/ck")
+    wanted = next(c for c in ENROLMENT_ROLES["sesso"] if c in ("sesso", "Sesso"))
+    assert [r.sesso for r in out.collect()] == ["F" if wanted == "Sesso" else "other"]
+
+
+def test_ingest_stores_nothing_when_a_later_file_lacks_a_column(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("ANNO;AteneoNOME;DESC_FoET2013;Sesso;ISC\n2020/2021;U;Law;F;4\n")
+    (tmp_path / "in" / "b.csv").write_text("ANNO;AteneoNOME;DESC_FoET2013;ISC\n2020/2021;U;Law;4\n")
+    base = str(tmp_path)
+    with pytest.raises(Exception):
+        ingest.enrolment_ingest(spark, base + "/in", base + "/raw", base + "/ck")
+    assert not list((tmp_path / "raw" / "_spark_metadata").glob("[0-9]*"))
+
+
 def test_enrolment_ingest_fails_without_sex(spark, tmp_path):
     base = str(tmp_path)
     write_csv(spark, [("2020/2021", "U", "Law", 4)], "ANNO string, AteneoNOME string, DESC_FoET2013 string, ISC long",
