@@ -13,9 +13,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, base: str, name: str) -> str:
-    """Overwrite table ``name`` under ``base`` and return its path."""
+    """Write table ``name`` under ``base``, which must not hold it yet, and return its path."""
     path = f"{base.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
