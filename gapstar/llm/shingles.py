@@ -35,7 +35,7 @@ def shingle_sets(texts: list[str], width: int, hasher: StretchHasher) -> tuple[n
     first = np.cumsum(counts) - counts
     factors = mix(np.arange(1, width + 1, dtype="uint64")) | np.uint64(1)
     hashes = np.zeros(len(words), "uint64")
-    for offset in range(width):
+    for offset in range(min(width, len(words))):
         hashes[:len(words) - offset] += words[offset:] * factors[offset]
     shingles = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     own = np.repeat(np.arange(len(texts)), shingles)

@@ -49,6 +49,12 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, width, block_rows
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["two words", "now three words"])
+def test_single_text_shorter_than_a_shingle(spark, text):
+    row, = near_duplicates(spark.createDataFrame([(7, text)], "doc_id long, text string"), 5).collect()
+    assert (row.n_shingles, row.component_id, row.kept) == (1, 7, True)
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(60, 32))
