@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     measured = docs.select("doc_id", "source", "lang", mixing.tokens_and_topic(F.col("text")).alias("measured"))
     measured = stored(measured.select("doc_id", "source", "lang", "measured.*"), "source_mix")
     targets = mixing.tempered_targets(measured, "n_tokens", ["source", "lang", "topic"])
-    mixed = measured.withColumn("probability", mixing.probability_column(measured, "n_tokens", targets))
+    mixed = mixing.with_probability(measured, measured, "n_tokens", targets)
     return mixed.withColumn("sampled", mixing.drawn(F.col("probability"), F.col("doc_id")))
 
 

@@ -1,29 +1,30 @@
 """Mixing sources, languages and topics to target weights by iterative proportional fitting.
 
-Tokens are summed for each combination of categories.  The sums are scaled to the targets of one
+Tokens are summed for each combination of categories that occurs.  The sums are scaled to the targets of one
 column after the other until all hold together, and each combination's scale is the probability with
 which its documents are sampled.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from math import prod
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapstar.llm.hashing import StretchHasher
 from gapstar.llm.memo import chunks
 from gapstar.llm.shingles import word_hashes
+from gapstar.llm.storage import stored
 
 TOPICS = 8
-MOST_CELLS = 200_000
 
-Targets = dict[str, dict[str, float]]
+Targets = dict[str, dict[str | None, float]]
 
 
 def tokens_and_topic(text: Column) -> Column:
@@ -51,73 +52,67 @@ def tokens_and_topic(text: Column) -> Column:
     return measure(text)
 
 
-def tempered_targets(docs: DataFrame, tokens: str, columns: list[str], power: float = 0.5,
-                     most: int = 50) -> Targets:
+def tempered_targets(sums: DataFrame, tokens: str, columns: list[str], power: float = 0.5) -> Targets:
     """Targets that lift small categories: token shares to the given power, as shares again.
 
-    The ``most`` largest values of each column get a target of their own; all others (nulls too)
-    stay together and share one target made the same way.
+    Every value of each column gets a target of its own, null too.
     """
     targets = {}
     for column in columns:
-        sums = docs.groupBy(column).agg(F.sum(tokens).alias("tokens"))
-        total = sums.agg(F.sum("tokens")).first()[0] or 0
-        top = sums.where(F.col(column).isNotNull() & (F.col("tokens") > 0))
-        top = dict(top.orderBy(F.desc("tokens"), column).limit(most).collect())
-        lifted = {value: float(count) ** power for value, count in top.items()}
-        whole = sum(lifted.values()) + max(0.0, float(total) - float(sum(top.values()))) ** power
+        counts = sums.groupBy(column).agg(F.sum(tokens).cast("double")).collect()
+        lifted = {value: (count or 0.0) ** power for value, count in counts}
+        whole = sum(lifted.values()) or 1.0
         targets[column] = {value: weight / whole for value, weight in lifted.items()}
     return targets
 
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray], budget: float, turns: int = 1_000) -> np.ndarray:
-    """Sampling probability of each cell of ``tokens``, whose axes have the given target shares.
+def rake(tokens: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray], budget: float,
+         turns: int = 1_000) -> np.ndarray:
+    """Sampling probability of each cell of ``tokens``.
 
-    Expected samples add up to ``budget`` of all tokens, split by the targets along every axis.
-    Targets of categories without tokens go to the others.  No cell gives more than it has, so a
-    target that needs more is missed.
+    For every target column, ``places`` has the category of each cell and ``shares`` the target
+    share of each category.  Expected samples add up to ``budget`` of all tokens, split by the
+    targets of every column.  Targets of categories without tokens go to the others.  No cell gives
+    more than it has, so a target that needs more is missed.
     """
     wanted = budget * tokens.sum()
-    expected = budget * tokens.astype(float)
+    expected = budget * tokens
     for _ in range(turns):
         before = expected
-        for axis, share in enumerate(shares):
-            others = tuple(i for i in range(tokens.ndim) if i != axis)
-            own = expected.sum(axis=others)
+        for place, share in zip(places, shares):
+            own = np.bincount(place, expected, len(share)).astype(float)
             share = np.where(own > 0, share, 0)
             goal = wanted * share / max(share.sum(), 1e-300)
-            factor = np.divide(goal, own, out=np.zeros_like(own), where=own > 0)
-            expected = expected * np.expand_dims(factor, others)
+            expected = expected * np.divide(goal, own, out=np.zeros_like(own), where=own > 0)[place]
         expected = np.minimum(expected, tokens)
-        if np.abs(expected - before).max() <= 1e-9 * max(wanted, 1):
+        if np.abs(expected - before).max(initial=0) <= 1e-9 * max(wanted, 1):
             break
     return np.divide(expected, tokens, out=np.zeros_like(expected), where=tokens > 0)
 
 
-def probability_column(docs: DataFrame, tokens: str, targets: Targets, budget: float = 0.5) -> Column:
-    """The probability with which a document belongs to a sample that meets ``targets``.
+def with_probability(docs: DataFrame, sums: DataFrame, tokens: str, targets: Targets, budget: float = 0.5) -> DataFrame:
+    """``docs`` with the ``probability`` of belonging to a sample that meets ``targets``.
 
-    ``docs`` holds the target columns and token counts of all documents, or sums of these.
-    ``targets`` maps columns to shares of their values; values that are not listed, and nulls, form
-    one more category with the share that is left.  What reaches the driver is one sum for each
-    combination of listed values, ``MOST_CELLS`` at most.
+    ``sums`` holds the target columns and token counts of all documents, or sums of these.
+    ``targets`` maps columns to shares of their values; values that are not listed form one more
+    category with the share that is left.  What reaches the driver is one sum for each combination
+    of values that occurs; the probabilities are joined to the documents.
     """
-    shape = [len(own) + 1 for own in targets.values()]
-    if prod(shape) > MOST_CELLS:
-        raise ValueError(f"{prod(shape)} combinations of target values; at most {MOST_CELLS} can be raked")
-    cell = F.lit(0)
-    for (column, own), size in zip(targets.items(), shape):
-        number = F.lit(size - 1)
-        if own:
-            known = F.create_map(*[F.lit(x) for i, value in enumerate(own) for x in (value, i)])
-            number = F.coalesce(F.try_element_at(known, F.col(column)), number)
-        cell = cell * size + number
-    sums = np.zeros(prod(shape))
-    for place, count in docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).cast("double")).collect():
-        sums[place] = count or 0
-    shares = [np.array([*own.values(), max(0.0, 1 - sum(own.values()))]) for own in targets.values()]
-    chances = rake(sums.reshape(shape), shares, budget).ravel()
-    return F.element_at(F.from_json(F.lit(json.dumps(chances.tolist())), "array<double>"), cell + 1)
+    names = {column: f"__mixing_{i}" for i, column in enumerate(targets)}
+    cells = sums.groupBy(*[F.col(column).alias(name) for column, name in names.items()])
+    cells = cells.agg(F.coalesce(F.sum(tokens).cast("double"), F.lit(0.0)).alias("probability")).toArrow()
+    places, shares = [], []
+    for (column, name), own in zip(names.items(), targets.values()):
+        coded = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        number = {value: i for i, value in enumerate(own)}
+        numbers = np.array([number.get(value, len(own)) for value in coded.dictionary.to_pylist()], "int64")
+        places.append(numbers[coded.indices.to_numpy()])
+        shares.append(np.array([*own.values(), max(0.0, 1 - sum(own.values()))]))
+    chances = rake(cells["probability"].to_numpy(), places, shares, budget)
+    cells = cells.set_column(len(names), "probability", pa.array(chances))
+    chances = stored(docs.sparkSession.createDataFrame(cells), "mixing_probabilities")
+    same = [docs[column].eqNullSafe(chances[name]) for column, name in names.items()]
+    return docs.join(chances, reduce(and_, same), "left").drop(*names.values())
 
 
 def drawn(probability: Column, *identity: Column, seed: int = 5) -> Column:

@@ -99,16 +99,24 @@ def test_raked_mixture_meets_targets(spark):
     rows = [(i, "ab"[i % 5 == 0], ["x", "y", None][i % 3], 1 + i % 7) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
     targets = {"source": {"a": 0.6, "b": 0.4}, "lang": {"x": 0.5, "y": 0.3}}
-    chance = mixing.probability_column(docs, "n_tokens", targets, budget=0.3)
-    mixed = docs.withColumn("chance", chance).toPandas()
+    chances = mixing.with_probability(docs, docs, "n_tokens", targets, budget=0.3).withColumnRenamed("probability", "chance")
+    mixed = chances.toPandas()
     expected = mixed["n_tokens"] * mixed["chance"]
     assert expected.sum() == pytest.approx(0.3 * mixed["n_tokens"].sum())
     assert (expected.groupby(mixed["source"]).sum() / expected.sum()).tolist() == pytest.approx([0.6, 0.4])
     assert (expected.groupby(mixed["lang"].fillna("z")).sum() / expected.sum()).tolist() == pytest.approx([0.5, 0.3, 0.2])
-    sampled = docs.where(mixing.drawn(chance, F.col("doc_id"))).count()
+    sampled = chances.where(mixing.drawn(F.col("chance"), F.col("doc_id"))).count()
     assert abs(sampled - mixed["chance"].sum()) < 120
 
 
+def test_equal_sources_are_sampled_equally(spark):
+    rows = [(f"s{i // 2}" if i > 1 else None, "ab"[i % 2], 10) for i in range(600)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    targets = mixing.tempered_targets(docs, "n_tokens", ["source", "lang"])
+    mixed = mixing.with_probability(docs, docs, "n_tokens", targets).toPandas()
+    assert len(mixed) == 600 and mixed["probability"].tolist() == pytest.approx([0.5] * 600)
+
+
 def test_pipeline_stages_on_odd_documents(spark):
     # made-up documents with a null in every column
     long = " ".join(f"word{i % 97} river{i % 89}" for i in range(400))
