@@ -72,22 +72,53 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray],
 
     For every target column, ``places`` has the category of each cell and ``shares`` the target
     share of each category.  Expected samples add up to ``budget`` of all tokens, split by the
-    targets of every column.  Targets of categories without tokens go to the others.  No cell gives
-    more than it has, so a target that needs more is missed.
+    targets of every column.  What a category or cell cannot give, because all it has is sampled,
+    the others give in proportion to their targets.  Only categories with target 0 give nothing,
+    even if the budget is missed by that.
     """
     wanted = budget * tokens.sum()
-    expected = budget * tokens
+    goals = [_goals(np.bincount(place, tokens, len(share)).astype(float), share, wanted)
+             for place, share in zip(places, shares)]
+    chances = np.full(len(tokens), float(budget))
     for _ in range(turns):
-        before = expected
-        for place, share in zip(places, shares):
-            own = np.bincount(place, expected, len(share)).astype(float)
-            share = np.where(own > 0, share, 0)
-            goal = wanted * share / max(share.sum(), 1e-300)
-            expected = expected * np.divide(goal, own, out=np.zeros_like(own), where=own > 0)[place]
-        expected = np.minimum(expected, tokens)
-        if np.abs(expected - before).max(initial=0) <= 1e-9 * max(wanted, 1):
+        before = chances
+        for place, goal in zip(places, goals):
+            chances = np.minimum(chances * _factors(tokens, chances, place, goal)[place], 1)
+        if (tokens * np.abs(chances - before)).max(initial=0) <= 1e-9 * max(wanted, 1):
             break
-    return np.divide(expected, tokens, out=np.zeros_like(expected), where=tokens > 0)
+    # columns whose targets contradict each other miss them, but the total is met all the same
+    everything = np.zeros(len(tokens), "int64")
+    while True:
+        before = chances
+        chances = np.minimum(chances * _factors(tokens, chances, everything, np.array([wanted]))[everything], 1)
+        if (tokens * np.abs(chances - before)).max(initial=0) <= 1e-9 * max(wanted, 1):
+            return np.where(tokens > 0, chances, 0)
+
+
+def _goals(held: np.ndarray, share: np.ndarray, wanted: float) -> np.ndarray:
+    """Tokens wanted of each category: by its share, but no more than it has."""
+    share = np.where(held > 0, share, 0.0)
+    full = np.zeros(len(held), bool)
+    while True:
+        rest = np.where(full, 0, share)
+        goal = np.where(full, held, max(0.0, wanted - held[full].sum()) * rest / max(rest.sum(), 1e-300))
+        over = ~full & (goal > held)
+        if not over.any():
+            return goal
+        full |= over
+
+
+def _factors(tokens: np.ndarray, chances: np.ndarray, place: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """What to multiply each category's chances with, so that its samples come to ``goal``.
+
+    Cells that are sampled whole stay so and the others make up the rest, unless the whole ones
+    alone are too much.
+    """
+    whole = np.bincount(place, tokens * (chances >= 1), len(goal)).astype(float)
+    others = np.bincount(place, tokens * chances * (chances < 1), len(goal)).astype(float)
+    rest = (others > 0) & (goal > whole)
+    part = np.where(rest, others, whole + others)
+    return np.divide(np.where(rest, goal - whole, goal), part, out=np.ones_like(part), where=part > 0)
 
 
 def with_probability(docs: DataFrame, sums: DataFrame, tokens: str, targets: Targets, budget: float = 0.5) -> DataFrame:

@@ -109,6 +109,25 @@ def test_raked_mixture_meets_targets(spark):
     assert abs(sampled - mixed["chance"].sum()) < 120
 
 
+@pytest.mark.parametrize("tokens, share, wanted", [
+    ([99, 1], [0.9, 0.1], [49, 1]), ([5, 95], [0.62, 0.38], [5, 45]), ([0, 10], [0.5, 0.5], [0, 5]), ([], [1], [])])
+def test_others_make_up_for_a_category_sampled_whole(tokens, share, wanted):
+    tokens = np.array(tokens, float)
+    chances = mixing.rake(tokens, [np.arange(len(tokens))], [np.array(share)], 0.5)
+    assert (tokens * chances).tolist() == pytest.approx(wanted)
+
+
+def test_budget_is_met_across_columns():
+    random = np.random.default_rng(3)
+    for _ in range(50):
+        tokens = random.pareto(0.7, 60) * 100
+        places = [random.integers(0, n, 60) for n in (9, 4, 3)]
+        shares = [np.sqrt(np.bincount(place, tokens)) for place in places]
+        chances = mixing.rake(tokens, places, [share / share.sum() for share in shares], 0.5)
+        assert (tokens * chances).sum() == pytest.approx(tokens.sum() / 2)
+        assert 0 <= chances.min() and chances.max() <= 1
+
+
 def test_equal_sources_are_sampled_equally(spark):
     rows = [(f"s{i // 2}" if i > 1 else None, "ab"[i % 2], 10) for i in range(600)]
     docs = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
