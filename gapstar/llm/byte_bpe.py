@@ -5,8 +5,10 @@ recursive query contracts all new words of a batch at once: one row per token po
 merge table, each word's leftmost pair of lowest rank is contracted, and this repeats until no
 pair is left to merge.  Decoding joins ids with the vocabulary and aggregates the bytes in order.
 
-Null and empty texts give no ids, null or empty id lists give empty bytes.  A word without white
-space is contracted one pair a turn, so a single word of many thousand bytes takes long.
+The query keeps the rows of every turn, about half the square of a word's bytes.  Words of more than
+``LONG_WORD`` bytes are therefore contracted one by one over a heap of their pairs, in the same order.
+
+Null and empty texts give no ids, null or empty id lists give empty bytes.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -69,8 +73,12 @@ DECODE_IDS_SQL = """
 select string_agg(v.bytes, '' order by place) from ids join vocabulary v using (tok)
 """
 
-_LONGEST_WORD = 1 << 20
-_WORDS = 20_000
+#: Bytes of the longest word that the query contracts, and rows that it may keep for one group of words.
+LONG_WORD = 256
+_ROWS = 1_000_000
+
+#: Tokens that are decoded together.
+_DECODED = 1_000_000
 
 
 class _Coder:
@@ -85,6 +93,7 @@ class _Coder:
             "tok": np.array(list(self.ranks.values()), "int32"),
             "bytes": ["".join(chr(256 + b) for b in token) for token in self.ranks],
         })
+        self.merges = dict(pairs.tolist())
         self.db.execute("create table merges as select * from merges")
         self.db.execute("create table vocabulary as select * from vocabulary")
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], "int32")
@@ -96,12 +105,12 @@ class _Coder:
     def _contract(self, words: list[str]) -> list[bytes]:
         raw = [word.encode() for word in words]
         sizes = np.array([len(word) for word in raw])
-        if sizes.max() >= _LONGEST_WORD:
-            raise ValueError(f"a word of {sizes.max()} bytes is too long to encode")
+        group = np.cumsum(sizes * (sizes + 1) // 2) // _ROWS
+        firsts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist()]
         out: list[bytes] = []
-        for first in range(0, len(raw), _WORDS):
-            size = sizes[first:first + _WORDS]
-            tok = self.byte_ids[np.frombuffer(b"".join(raw[first:first + _WORDS]), "uint8")]
+        for first, stop in zip(firsts, [*firsts[1:], len(raw)]):
+            size = sizes[first:stop]
+            tok = self.byte_ids[np.frombuffer(b"".join(raw[first:stop]), "uint8")]
             ends = np.cumsum(size)
             nxt = np.append(tok[1:], -1).astype("int32")
             nxt[ends - 1] = -1
@@ -118,14 +127,44 @@ class _Coder:
             out += [packed[a:b] for a, b in zip([0, *stops], stops)]
         return out
 
+    def _contract_long(self, word: str) -> bytes:
+        """Ids of one word of any length: the leftmost pair of lowest rank first, from a heap."""
+        tok = array("i", self.byte_ids[np.frombuffer(word.encode(), "uint8")].tobytes())
+        size = len(tok)
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        rank_of = self.merges.get
+        ranks = (rank_of(left * 16777216 + right) for left, right in zip(tok, tok[1:]))
+        heap = [rank * size + pos for pos, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
+        while heap:
+            rank, pos = divmod(heappop(heap), size)
+            gone = after[pos]
+            # the pair may have changed since it was put on the heap
+            if tok[pos] < 0 or gone == size or rank_of(tok[pos] * 16777216 + tok[gone]) != rank:
+                continue
+            tok[pos], tok[gone] = rank, -1
+            after[pos] = right = after[gone]
+            if right < size:
+                before[right] = pos
+                if (new := rank_of(rank * 16777216 + tok[right])) is not None:
+                    heappush(heap, new * size + pos)
+            left = before[pos]
+            if left >= 0 and (new := rank_of(tok[left] * 16777216 + rank)) is not None:
+                heappush(heap, new * size + left)
+        ids = np.frombuffer(tok, "int32")
+        return ids[ids >= 0].tobytes()
+
     def _words(self, text: str) -> list[str]:
         return self.split(text) if _UNUSUAL.search(text) else _split_usual(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; texts of one call are worked on together."""
         cut = [self._words(text) for text in texts]
-        self.words.learn(set().union(*cut))
-        known = self.words.__getitem__
+        new = set().union(*cut)
+        # long words are seldom met again and would fill the memory
+        long = {word: self._contract_long(word) for word in new if len(word) * 4 > LONG_WORD and len(word.encode()) > LONG_WORD}
+        self.words.learn(new.difference(long))
+        known = (lambda word: long.get(word) or self.words[word]) if long else self.words.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "int32") for words in cut]
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
@@ -133,10 +172,13 @@ class _Coder:
         tok = np.asarray(ids.flatten())
         if len(tok) and not 0 <= tok.min() <= tok.max() < len(self.sizes):
             raise ValueError("a token id is not in the vocabulary")
-        rows = pd.DataFrame({"place": np.arange(len(tok), dtype="int32"), "tok": tok})
-        self.db.register("ids", rows)
-        text = self.db.execute(DECODE_IDS_SQL).fetchall()[0][0] or ""
-        raw = (np.frombuffer(text.encode("utf-16-le"), "uint16") - 256).astype("uint8").tobytes()
+        parts = []
+        for first in range(0, len(tok), _DECODED):
+            part = tok[first:first + _DECODED]
+            self.db.register("ids", pd.DataFrame({"place": np.arange(len(part), dtype="int32"), "tok": part}))
+            text = self.db.execute(DECODE_IDS_SQL).fetchall()[0][0]
+            parts.append((np.frombuffer(text.encode("utf-16-le"), "uint16") - 256).astype("uint8").tobytes())
+        raw = b"".join(parts)
         ends = np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
         stops = np.append(0, np.cumsum(self.sizes[tok]))[ends].tolist()
         return [raw[a:b] for a, b in zip([0, *stops], stops)]

@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import re
+from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -36,6 +38,20 @@ def test_byte_bpe_equals_library_and_decodes(spark, docs):
     assert both.count() == 0
 
 
+def test_byte_bpe_of_long_words():
+    raw = byte_bpe.read_vocabulary("byte_bpe_multi_50k.tiktoken")
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = byte_bpe._coder(byte_bpe.vocabulary(raw))
+    random = Random(2)
+    texts = ["".join(random.choices(letters, k=size)) for size in (60, 250, 257, 20_000)
+             for letters in ("etaoinshr", "ab", "x", "éß一二a", " \n", "=-_", "0123")]
+    texts.append("".join(random.choices("etaoinshrdlu", k=(1 << 20) + 1)))
+    ids = coder.encode(texts)
+    assert [own.tolist() for own in ids[:-1]] == [library.encode_ordinary(text) for text in texts[:-1]]
+    assert coder.decode(pa.array(ids, pa.list_(pa.int32()))) == [text.encode() for text in texts]
+
+
 def test_token_counts_at_every_prefix(spark, docs):
     raw = byte_bpe.read_vocabulary("word_bpe_49k.json").decode()
     library = Tokenizer.from_str(raw)
