@@ -1,7 +1,7 @@
 """Licence notices in texts, found by how well known wordings help to compress them.
 
 Lines that speak of licensing are candidates.  Each block of them is compressed alone and with every
-template as zstandard dictionary; templates that save most are the likely sources.  A notice is
+template as zstandard dictionary; templates that save anything are the likely sources.  A notice is
 reported if its exact wording differs from the template's in few words and in none that names the
 licence or its version.
 
@@ -42,9 +42,8 @@ TEMPLATES = (
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
 
-#: Share of a template's words that a notice may word otherwise, and templates looked at in full.
+#: Share of a template's words that a notice may word otherwise.
 MOST_DIFFERENT = 0.25
-LOOKED_AT = 4
 
 _SPEAKS_OF_LICENCE = re.compile(r"licen[sc]e|permission is|public domain", re.IGNORECASE)
 _WORD = re.compile(r"[\w.-]*\w")
@@ -103,10 +102,8 @@ def _best_notice(block: str, plain: zstandard.ZstdCompressor, templates: list[tu
     likely = sorted(saved, key=lambda s: (-s[0], s[1]))
     words = _words(block)
     matches = []
-    # templates that save the same as the last one looked at are looked at, too
-    floor = likely[min(LOOKED_AT, len(likely)) - 1][0]
     for gain, i in likely:
-        if gain < floor or gain <= 0:
+        if gain <= 0:
             break
         name, wanted, naming, _ = templates[i]
         same = [m for m in SequenceMatcher(None, wanted, [w for *_, w in words], False).get_matching_blocks() if m.size]

@@ -147,3 +147,8 @@ def test_license_notices():
     assert [name for _, name in found] == ["CC-BY-NC-4.0", "GPL-2.0"]
     assert found[0][0] == "Licensed under CC BY-NC 4.0"
     assert licenses.find_notices("my driving licence expired") == []
+
+
+def test_license_notice_beside_likelier_templates():
+    text = "Older parts were under the GNU General Public License, version 1. Released under the MIT License."
+    assert [(text[a:b], name) for a, b, name, *_ in licenses.find_notices(text)] == [("Released under the MIT License", "MIT")]
