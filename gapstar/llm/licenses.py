@@ -1,9 +1,9 @@
 """Licence notices in texts, found by how well known wordings help to compress them.
 
-Lines that speak of licensing are candidates.  Each block of them is compressed alone and with every
-template as zstandard dictionary; templates that save anything are the likely sources.  A notice is
-reported if its exact wording differs from the template's in few words and in none that names the
-licence or its version.
+Text around every word of licensing is compared with every template.  A notice is a stretch that
+differs from one in few words and in none that names the licence or its version.  It is compressed
+alone and with the template as zstandard dictionary; where several templates fit, the one that saves
+most counts, less a byte for each word that differs.
 
 Null and empty texts have no notices.  Repeated notices are all reported.
 """
@@ -11,16 +11,20 @@ Null and empty texts have no notices.  Repeated notices are all reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Usual wordings of licence notices, by SPDX identifier.
+from gapstar.llm.license_texts import LONG_TEMPLATES
+
+# Usual wordings of short licence notices, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -45,11 +49,17 @@ TEMPLATES = (
 #: Share of a template's words that a notice may word otherwise.
 MOST_DIFFERENT = 0.25
 
-_SPEAKS_OF_LICENCE = re.compile(r"licen[sc]e|permission is|public domain", re.IGNORECASE)
 _WORD = re.compile(r"[\w.-]*\w")
 _NAMES = re.compile(r"[A-Z0-9]")
 _PLAIN = {"licensed", "released", "this", "permission", "license", "version", "software"}
 
+# Short notices speak of licensing; the long ones have their first naming word.
+_SPEAKS_OF_LICENCE = re.compile("|".join(["licen[sc]e", "permission is", "public domain", *sorted(
+    {naming.split()[0] for _, naming, text in LONG_TEMPLATES if "license" not in text.lower()})]), re.IGNORECASE)
+
+#: Characters that the longest notice may take, with other words, line breaks and comment signs.
+_REACH = 3 * max(len(text) for *_, text in LONG_TEMPLATES) // 2
+
 
 def _words(text: str) -> list[tuple[int, int, str]]:
     return [(*m.span(), m.group().lower()) for m in _WORD.finditer(text)]
@@ -58,24 +68,30 @@ def _words(text: str) -> list[tuple[int, int, str]]:
 @cache
 def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple]]:
     """One compressor without dictionary, and each template with its own, words and naming words."""
+    short = [(name, {m.group().lower() for m in _WORD.finditer(text) if _NAMES.search(m.group())} - _PLAIN, text)
+             for name, text in TEMPLATES]
     own = []
-    for name, text in TEMPLATES:
-        words = [word for *_, word in _words(text)]
-        naming = {m.group().lower() for m in _WORD.finditer(text) if _NAMES.search(m.group())} - _PLAIN
+    for name, naming, text in short + [(name, set(naming.split()), text) for name, naming, text in LONG_TEMPLATES]:
         raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        own.append((name, words, naming, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        raw.precompute_compress(level=3)
+        own.append((name, [word for *_, word in _words(text)], naming, zstandard.ZstdCompressor(dict_data=raw)))
     return zstandard.ZstdCompressor(level=3), own
 
 
 def _blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of up to 400 characters around the lines that speak of licensing."""
-    done = 0
+    """Stretches around all words of licensing; each notice is whole in one of them."""
+    start = stop = 0
     for match in _SPEAKS_OF_LICENCE.finditer(text):
-        if match.start() < done:
-            continue
-        start = max(done, text.rfind("\n", 0, match.start()) + 1, match.start() - 120)
-        done = min(len(text), match.start() + 280)
-        yield start, done
+        if match.start() - _REACH > stop:
+            if stop:
+                yield start, stop
+            start = match.start() - _REACH
+        stop = match.end() + _REACH
+        while stop - start > 4 * _REACH:
+            yield start, start + 3 * _REACH
+            start += 2 * _REACH
+    if stop:
+        yield start, stop
 
 
 def find_notices(text: str) -> list[tuple[int, int, str, int, str]]:
@@ -84,44 +100,74 @@ def find_notices(text: str) -> list[tuple[int, int, str, int, str]]:
     Differences list the template's words that are missing with ``-`` and others with ``+``.
     """
     plain, templates = _compressors()
-    found, open_parts = [], list(_blocks(text))
-    while open_parts:
-        start, end = open_parts.pop()
-        notice = _best_notice(text[start:end], plain, templates) if _SPEAKS_OF_LICENCE.search(text, start, end) else None
-        if notice:
-            first, last = start + notice[0], start + notice[1]
-            found.append((first, last, *notice[2:]))
-            open_parts += [(start, first), (last, end)]
-    return sorted(found)
-
-
-def _best_notice(block: str, plain: zstandard.ZstdCompressor, templates: list[tuple]) -> tuple | None:
-    raw = block.encode()
-    alone = len(plain.compress(raw))
-    saved = [(alone - len(own.compress(raw)), i) for i, (*_, own) in enumerate(templates)]
-    likely = sorted(saved, key=lambda s: (-s[0], s[1]))
-    words = _words(block)
-    matches = []
-    for gain, i in likely:
-        if gain <= 0:
-            break
-        name, wanted, naming, _ = templates[i]
-        same = [m for m in SequenceMatcher(None, wanted, [w for *_, w in words], False).get_matching_blocks() if m.size]
+    found = set()
+    for start, stop in _blocks(text):
+        start = max(start, 0)
+        spans = _words(text[start:stop])
+        words = [word for *_, word in spans]
+        for i, (_, wanted, naming, _) in enumerate(templates):
+            found |= {(start + spans[first][0], start + spans[last - 1][1], i, missing, extra)
+                      for first, last, missing, extra in _matches(wanted, naming, words)}
+    ranked = []
+    for start, end, i, missing, extra in found:
+        raw, (name, *_, own) = text[start:end].encode(), templates[i]
+        saved = len(plain.compress(raw)) - len(own.compress(raw))
+        if saved > 0:
+            differences = " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in extra])
+            ranked.append((len(missing) + len(extra) - saved, start, end, name, saved, differences))
+    kept: list[tuple[int, int, str, int, str]] = []
+    for _, start, end, *rest in sorted(ranked):
+        at = bisect(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+            kept.insert(at, (start, end, *rest))
+    return kept
+
+
+def _matches(wanted: list[str], naming: set[str], words: list[str]) -> Iterator[tuple[int, int, tuple, tuple]]:
+    """Places (first, last) in ``words`` that are worded like a template, with its missing and other words."""
+    if not naming.issubset(words):
+        return
+    most = int(MOST_DIFFERENT * len(wanted))
+    width, least = len(wanted) + most, len(wanted) - most
+    known = set(wanted)
+    hits = [0, *accumulate(word in known for word in words)]
+    parts: list[tuple[int, int]] = []
+    for first in range(max(1, len(words) - least + 1)):
+        last = min(first + width, len(words))
+        if hits[last] - hits[first] < least:
+            continue
+        if parts and first <= parts[-1][1] and last - parts[-1][0] <= 3 * width:
+            parts[-1] = parts[-1][0], last
+        else:
+            parts.append((max(0, first - width) if parts and first <= parts[-1][1] else first, last))
+    while parts:
+        start, stop = parts.pop()
+        if stop - start < least:
+            continue
+        same = _densest(SequenceMatcher(None, wanted, words[start:stop], False).get_matching_blocks()[:-1])
         if not same:
             continue
-        first, last = same[0].b, same[-1].b + same[-1].size
-        kept = {j for m in same for j in range(m.b, m.b + m.size)}
+        first, last = start + same[0].b, start + same[-1].b + same[-1].size
+        kept = {start + j for m in same for j in range(m.b, m.b + m.size)}
         had = {j for m in same for j in range(m.a, m.a + m.size)}
-        missing = [w for j, w in enumerate(wanted) if j not in had]
-        extra = [words[j][2] for j in range(first, last) if j not in kept]
-        if naming & set(missing) or len(missing) + len(extra) > MOST_DIFFERENT * len(wanted):
-            continue
-        differences = " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in extra])
-        matches.append((len(missing) + len(extra), -len(wanted), -gain, words[first][0], words[last - 1][1], name, differences))
-    if not matches:
-        return None
-    _, _, gain, start, end, name, differences = min(matches)
-    return start, end, name, -gain, differences
+        missing = tuple(word for j, word in enumerate(wanted) if j not in had)
+        extra = tuple(words[j] for j in range(first, last) if j not in kept)
+        if len(missing) + len(extra) <= most and naming.issubset(words[j] for j in kept):
+            yield first, last, missing, extra
+        parts += [(start, first), (last, stop)]
+
+
+def _densest(same: list) -> list:
+    """The run of matching stretches with most words in it after taking off those between them."""
+    best, run, worth, most = [], [], 0, 0
+    for match in same:
+        gap = match.b - run[-1].b - run[-1].size if run else 0
+        if worth <= gap:
+            run, worth, gap = [], 0, 0
+        run, worth = [*run, match], worth - gap + match.size
+        if worth > most:
+            best, most = run, worth
+    return best
 
 
 def notices_column(text: Column) -> Column:

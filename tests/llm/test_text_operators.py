@@ -149,6 +149,12 @@ def test_license_notices():
     assert licenses.find_notices("my driving licence expired") == []
 
 
+@pytest.mark.parametrize("before", [0, 100, 235, 250, 270, 280, 1000, 9000])
+def test_license_notice_at_any_distance_from_another_word_of_licensing(before):
+    text = "A license " + "river " * (before // 6) + "\nLicensed under the Apache License, Version 2.0.\n" + "stone " * 900
+    assert [name for _, _, name, *_ in licenses.find_notices(text * 2)] == ["Apache-2.0"] * 2
+
+
 def test_license_notice_beside_likelier_templates():
     text = "Older parts were under the GNU General Public License, version 1. Released under the MIT License."
     assert [(text[a:b], name) for a, b, name, *_ in licenses.find_notices(text)] == [("Released under the MIT License", "MIT")]
