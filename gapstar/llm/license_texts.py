@@ -5,11 +5,86 @@ Each has its SPDX identifier, the words that a notice must have to be this one,
 
 from __future__ import annotations
 
+
+def _gnu(name: str, version: str, what: str = "program") -> tuple[str, str]:
+    """Header of a file under a GNU licence: the grant, and the whole notice."""
+    grant = (f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+             f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+             "any later version.")
+    return grant, (f"{grant} This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+                   "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+                   f"GNU {name} for more details. You should have received a copy of the GNU {name} along with this {what}. "
+                   "If not, see <https://www.gnu.org/licenses/>.")
+
+
+_AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+          "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+          "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+          "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+          "DEALINGS IN THE SOFTWARE.")
+_BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+              "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+              "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+              "materials provided with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+_BSD_AS_IS = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+              "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+              "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+              "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+              "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+              "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+              "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+              "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+_GPL, _LGPL, _AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
 LONG_TEMPLATES = (
+    *(("GPL-2.0", "gnu general public 2", text) for text in _gnu(_GPL, "2")),
+    *(("GPL-3.0", "gnu general public 3", text) for text in _gnu(_GPL, "3")),
+    *(("LGPL-2.1", "gnu lesser public 2.1", text) for text in _gnu(_LGPL, "2.1", "library")),
+    *(("LGPL-3.0", "gnu lesser public 3", text) for text in _gnu(_LGPL, "3", "library")),
+    *(("AGPL-3.0", "gnu affero public 3", text) for text in _gnu(_AGPL, "3")),
     ("Apache-2.0", "apache 2.0",
      'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
      "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
      'applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
      "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
      "governing permissions and limitations under the License."),
+    ("MPL-2.0", "mozilla 2.0",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MIT", "permission",
+     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+     "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+     "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
+     "and this permission notice shall be included in all copies or substantial portions of the Software. " + _AS_IS),
+    ("BSD-2-Clause", "redistribution", _BSD_GRANT),
+    ("BSD-2-Clause", "redistribution", _BSD_GRANT + _BSD_AS_IS),
+    ("BSD-3-Clause", "redistribution neither endorse", _BSD_GRANT + _BSD_NAMES),
+    ("BSD-3-Clause", "redistribution neither endorse", _BSD_GRANT + _BSD_NAMES + _BSD_AS_IS),
+    ("ISC", "permission fee", _ISC_GRANT),
+    ("ISC", "permission fee", _ISC_GRANT +
+     ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+     "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+     "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+     "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+     "THIS SOFTWARE."),
+    ("Zlib", "as-is altered",
+     "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+     "for any damages arising from the use of this software. Permission is granted to anyone to use this software for any "
+     "purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following "
+     "restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original "
+     "software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but "
+     "is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+     "original software. 3. This notice may not be removed or altered from any source distribution."),
+    ("Unlicense", "unencumbered",
+     "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+     "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+     "commercial or non-commercial, and by any means."),
+    ("BSL-1.0", "boost 1.0",
+     "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+     "https://www.boost.org/LICENSE_1_0.txt)"),
 )

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import textwrap
 from random import Random
 
 import pyarrow as pa
@@ -158,3 +159,10 @@ def test_license_notice_at_any_distance_from_another_word_of_licensing(before):
 def test_license_notice_beside_likelier_templates():
     text = "Older parts were under the GNU General Public License, version 1. Released under the MIT License."
     assert [(text[a:b], name) for a, b, name, *_ in licenses.find_notices(text)] == [("Released under the MIT License", "MIT")]
+
+
+def test_long_license_notices_are_found_whole():
+    for name, _, text in licenses.LONG_TEMPLATES:
+        lines = "\n".join(f" * {line}" for line in textwrap.wrap(text, 70)).replace("this software", "this package", 1)
+        (start, end, own, saved, _), = licenses.find_notices(f"Copyright someone\n{lines}\n\nint main() " + "stone " * 50)
+        assert own == name and saved > 0 and end - start > 0.95 * len(lines) - 10
