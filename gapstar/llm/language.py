@@ -11,7 +11,8 @@ Texts that are null or have no letter get the language ``und`` with score 0.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +26,19 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 
+#: Unseen texts that it takes to tell which scores are usual.
+LEAST_HELD_OUT = 50
+
 _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 256
 
 
 @dataclass
 class LanguageModel:
-    """Languages, one table of responses per filter position and byte, and the softmax layer."""
+    """Languages, one table of responses per filter position and byte, and the softmax layer.
+
+    The softmax may have one more class, noise, which takes from the score of the languages.
+    """
 
     languages: list[str]
     filters: list[np.ndarray]  # per width: (width, 256, FILTERS)
@@ -73,7 +80,7 @@ class LanguageModel:
             counts = np.array([len(windows) for windows in cut])
             scores = self.scores(np.concatenate(cut))
             totals = np.add.reduceat(scores, np.cumsum(counts) - counts) / counts[:, None]
-            shares = np.exp(_log_softmax(totals))
+            shares = np.exp(_log_softmax(totals))[:, :len(self.languages)]
             for i, share in zip(rows, shares):
                 out[i] = self.languages[int(share.argmax())], float(min(1.0, share.max()))
         return out
@@ -108,17 +115,18 @@ def windows_of(text: str) -> np.ndarray:
     return windows if whole == len(raw) else np.concatenate([windows, raw[None, -WINDOW:]])
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64, seed: int = 7) -> LanguageModel:
+def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64, seed: int = 7,
+          noise: Sequence[str] = ()) -> LanguageModel:
     """Train on short texts by Adam; each is seen at a new length every epoch."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    target = np.searchsorted(languages, labels)
-    raw = [text.encode()[:WINDOW] for text in texts]
+    target = np.append(np.searchsorted(languages, labels), np.full(len(noise), len(languages)))
+    raw = [text.encode()[:WINDOW] for text in [*texts, *noise]]
     model = LanguageModel(
         languages,
         [random.normal(0, 0.1, (width, 256, FILTERS)).astype("float32") for width in WIDTHS],
-        random.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype("float32"),
-        np.zeros(len(languages), "float32"),
+        random.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages) + bool(noise))).astype("float32"),
+        np.zeros(len(languages) + bool(noise), "float32"),
     )
     values = [*model.filters, model.weights, model.bias]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -165,6 +173,39 @@ def fit(labelled: DataFrame, per_language: int = 1_500) -> LanguageModel:
     The sample is drawn by a hash of the text, and one stretch from anywhere in each text is used.
     Rows without text or language are left out.  Languages with few texts take part with all.
     """
+    sample = _sample(labelled, per_language)
+    return train(sample["part"].tolist(), sample["lang"].tolist())
+
+
+def fit_with_least_score(labelled: DataFrame, per_language: int = 1_500) -> tuple[LanguageModel, float]:
+    """A model that also knows noise, and the score below which a text is in no language.
+
+    The score comes from a tenth of the sampled texts, which the model has not seen: half of what all
+    but one in 200 of them reach.  With fewer than ``LEAST_HELD_OUT`` such texts it is 0.
+    """
+    sample = _sample(labelled, per_language)
+    held_out = np.random.default_rng(3).random(len(sample)) < 0.1
+    if held_out.sum() < LEAST_HELD_OUT:
+        return train(sample["part"].tolist(), sample["lang"].tolist()), 0.0
+    seen = sample[~held_out]
+    noise = _noise(len(seen) // seen["lang"].nunique())
+    model = train(seen["part"].tolist(), seen["lang"].tolist(), noise=noise)
+    scores = [score for lang, score in model.predict(sample["part"][held_out].tolist()) if lang != UNDETERMINED]
+    return model, float(np.quantile(scores, 0.005)) / 2 if scores else 0.0
+
+
+def _noise(count: int, seed: int = 11) -> list[str]:
+    """Made-up texts of digits, signs and blanks with few letters, or of letters in no order."""
+    random = np.random.default_rng(seed)
+    signs, letters = list("0123456789" * 2 + " " * 8 + string.punctuation), list(string.ascii_letters)
+    texts = []
+    for i in range(count):
+        few = random.random(WINDOW) < (random.random() * 0.3 if i % 3 else 0.8)
+        texts.append("".join(np.where(few, random.choice(letters, WINDOW), random.choice(signs, WINDOW))))
+    return texts
+
+
+def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
@@ -172,10 +213,9 @@ def fit(labelled: DataFrame, per_language: int = 1_500) -> LanguageModel:
     draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     start = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    sample = (known.where(draw < share[F.col("lang")])
-              .select("lang", F.col("text").substr(start.cast("int"), F.lit(WINDOW)).alias("part"))
-              .orderBy("lang", "part").limit(2 * per_language * len(counts)).toPandas())
-    return train(sample["part"].tolist(), sample["lang"].tolist())
+    return (known.where(draw < share[F.col("lang")])
+            .select("lang", F.col("text").substr(start.cast("int"), F.lit(WINDOW)).alias("part"))
+            .orderBy("lang", "part").limit(2 * per_language * len(counts)).toPandas())
 
 
 def language_column(model: LanguageModel, text: Column) -> Column:

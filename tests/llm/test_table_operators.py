@@ -136,6 +136,18 @@ def test_equal_sources_are_sampled_equally(spark):
     assert len(mixed) == 600 and mixed["probability"].tolist() == pytest.approx([0.5] * 600)
 
 
+def test_language_stage_names_languages_and_drops_noise(spark):
+    # made-up word salads, and noise with few letters
+    words = {"en": "the and of with from this that house river", "de": "der und nicht mit von dieser haus fluss straße"}
+    rows = [(" ".join(w.split()[(i * k) % 9] for k in range(1, 30 + i % 7)), lang if i % 4 else None, lang)
+            for lang, w in words.items() for i in range(600)]
+    noise = [(f"{i * 7919} ; 4{i} -- x 00{i}.{i} | 17 / {i * 31} #", None, "noise") for i in range(40)]
+    docs = spark.createDataFrame(rows + noise, "text string, lang string, source string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").toPandas()
+    assert (kept["source"] != "noise").all() and len(kept) >= 0.99 * len(rows)
+    assert (kept["lang"] == kept["source"]).mean() > 0.98
+
+
 def test_pipeline_stages_on_odd_documents(spark):
     # made-up documents with a null in every column
     long = " ".join(f"word{i % 97} river{i % 89}" for i in range(400))
