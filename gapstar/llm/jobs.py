@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.llm import byte_bpe, fingerprints, language, licenses, mixing, personal_data, token_counts
+from gapstar.llm import byte_bpe, fingerprints, language, licenses, mixing, personal_data, quality, token_counts
 from gapstar.llm import embeddings as em
 from gapstar.llm import near_duplicates as nd
 from gapstar.llm import shards as sh
@@ -106,3 +106,8 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
     found = docs.select("doc_id", licenses.notices_column(F.col("text")).alias("notices"))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"),
                         F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"), "notices")
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """What line rules leave of each document, its base measures, and whether it is good enough to keep."""
+    return quality.judge_documents(read_table(spark, base, "documents")).drop("cleaned")
