@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.llm import byte_bpe, fingerprints, language, licenses, mixing, personal_data, quality, token_counts
+from gapstar.llm import alignment, byte_bpe, fingerprints, language, licenses, mixing, personal_data, quality, token_counts
 from gapstar.llm import embeddings as em
 from gapstar.llm import near_duplicates as nd
 from gapstar.llm import shards as sh
@@ -18,6 +18,7 @@ from gapstar.sources.tables import read_table
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
 
 
@@ -111,3 +112,10 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """What line rules leave of each document, its base measures, and whether it is good enough to keep."""
     return quality.judge_documents(read_table(spark, base, "documents")).drop("cleaned")
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, and how usual the links between them are."""
+    vocabularies = map(byte_bpe.read_vocabulary, (BYTE_BPE, PIECE_BPE))
+    aligned = alignment.align_tokens(read_table(spark, base, "documents"), *vocabularies, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -33,7 +33,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACED = regex.compile(r"\s+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = (b for b in range(256) if b not in plain)
@@ -57,7 +57,7 @@ class PrefixCounter:
         self.split = regex.compile(split["pattern"]["Regex"]).findall
         specials = [re.escape(t["content"]) for t in spec["added_tokens"] if t["special"]]
         self.special = re.compile("|".join(specials) or r"(?!)")
-        self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
+        self.letters = {b: letter for b, letter in enumerate(byte_letters())}
         self.states: dict[str, tuple[int, str]] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
         self.words = Memo(lambda words: [self._count_word(self._symbols(word)) for word in words])
