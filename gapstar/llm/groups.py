@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapstar.llm.storage import stored
+
 BLOCK_ROWS = 512
 
 
@@ -25,7 +27,8 @@ def hub_members(keys: DataFrame, merge: bool = False) -> DataFrame:
     makes one group of a family whose members share many different keys.
     """
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    tied = keys.join(hubs.where("hub < last").select("key", "hub"), "key")
+    # most keys are nobody else's; those that are left are few, and stored as they are used several times
+    tied = stored(keys.join(hubs.where("hub < last").select("key", "hub").hint("merge"), "key"), "key_groups")
     if merge:
         smallest = tied.groupBy("node").agg(F.min("hub").alias("smallest"))
         moved = tied.join(smallest, "node").groupBy("key").agg(F.min("smallest").alias("hub"))

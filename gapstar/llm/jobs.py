@@ -98,7 +98,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Forty shards of near equal bytes, equal texts together."""
     placed = sh.shard(read_table(spark, base, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         F.col("slot").cast("int"), F.lit(None).cast("int").alias("grown_shard"))
+                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:

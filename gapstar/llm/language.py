@@ -10,13 +10,13 @@ Texts that are null or have no letter get the language ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ FILTERS = 16
 #: Unseen texts that it takes to tell which scores are usual.
 LEAST_HELD_OUT = 50
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BLOCK = 256
 
 
@@ -75,6 +75,8 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
         out = [(UNDETERMINED, 0.0)] * len(texts)
+        if not self.languages:
+            return out
         for rows in _row_groups(texts):
             cut = [windows_of(texts[i]) for i in rows]
             counts = np.array([len(windows) for windows in cut])
@@ -171,7 +173,8 @@ def fit(labelled: DataFrame, per_language: int = 1_500) -> LanguageModel:
     """Train on about ``per_language`` texts of each language of ``labelled`` (text, lang).
 
     The sample is drawn by a hash of the text, and one stretch from anywhere in each text is used.
-    Rows without text or language are left out.  Languages with few texts take part with all.
+    Rows without text or language are left out.  Languages with few texts take part with all.  Without
+    any labelled text the model takes all texts for ``und``.
     """
     sample = _sample(labelled, per_language)
     return train(sample["part"].tolist(), sample["lang"].tolist())
@@ -209,7 +212,7 @@ def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return pd.DataFrame({"lang": [], "part": []}, dtype=str)
     draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     start = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
@@ -219,11 +222,14 @@ def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
 
 
 def language_column(model: LanguageModel, text: Column) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) predicted from the whole text alone."""
+    """Struct of ``lang`` and ``score`` (0 to 1) predicted from the whole text alone.
+
+    Each text is judged once, however often a query mentions the column.
+    """
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(model.predict(batch.tolist()), columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)

@@ -6,6 +6,7 @@ import re
 import textwrap
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -166,3 +167,21 @@ def test_long_license_notices_are_found_whole():
         lines = "\n".join(f" * {line}" for line in textwrap.wrap(text, 70)).replace("this software", "this package", 1)
         (start, end, own, saved, _), = licenses.find_notices(f"Copyright someone\n{lines}\n\nint main() " + "stone " * 50)
         assert own == name and saved > 0 and end - start > 0.95 * len(lines) - 10
+
+
+def test_hashes_tell_words_apart_that_collide_modulo_powers_of_two():
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    codes = np.frombuffer(f"{word} {other} {word}".encode(), "uint8")
+    starts = np.array([0, 2049, 4098])
+    first, second, third = StretchHasher()(codes, starts, starts + 2048)
+    assert first == third != second
+
+
+def test_language_needs_letters_and_labels(spark):
+    model = language.train(["the river and the house " * 5, "der fluss und das haus " * 5], ["en", "de"], epochs=1)
+    assert [lang == "und" for lang, _ in model.predict(["½", "Ⅷ", "²", "the"])] == [True, True, True, False]
+    nothing = language.fit(spark.createDataFrame([("text", None)], "text string, lang string"))
+    assert nothing.predict(["text"]) == [("und", 0.0)]
