@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapstar.plans import company as co
+from gapstar.plans import company_years as cy
 from gapstar.plans import enrolment as en
 from gapstar.plans import exports as ex
 from gapstar.plans import indicator as ind
@@ -128,6 +129,27 @@ def filings_invalid_metrics(spark: SparkSession, base: str) -> DataFrame:
     return stored["invalid_metrics"]
 
 
+def _current_filings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned filings of all reporting years, and the current ones as stored."""
+    cleaned = cy.cleaned_filings(*_t(spark, base, "filings_yearly_raw", "excluded_names"))
+    return cleaned, _store(spark, "current_filings", current=cy.current_filings(cleaned))["current"]
+
+
+def company_star_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Write ``anno``, ``aziende``, the facts of all reporting years and the filings set aside; return the facts."""
+    cleaned, current = _current_filings(spark, base)
+    years = _store(spark, "company_star_by_year", anno=cy.filing_years(current, *_t(spark, base, "year_dim")))["anno"]
+    stored = _store(spark, "company_star_by_year", aziende=cy.companies(current), report_dnf=cy.yearly_facts(current, years),
+                    set_aside=cy.set_aside(cleaned))
+    return stored["report_dnf"]
+
+
+def company_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write the periods in which each company kept its sector and region, and return them."""
+    _, current = _current_filings(spark, base)
+    return _store(spark, "company_history", history=cy.company_history(current))["history"]
+
+
 def _company_star(spark: SparkSession, base: str, *metrics: str) -> tuple[DataFrame, DataFrame]:
     raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
@@ -414,3 +436,10 @@ def build_warehouse(spark: SparkSession, base: str, output: str | None = None) -
     )
     return wh.build_warehouse(spark, filings, excluded, enrolment, series, years,
                               _folder(spark, "build_warehouse", output))
+
+
+def warehouse_export(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Build all stars and export their tables as named text files to ``output``; returns the list of files."""
+    tables = scratch_path(spark, "warehouse_export")
+    wh.build_warehouse(spark, *_t(spark, base, "filings_raw", "excluded_names", "enrolment_raw", "indicator_raw", "year_dim"), tables)
+    return ex.export_warehouse(spark, tables, output or scratch_path(spark, "warehouse_export"))

@@ -15,7 +15,9 @@ rows 1..n in a total order with neither problem:
 
 The window orders by the requested order and then by every column, so the
 numbering is a pure function of the data: a re-run task after an executor loss
-gives the same keys, whatever the partitioning.
+gives the same keys, whatever the partitioning.  Rows with their running counts
+are stored once, under the shared checkpoint folder, before steps 3 and 4 use
+them; calling :func:`sequential_key` therefore runs a job.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapstar.functions.cells import col_of
+from gapstar.sources.tables import store
 
 # Source lines per bucket when numbering in file order.  A bucket is one window
 # partition, so this bounds the rows one task sorts; the offset table has one
@@ -96,13 +99,13 @@ def sequential_key(
         tiebreak = []
 
     # One struct names the bucket: it is never null and compares null fields
-    # as equal, so the join below is null-safe on plain equality and reuses
-    # the window's hash partitioning instead of shuffling the rows again.
+    # as equal, so the join below is null-safe on plain equality.
     grouped = grouped.withColumn("__bk", F.struct(*b_names))
     in_bucket = Window.partitionBy("__bk").orderBy(*o_names, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = grouped.withColumn("__end", F.sum("__n").over(in_bucket))
+    # The rows are used several times from here on, and nested numberings would multiply that.
+    running = store(grouped.withColumn("__end", F.sum("__n").over(in_bucket)).drop(*o_names), "numbering")
 
     totals = running.groupBy("__bk", *b_names).agg(F.sum("__n").alias("__bn"))
     w_names, rest_names = b_names[:n_within], b_names[n_within:]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapstar.session import scratch_path
+
 RAW_TABLES = ("enrolment_raw", "filings_raw", "indicator_raw")
 
 
@@ -23,6 +25,17 @@ def read_written(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}")
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    For rows that later steps use more than once: they are worked out once, and a lost executor
+    costs no more than its tasks of the running step.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stored_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
     """Number of the newest version of a maintained table, and the rows of the newest complete one.
 
@@ -52,3 +65,19 @@ def write_next_version(df: DataFrame, table: str, after: int) -> DataFrame:
     path = f"{table}/version-{after + 1}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def complete_parts(spark: SparkSession, root: str, name: str, last: str) -> tuple[int, list[str]]:
+    """Highest number of the folders ``<name>-<n>`` below ``root``, and those that are complete, in order.
+
+    A folder is complete once the table ``last`` in it, which is written last, is.
+    """
+    root = root.rstrip("/")
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path_of(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path_of(root)):
+        return 0, []
+    names = [status.getPath().getName() for status in files.listStatus(path_of(root))]
+    begun = sorted(int(n.removeprefix(f"{name}-")) for n in names if n.startswith(f"{name}-"))
+    whole = [f"{root}/{name}-{n}" for n in begun if files.exists(path_of(f"{root}/{name}-{n}/{last}/_SUCCESS"))]
+    return begun[-1] if begun else 0, whole

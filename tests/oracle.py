@@ -9,7 +9,7 @@ from datetime import datetime
 import duckdb
 
 TABLES = (
-    "enrolment_raw", "filings_raw", "indicator_raw", "year_dim", "excluded_names",
+    "enrolment_raw", "filings_raw", "filings_yearly_raw", "indicator_raw", "year_dim", "excluded_names",
 )
 
 

@@ -12,6 +12,13 @@ def sf():
     """Plans do not depend on table size, so the smallest tables do."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
+
+@pytest.fixture
+def unstored(monkeypatch):
+    """Numberings that keep their input in the plan instead of storing it, to see all of a job."""
+    monkeypatch.setattr("gapstar.operators.keys.store", lambda df, purpose: df)
+
+
 # Jobs whose plans are inspected without running them; a job that writes its tables is
 # checked through its ``_plan`` variant, the plan it writes.
 PLAN_ONLY = [
@@ -37,18 +44,18 @@ def job_plan(name):
 
 
 @pytest.mark.parametrize("name", PLAN_ONLY)
-def test_no_python_evaluation(spark, sf, name):
+def test_no_python_evaluation(spark, sf, unstored, name):
     text = plan(job_plan(name)(spark, sf))
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text, f"{name} evaluates Python: {node}"
 
 
-def test_national_total_filter_reaches_scan(spark, sf):
+def test_national_total_filter_reaches_scan(spark, sf, unstored):
     text = plan(jobs.enrolment_fields_plan(spark, sf))
     assert "PushedFilters: [IsNotNull(AteneoNOME), EqualTo(AteneoNOME,TOTALE ATENEI)]" in text
 
 
-def test_unused_columns_are_not_read(spark, sf):
+def test_unused_columns_are_not_read(spark, sf, unstored):
     text = plan(jobs.enrolment_fact_plan(spark, sf))
     for line in text.splitlines():
         if "enrolment_raw.parquet" in line and "ReadSchema" in line:
@@ -60,3 +67,7 @@ def test_company_wide_reads_no_remarks(spark, sf):
     text = plan(jobs.company_wide_plan(spark, sf))
     reads = [ln.split("ReadSchema:")[1] for ln in text.splitlines() if "filings_raw" in ln and "ReadSchema" in ln]
     assert reads and all("Note" not in r and "received_at" not in r for r in reads)
+
+
+def test_numbered_rows_are_not_worked_out_again(spark, sf):
+    assert plan(jobs.company_fact_plan(spark, sf)).count("filings_raw.parquet") <= 2
