@@ -7,9 +7,9 @@
   facts, exactly as the batch fact does.
 * Enrolment totals: a streaming aggregation keeps running male/female sums per
   (year, field) in the state store; changed totals go to a changelog.
-* Indicator observations: each (series, year) keeps its latest release in the
-  state store - a max over (release time, source order), so late releases
-  never overwrite newer ones; changes go to a changelog.
+* Indicator observations: each series keeps its latest release - a max over
+  (release time, source order), so late releases never overwrite newer ones.
+  Changes are merged into a stored base from time to time.
 
 Every stream runs with a checkpoint, so a restart resumes without losing or
 repeating rows.
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapstar.functions.cells import cell_flag, cell_value, normalize_label, strict_leading_year, to_number
-from gapstar.operators.columns import q, unpivot_present, year_columns
+from gapstar.operators.columns import q, unpivot_cells, unpivot_present, year_columns
 from gapstar.plans.company import METRICS, NAME, REGION, REPORT_YEAR, SECTOR
 from gapstar.plans.enrolment import NATIONAL_TOTAL
-from gapstar.plans.indicator import KEY
-from gapstar.streaming.common import append_to_table, file_limit, latest_changes, upsert_stream
+from gapstar.plans.indicator import KEY, latest_release
+from gapstar.sources.tables import complete_parts, read_written, write_table
+from gapstar.streaming.common import append_to_table, file_limit, latest_changes, run_available, upsert_stream
+
+#: Folders of changes beside a base before they are merged into a new one.
+CHANGES_PER_BASE = 32
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -89,20 +93,49 @@ def indicator_observation_merge(spark: SparkSession, source: str, schema: T.Stru
                                 checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Upsert streamed releases into the current observation per (series, year).
 
-    Returns ``series_key, anno, valore, flag, released_at``.
+    Returns ``series_key, anno, valore, flag, released_at``.  Applying a release again changes nothing, so a
+    micro-batch that is replayed after a failure does no harm.
     """
     releases = _source(spark, source, schema, max_files)
-    years = year_columns(releases, "y")
-    cells = releases.select(
-        q(KEY).alias("series_key"), "released_at", "src_file", "src_line",
-        F.inline(F.array(*[F.struct(F.lit(y).alias("anno"), q(c).alias("cell")) for c, y in years])),
-    )
-    latest = cells.groupBy("series_key", "anno").agg(
-        F.max(F.struct("released_at", "src_file", "src_line", "cell")).alias("__r")
-    )
-    upsert_stream(latest, out, checkpoint)
-    state = latest_changes(spark, out, ["series_key", "anno"], ["__r"])
-    return state.select(
-        "series_key", F.col("anno").cast("int"), cell_value("__r.cell").alias("valore"),
-        cell_flag("__r.cell").alias("flag"), F.col("__r.released_at").alias("released_at"),
-    )
+    run_available(releases.writeStream.foreachBatch(lambda batch, _: merge_releases(batch, out))
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return current_observations(spark, out)
+
+
+def _stored_releases(spark: SparkSession, out: str) -> tuple[int, list[str]]:
+    """Highest number in use at ``out``, and the folders that hold the current releases: a base and later changes."""
+    last_base, bases = complete_parts(spark, out, "base", "series")
+    last_change, changes = complete_parts(spark, out, "change", "series")
+    since = int(bases[-1].rsplit("-", 1)[1]) if bases else 0
+    return max(last_base, last_change), bases[-1:] + [c for c in changes if int(c.rsplit("-", 1)[1]) > since]
+
+
+def _latest(parts: list[DataFrame]) -> DataFrame:
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return latest_release(rows)
+
+
+def merge_releases(releases: DataFrame, out: str) -> None:
+    """Add releases to the series stored at ``out``.
+
+    Each call writes a small folder of changes; every ``CHANGES_PER_BASE`` of them are merged with the base into a
+    new base.  So readers see few folders however long the stream runs, and nothing they read is rewritten.
+    """
+    spark = releases.sparkSession
+    number, stored = _stored_releases(spark, out)
+    if len(stored) > CHANGES_PER_BASE or not stored:
+        write_table(_latest([*(read_written(spark, part, "series") for part in stored), releases]), f"{out}/base-{number + 1}", "series")
+    else:
+        write_table(latest_release(releases), f"{out}/change-{number + 1}", "series")
+
+
+def current_observations(spark: SparkSession, out: str) -> DataFrame:
+    """``series_key, anno, valore, flag, released_at``: the latest release's cell of each series and year."""
+    _, stored = _stored_releases(spark, out)
+    series = _latest([read_written(spark, part, "series") for part in stored])
+    years = year_columns(series, "y")
+    cells = unpivot_cells(series, [KEY, "released_at"], [c for c, _ in years], "anno", "cell", labels=[y for _, y in years])
+    return cells.select(q(KEY).alias("series_key"), F.col("anno").cast("int"), cell_value("cell").alias("valore"),
+                        cell_flag("cell").alias("flag"), "released_at")

@@ -46,9 +46,9 @@ def test_current_filings_history_and_rows_set_aside(spark, filings):
     facts = {(r.azienda, r.anno, r.valore, r.cod_anno) for r in cy.yearly_facts(current, years).collect()}
     assert facts == {("Alfa", 2019, 12.0, 1), ("Alfa", 2022, 14.0, 4), ("Alfa", 2023, 15.0, 6), ("Alfa", 2024, 16.0, 7),
                      ("Beta", 2020, 2.0, 5)}
-    assert sorted(map(tuple, cy.company_history(current).collect())) == [
-        ("Alfa", "Banche", "Lazio", 2022, 2022), ("Alfa", "Energia", None, 2023, None),
-        ("Alfa", "Energia", "Lazio", 2019, 2021), ("Beta", None, None, 2020, None)]
+    assert sorted(map(tuple, cy.company_history(current).collect()), key=repr) == [
+        ("Alfa", "Banche", "Lazio", 2022, 2022), ("Alfa", "Energia", "Lazio", 2019, 2021),
+        ("Alfa", "Energia", None, 2023, None), ("Beta", None, None, 2020, None)]
     assert sorted(map(tuple, cy.companies(current).collect())) == [
         ("Alfa", "Energia", None, 2019, 2024), ("Beta", None, None, 2020, 2020)]
     aside = {(r.src_line, r.reason) for r in cy.set_aside(cleaned).collect()}

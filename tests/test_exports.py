@@ -6,6 +6,7 @@ from pyspark.sql import Observation
 from gapstar.operators.columns import resolve_aliases
 from gapstar.plans import company as co
 from gapstar.plans import exports as ex
+from gapstar.sources import delimited as dl
 from gapstar.sources.tables import read_table
 from oracle import assert_same
 
@@ -84,3 +85,12 @@ def test_line_breaks_survive(spark):
 def test_aliases_that_differ_only_in_case(spark):
     rows = spark.createDataFrame([("M", "x", 1)], "a string, b string, c long").toDF("Sesso", "sesso", "n")
     assert resolve_aliases(rows, {"sex": ["sesso", "Sesso"]}, keep=["n"]).collect() == [("x", 1)]
+
+
+def test_rows_keep_their_lines_across_gaps(spark, tmp_path):
+    rows = [("a.csv", 4, "x;y", 1), ("a.csv", 9, "", None), ("b.csv", 2, None, 3), ("a.csv", 10, ' "q" ', 4)]
+    path = str(tmp_path / "files")
+    table = spark.createDataFrame(rows, "src_file string, src_line long, name string, n long")
+    dl.write_at_lines(table, path, ["name", "n"])
+    schema = table.select("name", "n").schema
+    assert sorted(map(tuple, dl.read_with_positions(spark, path, schema).collect()), key=repr) == sorted(rows, key=repr)

@@ -100,6 +100,20 @@ def test_late_release_never_overwrites_newer(spark, tmp_path):
                                                             ("A,W,Y,PT,XX", 2020, None, "u")]
 
 
+def test_observation_changes_are_merged_from_time_to_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "CHANGES_PER_BASE", 2)
+    out = str(tmp_path / "series")
+    for number in range(1, 8):
+        rows = [(f"A,W,Y,PT,{area}", f"{number}", ":", "f", number, datetime(2020, number, 1)) for area in ("XX", f"Z{number}")]
+        releases = spark.createDataFrame(rows, SERIES_SCHEMA)
+        facts.merge_releases(releases, out)
+        if number % 3 == 0:
+            facts.merge_releases(releases, out)  # replayed after a failure
+        assert len(facts._stored_releases(spark, out)[1]) <= 3
+    found = {r.series_key[-2:]: r.valore for r in facts.current_observations(spark, out).where("anno = 2019").collect()}
+    assert found == {"XX": 7.0, **{f"Z{n}": float(n) for n in range(1, 8)}}
+
+
 def write_csv(spark, rows, schema, folder, sep, encoding="UTF-8"):
     (spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
      .options(header="true", sep=sep, encoding=encoding, quote='"', escape='"', nullValue="", emptyValue='""',
