@@ -24,6 +24,7 @@ from gapstar.plans import indicator as ind
 from gapstar.plans import profiles as pf
 from gapstar.plans import reports as rp
 from gapstar.plans import warehouse as wh
+from gapstar.plans import yearly_reports as yr
 from gapstar.session import scratch_path
 from gapstar.sources.tables import RAW_TABLES, read_table, read_written, write_table
 
@@ -150,6 +151,18 @@ def company_history(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, "company_history", history=cy.company_history(current))["history"]
 
 
+def report_company_change(spark: SparkSession, base: str) -> DataFrame:
+    return yr.company_change(company_star_by_year(spark, base))
+
+
+def report_sector_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    return yr.sector_benchmark(company_star_by_year(spark, base))
+
+
+def report_women_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    return yr.women_by_stage(*_t(spark, base, "enrolment_raw"), _current_filings(spark, base)[1])
+
+
 def _company_star(spark: SparkSession, base: str, *metrics: str) -> tuple[DataFrame, DataFrame]:
     raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
@@ -260,6 +273,10 @@ def report_enrolment_share_by_field(spark: SparkSession, base: str) -> DataFrame
     return en.report_enrolment_share_by_field(fact, fields, years)
 
 
+def enrolment_totals_check(spark: SparkSession, base: str) -> DataFrame:
+    return en.enrolment_totals_check(*_t(spark, base, "enrolment_raw"))
+
+
 def enrolment_profile(spark: SparkSession, base: str) -> DataFrame:
     return pf.enrolment_profile(*_t(spark, base, "enrolment_raw"))
 
@@ -330,6 +347,12 @@ def report_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
     return ind.report_gap_ranking(*_t(spark, base, "indicator_raw"))
 
 
+def indicator_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the history of published values and return it."""
+    history = ind.indicator_revisions(*_t(spark, base, "indicator_raw"))
+    return _store(spark, "indicator_revisions", revisions=history)["revisions"]
+
+
 def indicator_orphan_years(spark: SparkSession, base: str) -> DataFrame:
     return ind.indicator_orphan_years(*_t(spark, base, "indicator_raw", "year_dim"))
 

@@ -181,6 +181,22 @@ def enrolment_sex_labels(raw: DataFrame) -> DataFrame:
     )
 
 
+def enrolment_totals_check(raw: DataFrame) -> DataFrame:
+    """The national totals against the sum of the universities, per year, field and sex.
+
+    ``anno, facolta, sesso, total, universities, difference``.  Texts are compared without padding and case, and
+    copies of a row count once.  A side without rows is null, and so is the difference then.
+    """
+    columns = ["ANNO", "AteneoNOME", "DESC_FoET2013", "Sesso", "ISC", "src_file", "src_line"]
+    rows = raw.select(*columns).where(F.col("AteneoNOME").isNotNull() & F.col("DESC_FoET2013").isNotNull()).distinct().select(
+        leading_year("ANNO").alias("anno"), normalize_label("DESC_FoET2013").alias("facolta"), normalize_label("Sesso").alias("sesso"),
+        (normalize_label("AteneoNOME") == NATIONAL_TOTAL).alias("national"), F.coalesce("ISC", F.lit(0)).alias("students"))
+    sums = rows.where(F.col("anno").isNotNull() & F.col("sesso").isin("M", "F")).groupBy("anno", "facolta", "sesso").agg(
+        F.sum(F.when(F.col("national"), F.col("students"))).alias("total"),
+        F.sum(F.when(~F.col("national"), F.col("students"))).alias("universities"))
+    return sums.withColumn("difference", F.col("total") - F.col("universities"))
+
+
 def report_enrolment_by_field(fact: DataFrame, fields: DataFrame, years: DataFrame,
                               first_year: int = 2009, last_year: int = 2019) -> DataFrame:
     """Women and men enrolled per field over academic years ``first_year``..``last_year``.
@@ -316,3 +332,18 @@ FROM sums s
 SEQUENTIAL_ROW_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY src_file, src_line) AS row_key, * FROM enrolment_raw
 """
+
+
+ENROLMENT_TOTALS_CHECK_SQL = """WITH t AS (
+  SELECT DISTINCT ANNO, src_file, src_line, ISC, upper(regexp_replace(AteneoNOME, '^\\s+|\\s+$', '', 'g')) AS who,
+         upper(regexp_replace(DESC_FoET2013, '^\\s+|\\s+$', '', 'g')) AS facolta,
+         upper(regexp_replace(Sesso, '^\\s+|\\s+$', '', 'g')) AS sesso
+  FROM enrolment_raw WHERE regexp_matches(ANNO, '^[0-9]{4}') AND AteneoNOME IS NOT NULL AND DESC_FoET2013 IS NOT NULL
+),
+s AS (
+  SELECT CAST(left(ANNO, 4) AS INTEGER) AS anno, facolta, sesso,
+         CAST(sum(coalesce(ISC, 0)) FILTER (WHERE who = 'TOTALE ATENEI') AS BIGINT) AS total,
+         CAST(sum(coalesce(ISC, 0)) FILTER (WHERE who <> 'TOTALE ATENEI') AS BIGINT) AS universities
+  FROM t WHERE sesso IN ('M', 'F') GROUP BY ALL
+)
+SELECT *, total - universities AS difference FROM s"""

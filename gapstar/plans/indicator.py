@@ -232,6 +232,25 @@ def upsert_latest_release(spark: SparkSession, releases: DataFrame, table: str)
     return write_next_version(latest_release(releases), table, version)
 
 
+def indicator_revisions(raw: DataFrame) -> DataFrame:
+    """Every published value of each series and year, with the time during which it was current.
+
+    ``series_key, anno, valore, flag, valid_from, valid_to``: successive releases with the same value and flag
+    form one period, missing values too; the last one is open.  Of a series' rows released at the same time the
+    latest in source order counts, so input order and repeated rows don't matter.
+    """
+    years = series_years(raw)
+    releases = raw.groupBy(q(KEY).alias("series_key"), "released_at").agg(
+        F.max(F.struct("src_file", "src_line", *[q(c) for c, _ in years])).alias("__r")).select("series_key", "released_at", "__r.*")
+    cells = _long_cells(releases, ["series_key", "released_at"]).select(
+        "series_key", F.col("anno").cast("int"), "released_at", F.struct(cell_value("__cell").alias("valore"), cell_flag("__cell").alias("flag")).alias("cell"))
+    in_time = Window.partitionBy("series_key", "anno").orderBy("released_at")
+    starts = cells.withColumn("__before", F.lag("cell").over(in_time)).where(
+        F.col("__before").isNull() | ~F.col("cell").eqNullSafe(F.col("__before")))
+    return starts.select("series_key", "anno", "cell.valore", "cell.flag", F.col("released_at").alias("valid_from"),
+                         F.lead("released_at").over(in_time).alias("valid_to"))
+
+
 GAP_UNIT = "PCT_PT"
 GAP_FREQ = "A"
 GAP_AREA = "XX_ALL"
@@ -401,3 +420,19 @@ SELECT g.*, g.valore - o.valore AS vs_all,
        AND r.valore > g.valore) AS position
 FROM gaps g LEFT JOIN gaps o ON o.wstatus = g.wstatus AND o.age = g.age AND o.anno = g.anno AND o.geo = '{GAP_AREA}'
 WHERE g.valore IS NOT NULL"""
+
+
+INDICATOR_REVISIONS_SQL = f"""WITH r AS (
+  SELECT * FROM indicator_raw
+  QUALIFY row_number() OVER (PARTITION BY {KEY}, released_at ORDER BY src_file DESC, src_line DESC) = 1
+),
+c AS (""" + " UNION ALL ".join(
+    f"SELECT {KEY} AS series_key, CAST({y} AS INTEGER) AS anno, {_value_sql(f'y{y}')} AS valore, "
+    f"{_flag_sql(f'y{y}')} AS flag, released_at FROM r" for y in range(2009, 2025)) + """),
+m AS (
+  SELECT *, lag(released_at) OVER w AS earlier, lag(valore) OVER w AS v, lag(flag) OVER w AS f
+  FROM c WINDOW w AS (PARTITION BY series_key, anno ORDER BY released_at)
+)
+SELECT series_key, anno, valore, flag, released_at AS valid_from,
+       lead(released_at) OVER (PARTITION BY series_key, anno ORDER BY released_at) AS valid_to
+FROM m WHERE earlier IS NULL OR v IS DISTINCT FROM valore OR f IS DISTINCT FROM flag"""
