@@ -54,6 +54,7 @@ def sequential_key(
     collapse_copies: bool = True,
     expand_chunk: int = EXPAND_CHUNK,
     copies: str | None = None,
+    expand: bool = True,
 ) -> DataFrame:
     """Add ``key`` numbering rows 1..n without gaps in ascending ``order``.
 
@@ -68,7 +69,8 @@ def sequential_key(
     caller has already collapsed identical rows (for example before an unpivot
     multiplied them) and that column says how many rows each one stands for;
     such a row is numbered as that many consecutive keys and the column is
-    dropped.
+    dropped.  With ``expand=False`` it stays one row with its first key, for
+    callers that spread the keys themselves.
 
     The key comes first, followed by the input columns unchanged.
     """
@@ -120,32 +122,30 @@ def sequential_key(
         "__start", F.col("__off") + F.col("__end") - F.col("__n") + 1
     )
 
-    out_cols = [F.col(f"`{c}`") for c in cols]
-    if not collapse_copies and copies is None:
-        return placed.select(F.col("__start").cast("long").alias(key), *out_cols)
+    keyed = placed.select(F.col("__start").cast("long").alias(key), *[F.col(f"`{c}`") for c in cols], "__n")
+    if not expand or (not collapse_copies and copies is None):
+        return keyed.drop("__n")
+    return expand_copies(keyed, key, "__n", expand_chunk)
 
-    small = placed.filter(F.col("__n") <= expand_chunk).withColumn(
-        "__i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1))
-    )
+
+def expand_copies(df: DataFrame, key: str, copies: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, with consecutive keys from ``key`` on.
+
+    The column ``copies`` is dropped.  More than ``chunk`` copies are expanded by several tasks.
+    """
+    n = F.col(copies)
+    small = df.where(n <= chunk).withColumn("__i", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
     # A large group of copies: emit one row per chunk, spread the chunks over
     # the cluster, then expand each chunk in its own task.
+    first = F.col("__c") * chunk
     large = (
-        placed.filter(F.col("__n") > expand_chunk)
-        .withColumn("__c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__n") - 1) / expand_chunk))))
-        .repartition("__start", "__c")
-        .withColumn(
-            "__i",
-            F.explode(
-                F.sequence(
-                    F.col("__c") * expand_chunk,
-                    F.least(F.col("__c") * expand_chunk + expand_chunk, F.col("__n")) - 1,
-                )
-            ),
-        )
+        df.where(n > chunk)
+        .withColumn("__c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+        .repartition(key, "__c")
+        .withColumn("__i", F.explode(F.sequence(first, F.least(first + chunk, n) - 1)))
         .drop("__c")
     )
-    expanded = small.unionByName(large)
-    return expanded.select((F.col("__start") + F.col("__i")).cast("long").alias(key), *out_cols)
+    return small.unionByName(large).withColumn(key, F.col(key) + F.col("__i")).drop("__i", copies)
 
 
 def dimension_sorted(df: DataFrame, value: str, key: str, name: str | None = None) -> DataFrame:

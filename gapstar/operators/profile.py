@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from gapstar.functions.cells import clean_text, parse_number
 from gapstar.operators.columns import q
+from gapstar.sources.tables import store
 
 CATEGORY_MIN = 2
 CATEGORY_MAX = 9
@@ -94,14 +95,15 @@ def profile_columns(
     ``column_name, null_count, distinct_count, categories, min_value,
     max_value``: categories only for 2..9 distinct values (null included), in
     order of first appearance; the range only for other columns whose every
-    non-null value is a number.
+    non-null value is a number.  The table is read once: its distinct values are
+    stored and serve both the statistics and the categories.
     """
     tokens = list(null_tokens)
 
     def cleaned(c: Column) -> Column:
         return F.when(c.isNotNull() & ~c.isin(tokens), clean_text(c))
 
-    values = value_table(df, columns, cleaned, file_col, line_col)
+    values = store(value_table(df, columns, cleaned, file_col, line_col), "profile_values")
     stats = column_stats(values)
     cats = category_lists(values, stats)
     numeric = (F.col("__present") > 0) & (F.col("__present") == F.col("__numeric")) & F.col("categories").isNull()
@@ -162,9 +164,10 @@ def ranges(df: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def domains(values: DataFrame, stats: DataFrame) -> DataFrame:
+def domains(df: DataFrame) -> DataFrame:
     """``pos, column_name, value, position``: values of 2..9-value columns by first appearance."""
-    small = stats.where(F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select("pos")
+    values = store(value_table(df, df.columns), "profile_values")
+    small = column_stats(values).where(F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select("pos")
     w = Window.partitionBy("pos").orderBy("first", "value")
     return (
         values.join(small, "pos", "left_semi")

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapstar.functions.cells import METRIC_PLACEHOLDERS, parse_number, strip_outer, to_number
 from gapstar.operators.columns import keep_not_excluded, q, unpivot_cells, unpivot_present
-from gapstar.operators.keys import dimension_sorted, sequential_key, source_buckets
+from gapstar.operators.keys import dimension_sorted, expand_copies, sequential_key, source_buckets
 
 NAME = "Aziende_nel_Database"
 SECTOR = "Settore"
@@ -166,16 +166,27 @@ def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
     """``id_report, nome, cod_azienda, valore, cod_anno``: one fact per company and metric.
 
     Facts (see :func:`fact_cells`) are numbered by metric position, then source
-    order, then company key; copies of a filing take consecutive keys.
+    order, then company key; copies of a filing take consecutive keys.  Filings
+    are numbered before they go to the companies with their name: each reserves
+    a key for every company and copy, so the numbering sees none of the rows
+    that a name held by many companies multiplies into.
     """
-    numbered = sequential_key(
-        fact_cells(raw, excluded, entities, copies="__copies"),
-        order=["__pos", "src_file", "src_line", "cod_azienda"],
-        key="id_report",
-        buckets=[F.col("__pos"), *source_buckets()],
-        copies="__copies",
-    )
-    return numbered.select(
+    entities = entities if entities is not None else company_entities(raw, excluded)
+    wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
+    wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    holders = entities.groupBy(F.col("nome").alias("__name")).agg(F.count(F.lit(1)).alias("__holders"))
+    counted = wide.join(holders, q(NAME).eqNullSafe(F.col("__name"))).withColumn(
+        "__facts", F.col("__copies") * F.col("__holders"))
+    cells = unpivot_present(counted, ["__name", "src_file", "src_line", "__copies", "__facts"], METRICS,
+                            "nome", "valore", "__pos")
+    numbered = sequential_key(cells, order=["__pos", "src_file", "src_line"], key="id_report",
+                              buckets=[F.col("__pos"), *source_buckets()], copies="__facts", expand=False)
+    # One row per sector and region that a name was filed with.
+    rank = F.row_number().over(Window.partitionBy("nome").orderBy("id_azienda")) - 1
+    ranked = entities.select(F.col("nome").alias("__holder"), F.col("id_azienda").alias("cod_azienda"), rank.alias("__rank"))
+    facts = numbered.join(ranked, F.col("__name").eqNullSafe(F.col("__holder"))).withColumn(
+        "id_report", F.col("id_report") + F.col("__rank") * F.col("__copies"))
+    return expand_copies(facts, "id_report", "__copies").select(
         "id_report", "nome", F.col("cod_azienda").cast("long"), "valore",
         report_year_key(year_dim).alias("cod_anno"),
     )

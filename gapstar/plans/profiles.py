@@ -55,29 +55,26 @@ def raw_null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                          F.rank().over(w).cast("int").alias("rank"))
 
 
-def _values(df: DataFrame, with_first: bool = True) -> DataFrame:
-    return pr.value_table(df, df.columns, with_first=with_first)
+def _values(df: DataFrame) -> DataFrame:
+    return pr.value_table(df, df.columns, with_first=False)
 
 
 def raw_distinct_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, distinct_count``: exact, null counted once."""
     def one(df):
-        return pr.column_stats(_values(df, with_first=False))
+        return pr.column_stats(_values(df))
     return _per_table(tables, one).select("table_name", "column_name", "distinct_count")
 
 
 def raw_category_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, value, position`` for columns with 2..9 values."""
-    def one(df):
-        values = _values(df)
-        return pr.domains(values, pr.column_stats(values))
-    return _per_table(tables, one).select("table_name", "column_name", "value", F.col("position").cast("int"))
+    return _per_table(tables, pr.domains).select("table_name", "column_name", "value", F.col("position").cast("int"))
 
 
 def raw_numeric_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, min_value, max_value`` of numeric, non-category columns."""
     def one(df):
-        stats = pr.column_stats(_values(df, with_first=False))
+        stats = pr.column_stats(_values(df))
         return pr.ranges(df, stats)
     return _per_table(tables, one).select("table_name", "column_name", "min_value", "max_value")
 

@@ -154,3 +154,21 @@ def test_region_average_on_a_sector_list(spark):
     s1 = [tuple(r) for r in rp.report_region_average(fact, companies, min_n=3, sectors=["S1"]).collect()]
     assert [(a, b, c) for a, b, c, _ in s1] == [("R1", "board", 3)] and abs(s1[0][3] - 70.0 / 3) < 1e-9
     assert rp.report_region_average(fact, companies, min_n=3, sectors=["S2"]).count() == 0
+
+
+def test_facts_of_a_name_with_many_companies_are_numbered_in_order(spark):
+    # made-up filings: one name (and the null name) in several sectors, some filed twice
+    lines = [("A", "x", 1), ("A", "y", 2), (None, "x", 3), ("B", "x", 4), (None, "y", 5), ("A", "z", 6), ("A", "x", 7)]
+    lines += [lines[1], lines[2], lines[2]]
+    metrics = {1: ("1", None), 2: ("2", "20"), 3: ("3", "30"), 4: (None, "40"), 5: ("n.d.", "50"), 6: ("6", None), 7: ("7", "70")}
+    rows = [(name, sector, None, *metrics[line], *[None] * 11, "f", line) for name, sector, line in lines]
+    columns = [co.NAME, co.SECTOR, co.REGION, *co.METRICS, "src_file"]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns) + ", src_line long")
+    excluded, years = spark.createDataFrame([], "nome string"), spark.createDataFrame([(1, 2019)], "id_anno long, valore long")
+    # companies by first appearance: A x, A y, null x, B x, null y, A z
+    companies = {"A": (1, 2, 6), None: (3, 5), "B": (4,)}
+    wanted = sorted((at, line, company, float(metrics[line][at])) for name, _, line in lines for at in (0, 1)
+                    if (metrics[line][at] or "n").isdigit() for company in companies[name])
+    got = co.company_fact(raw, excluded, years).orderBy("id_report").collect()
+    assert [tuple(r) for r in got] == [(i, co.METRICS[at], company, value, 1)
+                                       for i, (at, _, company, value) in enumerate(wanted, 1)]

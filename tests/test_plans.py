@@ -15,8 +15,9 @@ def sf():
 
 @pytest.fixture
 def unstored(monkeypatch):
-    """Numberings that keep their input in the plan instead of storing it, to see all of a job."""
-    monkeypatch.setattr("gapstar.operators.keys.store", lambda df, purpose: df)
+    """Numberings and profiles that keep their input in the plan instead of storing it, to see all of a job."""
+    for module in ("keys", "profile"):
+        monkeypatch.setattr(f"gapstar.operators.{module}.store", lambda df, purpose: df)
 
 
 # Jobs whose plans are inspected without running them; a job that writes its tables is
@@ -71,3 +72,8 @@ def test_company_wide_reads_no_remarks(spark, sf):
 
 def test_numbered_rows_are_not_worked_out_again(spark, sf):
     assert plan(jobs.company_fact_plan(spark, sf)).count("filings_raw.parquet") <= 2
+
+
+def test_profiles_read_their_table_once(spark, sf):
+    assert "filings_raw.parquet" not in plan(jobs.company_profile(spark, sf))
+    assert "_raw.parquet" not in plan(jobs.raw_category_domains(spark, sf))
