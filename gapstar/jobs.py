@@ -21,7 +21,10 @@ from gapstar.plans import company_years as cy
 from gapstar.plans import enrolment as en
 from gapstar.plans import exports as ex
 from gapstar.plans import indicator as ind
+from gapstar.plans import pay_ratio as pay
 from gapstar.plans import profiles as pf
+from gapstar.plans import publication as pub
+from gapstar.plans import registry as reg
 from gapstar.plans import reports as rp
 from gapstar.plans import warehouse as wh
 from gapstar.plans import yearly_reports as yr
@@ -163,6 +166,19 @@ def report_women_by_stage(spark: SparkSession, base: str) -> DataFrame:
     return yr.women_by_stage(*_t(spark, base, "enrolment_raw"), _current_filings(spark, base)[1])
 
 
+def company_registry(spark: SparkSession, base: str) -> DataFrame:
+    """Write the registry of company names in both filing tables and return it."""
+    registry = reg.company_registry(*_t(spark, base, "excluded_names", "filings_raw", "filings_yearly_raw"))
+    return _store(spark, "company_registry", registry=registry)["registry"]
+
+
+def pay_ratio_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Write the estimated pay ratios, log how far they miss the reported ones, and return them."""
+    estimates = _store(spark, "pay_ratio_estimates", estimates=pay.pay_ratio_estimates(_current_filings(spark, base)[1]))["estimates"]
+    log.info("pay_ratio_estimates: %s", pay.estimate_error(estimates).first().asDict())
+    return estimates
+
+
 def _company_star(spark: SparkSession, base: str, *metrics: str) -> tuple[DataFrame, DataFrame]:
     raw, excluded = _t(spark, base, "filings_raw", "excluded_names")
     sectors, regions = co.sector_dimension(raw), co.region_dimension(raw)
@@ -347,6 +363,10 @@ def report_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
     return ind.report_gap_ranking(*_t(spark, base, "indicator_raw"))
 
 
+def report_gap_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return ind.report_gap_forecast(*_t(spark, base, "indicator_raw"))
+
+
 def indicator_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Write the history of published values and return it."""
     history = ind.indicator_revisions(*_t(spark, base, "indicator_raw"))
@@ -466,3 +486,15 @@ def warehouse_export(spark: SparkSession, base: str, output: str | None = None)
     tables = scratch_path(spark, "warehouse_export")
     wh.build_warehouse(spark, *_t(spark, base, "filings_raw", "excluded_names", "enrolment_raw", "indicator_raw", "year_dim"), tables)
     return ex.export_warehouse(spark, tables, output or scratch_path(spark, "warehouse_export"))
+
+
+def publish_reports(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the reports of all stars as JSON to ``output``; returns the list of reports."""
+    facts, companies = _company_star(spark, base, rp.WOMEN, rp.MEN, rp.BOARD, rp.MANAGERS, rp.PAY)
+    star = _store(spark, "publish_reports", facts=facts, companies=companies)
+    company_reports = (rp.report_headcount_by_sector, rp.report_board_share, rp.report_manager_share,
+                       rp.report_pay_disclosure, rp.report_region_average, rp.report_leadership_gap)
+    reports = {report.__name__: report(star["facts"], star["companies"]) for report in company_reports}
+    reports["report_enrolment_by_field"] = report_enrolment_by_field(spark, base)
+    reports["report_gap_ranking"] = report_gap_ranking(spark, base)
+    return pub.publish_reports(spark, reports, output or scratch_path(spark, "publish_reports"))

@@ -276,27 +276,52 @@ def report_gap_by_year(raw: DataFrame, geo: str = GAP_AREA, unit: str = GAP_UNIT
     return long.groupBy("anno").pivot("measure", list(measures)).agg(F.max("valore"))
 
 
-def report_gap_ranking(raw: DataFrame, overall: str = GAP_AREA, unit: str = GAP_UNIT, freq: str = GAP_FREQ) -> DataFrame:
-    """All areas' gender gaps per measure and year, ranked and set against the ``overall`` area.
+def area_gaps(raw: DataFrame, unit: str = GAP_UNIT, freq: str = GAP_FREQ) -> DataFrame:
+    """``wstatus, age, anno, geo, valore``: all areas' gender gaps per measure and year, where there is a value.
 
     Uses the latest release of each series; keys that don't hold exactly five codes are left out.
-    ``vs_all`` is null where the overall area has no value.  The widest gap has position 1, and
-    equal values share a position.  A measure and year has one row per area at most, so its window
-    stays as small as the list of areas.
     """
     codes = F.split(q(KEY), ",", -1)
     gaps = (F.size(codes) == len(CODES)) & (F.get(codes, F.lit(0)) == freq) & (F.get(codes, F.lit(3)) == unit)
     cells = _long_cells(with_codes(latest_release(raw.where(gaps))), ["wstatus", "age", "geo"])
-    values = cells.withColumn("valore", cell_value("__cell")).where(F.col("valore").isNotNull())
+    return cells.select("wstatus", "age", F.col("anno").cast("int").alias("anno"), "geo",
+                        cell_value("__cell").alias("valore")).where(F.col("valore").isNotNull())
+
+
+def report_gap_ranking(raw: DataFrame, overall: str = GAP_AREA, unit: str = GAP_UNIT, freq: str = GAP_FREQ) -> DataFrame:
+    """All areas' gender gaps (see :func:`area_gaps`), ranked and set against the ``overall`` area.
+
+    ``vs_all`` is null where the overall area has no value.  The widest gap has position 1, and
+    equal values share a position.  A measure and year has one row per area at most, so its window
+    stays as small as the list of areas.
+    """
     rivals = Window.partitionBy("wstatus", "age", "anno")
     of_all = F.max(F.when(F.col("geo") == overall, F.col("valore"))).over(rivals)
-    return values.select(
-        "wstatus", "age", F.col("anno").cast("int").alias("anno"), "geo", "valore",
-        (F.col("valore") - of_all).alias("vs_all"),
+    return area_gaps(raw, unit, freq).select(
+        "wstatus", "age", "anno", "geo", "valore", (F.col("valore") - of_all).alias("vs_all"),
         F.rank().over(rivals.orderBy(F.desc("valore"))).cast("long").alias("position"),
     )
 
 
+def report_gap_forecast(raw: DataFrame, unit: str = GAP_UNIT, freq: str = GAP_FREQ) -> DataFrame:
+    """How fast each area's gender gap changes, and when it would close at that pace.
+
+    ``wstatus, age, geo, years, last_year, slope, fitted, parity_year`` for areas with a value in at least two
+    years: ``slope`` per year and ``fitted``, the value in ``last_year``, are those of the least-squares line through
+    all years.  The line reaches 0 in ``parity_year``, which is null if the gap stays or grows.
+    """
+    nothing = 1e-9
+    lines = area_gaps(raw, unit, freq).groupBy("wstatus", "age", "geo").agg(
+        F.count(F.lit(1)).alias("years"), F.max("anno").alias("last_year"), F.regr_slope("valore", "anno").alias("slope"),
+        F.avg("valore").alias("middle"), F.avg("anno").alias("middle_year"))
+    fitted = F.col("middle") + F.col("slope") * (F.col("last_year") - F.col("middle_year"))
+    reached = F.col("last_year") - F.try_divide("fitted", "slope")
+    parity = F.when(F.abs("fitted") <= nothing, F.col("last_year").cast("double")).when(
+        (F.abs("slope") > nothing) & (reached >= F.col("last_year")), reached)
+    return lines.where("years > 1").withColumn("fitted", fitted).select(
+        "wstatus", "age", "geo", "years", "last_year", "slope", "fitted", parity.alias("parity_year"))
+
+
 # --- Reference SQL (DuckDB) stating what each query returns -----------------
 
 _YEAR_NUMS = list(range(2009, 2025))
@@ -422,6 +447,16 @@ FROM gaps g LEFT JOIN gaps o ON o.wstatus = g.wstatus AND o.age = g.age AND o.an
 WHERE g.valore IS NOT NULL"""
 
 
+REPORT_GAP_FORECAST_SQL = f"""WITH ranked AS ({REPORT_GAP_RANKING_SQL}),
+lines AS (
+  SELECT wstatus, age, geo, count(*) AS years, max(anno) AS last_year, regr_slope(valore, anno) AS slope,
+         avg(valore) + regr_slope(valore, anno) * (max(anno) - avg(anno)) AS fitted
+  FROM ranked GROUP BY wstatus, age, geo HAVING count(*) > 1
+)
+SELECT *, CASE WHEN abs(fitted) <= 1e-9 THEN last_year
+               WHEN abs(slope) > 1e-9 AND fitted / slope <= 0 THEN last_year - fitted / slope END AS parity_year
+FROM lines"""
+
 INDICATOR_REVISIONS_SQL = f"""WITH r AS (
   SELECT * FROM indicator_raw
   QUALIFY row_number() OVER (PARTITION BY {KEY}, released_at ORDER BY src_file DESC, src_line DESC) = 1
