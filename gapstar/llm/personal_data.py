@@ -13,8 +13,10 @@ Null and empty texts have no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -86,6 +88,8 @@ def base_spans(text: str) -> list[Span]:
 #: Tokens of a span at most, and characters around digits that the field looks at.
 LONGEST_SPAN = 12
 CONTEXT = 40
+#: Tokens whose spans are scored at a time.
+BLOCK = 4096
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 _TRIGGER = re.compile(r"[0-9@]+")
@@ -104,12 +108,14 @@ def _features(text: str, start: int, end: int) -> list[float]:
     count, letters = len(digits), any(map(str.isalpha, span))
     before, after = text[start - 1:start], text[end:end + 1]
     solid = span.isalnum()
+    long = solid and len(span) >= 16
     return [
         1.0, count < 7, 7 <= count < 9, 9 <= count < 12, 12 <= count < 20, count >= 20,
         letters, not solid, " " in span, span[0] == "+", "@" in span,
-        bool(_EMAIL.fullmatch(span)), bool(_ADDRESS.fullmatch(span)), bool(_NATIONAL_PHONE.fullmatch(span)),
+        "@" in span and bool(_EMAIL.fullmatch(span)), span.count(".") == 3 and bool(_ADDRESS.fullmatch(span)),
+        count == 10 and bool(_NATIONAL_PHONE.fullmatch(span)),
         not letters and 12 <= count < 20 and passes_luhn("".join(digits)),
-        solid and letters and count > 1 and len(span) >= 8, bool(_HEX.fullmatch(span)), bool(_ACCESS_KEY.fullmatch(span)),
+        solid and letters and count > 1 and len(span) >= 8, long and bool(_HEX.fullmatch(span)), long and bool(_ACCESS_KEY.fullmatch(span)),
         bool(_SECRET_WORD.search(text[max(0, start - 20):start])),
         before.isalnum() or before in ("-", ".", "+", "@", "_") and before != "",
         after.isalnum() or after in ("-", "@", "_") and after != "",
@@ -124,11 +130,10 @@ class SpanField:
         self.follows = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
     @staticmethod
-    def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
-        """Number of tokens; spans as (first token, token after, start, end); their features."""
-        tokens = [m.span() for m in _TOKEN.finditer(text)]
+    def spans(text: str, tokens: list[list[int]], starts: int) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+        """Spans from the first ``starts`` tokens on, as (first token, token after, start, end), and their features."""
         spans = []
-        for first, (start, _) in enumerate(tokens):
+        for first, (start, _) in enumerate(tokens[:starts]):
             if not (text[start].isalnum() or text[start] in "+("):
                 continue
             known = False
@@ -137,35 +142,55 @@ class SpanField:
                 known = known or bool(_TRIGGER.search(text, tokens[last][0], end))
                 if known and text[end - 1].isalnum():
                     spans.append((first, last + 1, start, end))
-        return len(tokens), spans, np.array([_features(text, a, b) for _, _, a, b in spans], float)
+        return spans, np.array([_features(text, a, b) for _, _, a, b in spans], float)
+
+    @classmethod
+    def candidates(cls, text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
+        """Number of tokens of a text, all its spans and their features."""
+        tokens = [m.span() for m in _TOKEN.finditer(text)]
+        return len(tokens), *cls.spans(text, tokens, len(tokens))
 
     def decode(self, text: str) -> list[Span]:
-        """The best segmentation of a text into entities and single other tokens."""
-        count, spans, features = self.candidates(text)
-        if not spans:
-            return []
-        scores = features @ self.weights
-        best = np.full((count + 1, len(KINDS) + 1), -np.inf)
+        """The best segmentation of a text into entities and single other tokens.
+
+        Spans are scored block by block; what stays of each token is where the best ways to it come from,
+        a few bytes, so long tables of numbers need little memory.
+        """
+        tokens = np.fromiter((at for m in _TOKEN.finditer(text) for at in m.span()), "int64").reshape(-1, 2)
+        count = len(tokens)
+        steps = np.ones((count + 1, len(KINDS) + 1), "int8")
+        previous = np.zeros_like(steps)
+        best = np.full((BLOCK + LONGEST_SPAN, len(KINDS) + 1), -np.inf)
         best[0, 0] = 0
-        came: dict[tuple[int, int], tuple] = {}
-        ending: dict[int, list[int]] = {}
-        for i, span in enumerate(spans):
-            ending.setdefault(span[1], []).append(i)
-        for end in range(1, count + 1):
-            ways = best[end - 1] + self.follows[:, 0]
-            best[end, 0], came[end, 0] = ways.max(), (end - 1, int(ways.argmax()), None)
-            for i in ending.get(end, []):
-                ways = best[spans[i][0]][:, None] + self.follows[:, 1:] + scores[i]
-                for kind, score in enumerate(ways.max(axis=0), 1):
-                    if score > best[end, kind]:
-                        best[end, kind] = score
-                        came[end, kind] = spans[i][0], int(ways[:, kind - 1].argmax()), spans[i]
-        at, kind, found = count, int(best[count].argmax()), []
+        for first in range(0, count, BLOCK):
+            if first:
+                best[:LONGEST_SPAN], best[LONGEST_SPAN:] = best[BLOCK:].copy(), -np.inf
+            size = min(BLOCK, count - first)
+            spans, features = self.spans(text, tokens[first:first + BLOCK + LONGEST_SPAN - 1].tolist(), size)
+            if not spans and size == count:
+                return []
+            scores = features @ self.weights if spans else features
+            places = np.array([span[:2] for span in spans], "int64").reshape(-1, 2)
+            own = np.searchsorted(places[:, 0], np.arange(size + 1)).tolist()
+            for at in range(size):
+                ways = best[at][:, None] + self.follows
+                top, kind = ways.max(axis=0), ways.argmax(axis=0)
+                best[at + 1, 0], previous[first + at + 1, 0] = top[0], kind[0]
+                if own[at] == own[at + 1]:
+                    continue
+                ends = places[own[at]:own[at + 1], 1]
+                reached, known = top[1:] + scores[own[at]:own[at + 1]], best[ends, 1:]
+                better = reached > known
+                best[ends, 1:] = np.where(better, reached, known)
+                steps[first + ends, 1:] = np.where(better, (ends - at)[:, None], steps[first + ends, 1:])
+                previous[first + ends, 1:] = np.where(better, kind[1:], previous[first + ends, 1:])
+        at, found = count, []
+        kind = int(best[size].argmax()) if count else 0
         while at:
-            before, previous, span = came[at, kind]
-            if span:
-                found.append((span[2], span[3], KINDS[kind - 1]))
-            at, kind = before, previous
+            start = at - int(steps[at, kind])
+            if kind:
+                found.append((int(tokens[start, 0]), int(tokens[at - 1, 1]), KINDS[kind - 1]))
+            at, kind = start, int(previous[at, kind])
         return found[::-1]
 
     def slopes(self, example: tuple, gold: dict[tuple[int, int], int]) -> tuple[np.ndarray, np.ndarray]:
@@ -297,8 +322,8 @@ def find_spans(field: SpanField, text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed rules, and all spans, each by start and then by kind."""
     base = base_spans(text)
     added = [(start + a, start + b, kind) for start, end in _regions(text) for a, b, kind in field.decode(text[start:end])]
-    starts, ends = np.array([s[0] for s in base]), np.array([s[1] for s in base])
-    added = [s for s in added if not ((starts < s[1]) & (ends > s[0])).any()]
+    starts, reach = [s[0] for s in base], [0, *accumulate((s[1] for s in base), max)]
+    added = [s for s in added if reach[bisect_left(starts, s[1])] <= s[0]]
     return base, sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

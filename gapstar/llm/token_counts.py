@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -41,6 +41,25 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _second_letters() -> frozenset[str]:
+    """Characters that may join the one before them (Unicode NFC) although they are no combining marks."""
+    parts = (unicodedata.decomposition(chr(code)).split() for code in range(0x110000))
+    joined = {chr(int(own[1], 16)) for own in parts if len(own) == 2 and own[0][0] != "<"}
+    return frozenset(joined | {chr(code) for code in [*range(0x1161, 0x1176), *range(0x11A8, 0x11C3)]})
+
+
+@lru_cache(maxsize=20_000)
+def _may_join(letter: str) -> bool:
+    """Whether a character may join those before it in NFC."""
+    first = unicodedata.normalize("NFD", letter)[0]
+    return bool(unicodedata.combining(first)) or first in _second_letters()
+
+
+#: Letters of a word up to which its cut forms are counted anew, which is faster than going on from within.
+_SHORT = 24
+
+
 class PrefixCounter:
     """Counts tokens at every prefix of words, pieces and texts."""
 
@@ -106,16 +125,35 @@ class PrefixCounter:
             prefix = word[:end] if end <= 24 else None
             state = self.states.get(prefix)
             if state is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = word[start:end]
-                    if token in self.vocabulary and self._fits(states[start][1], token):
-                        state = states[start][0] + 1, token
-                        break
+                state = self._next_state(states, word, end)
                 if prefix:
                     self.states[prefix] = state
             states.append(state)
         return states
 
+    def _next_state(self, states: list[tuple[int, str]], word: str, end: int) -> tuple[int, str]:
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end]
+            if token in self.vocabulary and self._fits(states[start][1], token):
+                return states[start][0] + 1, token
+        raise ValueError("the vocabulary lacks a byte")
+
+    def _cut_counter(self, word: str) -> Callable[[int, str], int]:
+        """A function for the token count of the first letters of ``word`` with others after them."""
+        symbols = self._symbols(word)
+        states = self._open_states(symbols)
+        ends = [0, *accumulate(len(letter.encode()) for letter in word)]
+
+        def count(letters: int, more: str) -> int:
+            end = ends[letters]
+            start = max(0, end - self.longest)
+            near, tail = states[start:end + 1], symbols[start:end] + (self._symbols(more) if more else "")
+            for at in range(len(near), len(tail)):
+                near.append(self._next_state(near, tail, at))
+            return self._close(near, tail, len(tail))
+
+        return count
+
     def _close(self, states: list[tuple[int, str]], word: str, end: int) -> int:
         """Token count of the first ``end`` letters taken as a whole word."""
         for start in range(max(0, end - self.longest), end):
@@ -155,14 +193,54 @@ class PrefixCounter:
 
     def piece_prefixes(self, piece: str) -> list[int]:
         """Token count after each character of a piece without white space."""
-        low = self._normal(piece)
-        if self.special.search(piece) or len(low) != len(piece) or not unicodedata.is_normalized("NFC", piece):
-            return self._count_pieces([piece[:end] for end in range(1, len(piece) + 1)])
         counts: list[int] = []
-        for word in self.split(low):
-            before = counts[-1] if counts else 0
-            counts += [before + n for n in self.word_prefixes(word)]
-        return counts
+        at = before = 0
+        for match in self.special.finditer(piece):
+            own = self._plain_prefixes(piece[at:match.end() - 1])  # a special string is plain text until it is whole
+            counts += [before + n for n in own]
+            before += (own[match.start() - at - 1] if match.start() > at else 0) + 1
+            counts.append(before)
+            at = match.end()
+        return counts + [before + n for n in self._plain_prefixes(piece[at:])]
+
+    def _plain_prefixes(self, piece: str) -> list[int]:
+        """Token count after each character of a piece without special strings.
+
+        Counts are worked out over the normalised piece.  Where several characters become one, such as
+        a letter and its accent, a piece that is cut between them ends in other letters than the whole:
+        these go on from the count before them.
+        """
+        low = self._normal(piece)
+        words = self.split(low)
+        counts = [0]
+        for word in words:
+            counts += [counts[-1] + n for n in self.word_prefixes(word)]
+        if len(low) == len(piece) and unicodedata.is_normalized("NFC", piece):
+            return counts[1:]
+        starts = [0, *accumulate(map(len, words))]
+        bounds = [*(i for i in range(1, len(piece)) if not _may_join(piece[i])), len(piece)]
+        prefixes: list[int] = []
+        start = done = at = 0
+        within = None
+        for end in bounds:
+            while starts[at + 1] < done:
+                at, within = at + 1, None
+            for cut in range(start + 1, end):
+                more, first = self._normal(piece[start:cut]), at
+                if done - starts[at] <= _SHORT:
+                    if at and words[at - 1] == "'":  # may start a contraction
+                        first -= 1
+                    own = self.split(low[starts[first]:done] + more)
+                    prefixes.append(counts[starts[first]] + sum(map(self._count_word, map(self._symbols, own))))
+                    continue
+                within = within or self._cut_counter(words[at])
+                same, *others = self.split(low[done - 2:done] + more)
+                prefixes.append(counts[starts[at]] + within(done - starts[at], same[2:])
+                                + sum(map(self._count_word, map(self._symbols, others))))
+            done += len(self._normal(piece[start:end]))
+            prefixes.append(counts[done])
+            start = end
+        return prefixes
 
     @staticmethod
     def cut(text: str) -> list[str]:
