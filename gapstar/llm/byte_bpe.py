@@ -85,7 +85,7 @@ class _Coder:
     """The vocabulary in DuckDB, and the words this worker has met."""
 
     def __init__(self, vocabulary: tuple[bytes, bytes]):
-        self.ranks = _read_ranks(vocabulary[0])
+        self.ranks = read_ranks(vocabulary[0])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         pairs = np.frombuffer(vocabulary[1], "int64").reshape(-1, 2)
         merges = pd.DataFrame({"pair": pairs[:, 0], "rank": pairs[:, 1].astype("int32")})
@@ -184,7 +184,7 @@ class _Coder:
         return [raw[a:b] for a, b in zip([0, *stops], stops)]
 
 
-def _read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
     tokens = dict(line.split() for line in ranks_file.splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in tokens.items()}
 
@@ -192,7 +192,7 @@ def _read_ranks(ranks_file: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def vocabulary(ranks_file: bytes) -> tuple[bytes, bytes]:
     """A rank file and the merges that follow from it, ready to be sent to the executors."""
-    return ranks_file, np.array(list(_merge_pairs(_read_ranks(ranks_file))), "int64").tobytes()
+    return ranks_file, np.array(list(_merge_pairs(read_ranks(ranks_file))), "int64").tobytes()
 
 
 def _merge_pairs(ranks: dict[bytes, int]) -> Iterator[tuple[int, int]]:

@@ -56,7 +56,8 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Each document's sampling probability for a balanced half of all tokens, and whether it is drawn."""
     docs = read_table(spark, base, "documents")
-    measured = docs.select("doc_id", "source", "lang", mixing.tokens_and_topic(F.col("text")).alias("measured"))
+    measure = mixing.tokens_and_topic(spark, F.col("text"), byte_bpe.read_vocabulary(BYTE_BPE_RANKS))
+    measured = docs.select("doc_id", "source", "lang", measure.alias("measured"))
     measured = stored(measured.select("doc_id", "source", "lang", "measured.*"), "source_mix")
     targets = mixing.tempered_targets(measured, "n_tokens", ["source", "lang", "topic"])
     mixed = mixing.with_probability(measured, measured, "n_tokens", targets)

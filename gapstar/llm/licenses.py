@@ -1,9 +1,10 @@
 """Licence notices in texts, found by how well known wordings help to compress them.
 
-Text around every word of licensing is compared with every template.  A notice is a stretch that
-differs from one in few words and in none that names the licence or its version.  It is compressed
-alone and with the template as zstandard dictionary; where several templates fit, the one that saves
-most counts, less a byte for each word that differs.
+Text around every word of licensing is compressed alone and with each template as zstandard
+dictionary.  Templates that save bytes are confirmed in that order by their wording: a notice is a
+stretch that differs from the template in few words and in none that names the licence or its version.
+Where several templates fit a stretch, the one that saves most of its bytes counts, less a byte for each
+word that differs.
 
 Null and empty texts have no notices.  Repeated notices are all reported.
 """
@@ -39,10 +40,8 @@ TEMPLATES = (
     ("MPL-2.0", "This file is licensed under the Mozilla Public License, Version 2.0."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    *((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}.")
+      for version in ("4.0", "3.0", "2.5", "2.0") for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
 
@@ -57,41 +56,51 @@ _PLAIN = {"licensed", "released", "this", "permission", "license", "version", "s
 _SPEAKS_OF_LICENCE = re.compile("|".join(["licen[sc]e", "permission is", "public domain", *sorted(
     {naming.split()[0] for _, naming, text in LONG_TEMPLATES if "license" not in text.lower()})]), re.IGNORECASE)
 
-#: Characters that the longest notice may take, with other words, line breaks and comment signs.
-_REACH = 3 * max(len(text) for *_, text in LONG_TEMPLATES) // 2
+#: Sizes of templates, in characters, that share candidate blocks: savings show best in blocks little longer than
+#: the notice.
+_SIZES = (60, 250, max(len(text) for *_, text in LONG_TEMPLATES))
 
 
 def _words(text: str) -> list[tuple[int, int, str]]:
     return [(*m.span(), m.group().lower()) for m in _WORD.finditer(text)]
 
 
+def _identifier_lines() -> Iterator[tuple[str, str]]:
+    """Lines that name each known licence by its SPDX identifier, as source files have them."""
+    for name in dict.fromkeys(name for name, *_ in (*TEMPLATES, *LONG_TEMPLATES)):
+        for form in ("", "-only", "-or-later") if "GPL" in name else ("",):
+            yield name, f"SPDX-License-Identifier: {name}{form}"
+
+
 @cache
 def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple]]:
-    """One compressor without dictionary, and each template with its own, words and naming words."""
+    """One compressor without dictionary; each template's name, words, naming words, size class and own compressor."""
     short = [(name, {m.group().lower() for m in _WORD.finditer(text) if _NAMES.search(m.group())} - _PLAIN, text)
-             for name, text in TEMPLATES]
+             for name, text in (*TEMPLATES, *_identifier_lines())]
     own = []
     for name, naming, text in short + [(name, set(naming.split()), text) for name, naming, text in LONG_TEMPLATES]:
         raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         raw.precompute_compress(level=3)
-        own.append((name, [word for *_, word in _words(text)], naming, zstandard.ZstdCompressor(dict_data=raw)))
+        size = next(size for size in _SIZES if len(text) <= size)
+        own.append((name, [word for *_, word in _words(text)], naming, size, zstandard.ZstdCompressor(dict_data=raw)))
     return zstandard.ZstdCompressor(level=3), own
 
 
-def _blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around all words of licensing; each notice is whole in one of them."""
+def _blocks(text: str, size: int) -> Iterator[tuple[int, int]]:
+    """Stretches around all words of licensing; each notice worded like a template of this size is whole in one."""
+    reach = 3 * size // 2  # other words, line breaks and comment signs take room, too
     start = stop = 0
     for match in _SPEAKS_OF_LICENCE.finditer(text):
-        if match.start() - _REACH > stop:
+        if match.start() - reach > stop:
             if stop:
-                yield start, stop
-            start = match.start() - _REACH
-        stop = match.end() + _REACH
-        while stop - start > 4 * _REACH:
-            yield start, start + 3 * _REACH
-            start += 2 * _REACH
+                yield max(start, 0), stop
+            start = match.start() - reach
+        stop = match.end() + reach
+        while stop - start > 4 * reach:
+            yield max(start, 0), start + 3 * reach
+            start += 2 * reach
     if stop:
-        yield start, stop
+        yield max(start, 0), stop
 
 
 def find_notices(text: str) -> list[tuple[int, int, str, int, str]]:
@@ -101,13 +110,17 @@ def find_notices(text: str) -> list[tuple[int, int, str, int, str]]:
     """
     plain, templates = _compressors()
     found = set()
-    for start, stop in _blocks(text):
-        start = max(start, 0)
-        spans = _words(text[start:stop])
-        words = [word for *_, word in spans]
-        for i, (_, wanted, naming, _) in enumerate(templates):
-            found |= {(start + spans[first][0], start + spans[last - 1][1], i, missing, extra)
-                      for first, last, missing, extra in _matches(wanted, naming, words)}
+    for size in _SIZES:
+        own = [(i, template) for i, template in enumerate(templates) if template[3] == size]
+        for start, stop in _blocks(text, size):
+            spans = _words(text[start:stop])
+            words = [word for *_, word in spans]
+            raw = text[start:stop].encode()
+            alone = len(plain.compress(raw))
+            savings = [(len(template[-1].compress(raw)) - alone, i) for i, template in own]
+            for i in [i for more, i in sorted(savings) if more < 0]:
+                found |= {(start + spans[first][0], start + spans[last - 1][1], i, missing, extra)
+                          for first, last, missing, extra in _matches(*templates[i][1:3], words)}
     ranked = []
     for start, end, i, missing, extra in found:
         raw, (name, *_, own) = text[start:end].encode(), templates[i]

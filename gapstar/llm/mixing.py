@@ -8,15 +8,17 @@ which its documents are sampled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapstar.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from gapstar.llm.hashing import StretchHasher
 from gapstar.llm.memo import chunks
 from gapstar.llm.shingles import word_hashes
@@ -27,17 +29,23 @@ TOPICS = 8
 Targets = dict[str, dict[str | None, float]]
 
 
-def tokens_and_topic(text: Column) -> Column:
-    """Struct of ``n_tokens`` (words) and ``topic``, a number that texts with like long words share.
+@lru_cache(maxsize=1)
+def _encoding(ranks_file: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
+
+
+def tokens_and_topic(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
+    """Struct of ``n_tokens``, as byte-level BPE gives them, and ``topic``, a number that texts with like long words share.
 
     Each long word votes by its hash; the signs of the sums name one of ``TOPICS`` sectors.  Null
     and empty texts have no tokens and the topic 0.
     """
+    shared = spark.sparkContext.broadcast(ranks_file)
     bits = np.arange(TOPICS.bit_length() - 1, dtype="uint64")
 
     @F.pandas_udf("n_tokens long, topic string")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hasher = StretchHasher()
+        hasher, encode = StretchHasher(), _encoding(shared.value).encode_ordinary
         for batch in batches:
             tokens, topics = [], []
             for texts in chunks(batch):
@@ -45,7 +53,7 @@ def tokens_and_topic(text: Column) -> Column:
                 votes = ((words[:, None] >> bits) & np.uint64(1)).astype("int64") * 2 - 1
                 sums = np.zeros((len(texts), len(bits)), "int64")
                 np.add.at(sums, np.repeat(np.arange(len(texts)), counts), votes * (sizes > 5)[:, None])
-                tokens += counts.tolist()
+                tokens += [len(encode(text)) for text in texts]
                 topics += ((sums > 0) << bits.astype("int64")).sum(axis=1).astype(str).tolist()
             yield pd.DataFrame({"n_tokens": tokens, "topic": topics})
 
