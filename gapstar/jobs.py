@@ -11,7 +11,6 @@ the driver apart from small summaries such as row counts.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +54,12 @@ def _store(spark: SparkSession, purpose: str, **tables: DataFrame) -> dict[str,
 
 
 def _folder(spark: SparkSession, purpose: str, output: str | None) -> str:
-    """A new folder for one warehouse run, below ``output`` if given; it is logged.
+    """The folder of one warehouse run; it is logged.
 
-    Runs below ``output`` are named by their start in UTC, so the last in order is the newest.
+    Runs with the same ``output`` replace each other: ``warehouse.current_table(spark, f"{output}/{purpose}", name)``
+    reads a table of the newest complete one.
     """
-    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    folder = f"{output.rstrip('/')}/{purpose}-{started}" if output else scratch_path(spark, purpose)
+    folder = wh.next_run(spark, f"{output.rstrip('/')}/{purpose}") if output else scratch_path(spark, purpose)
     log.info("%s: tables are in %s", purpose, folder)
     return folder
 
