@@ -50,7 +50,7 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal_data.BASE_KINDS),
                         F.sha2(joined("found.base").cast("binary"), 256).alias("base_sha256"),
-                        joined("found.spans").alias("spans"))
+                        joined("found.spans").alias("spans"), F.size("found.spans").cast("long").alias("n_spans"))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The patterns find e-mail addresses, IP addresses, card numbers and international phone numbers by
 fixed rules.  The random field scores whole spans (how many digits, which shape, what stands before)
 and a dynamic program over spans of bounded length chooses boundaries and kinds together.  It adds
-what the rules miss: passwords, access keys and tokens (kind ``secret``) and phone numbers without a
-country code.  Spans of the rules always stay; a span of the field that touches one is dropped.
+what the rules miss: passwords, access keys and tokens (kind ``secret``), bank accounts (``account``),
+social security numbers (``national_id``) and phone numbers without a country code.  Spans of the rules always stay; a span of the field that touches one is dropped.
 
 The field is trained here on made-up sentences.  Offsets count code points, ends are exclusive.
 Null and empty texts have no spans.
@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret")
+KINDS = (*BASE_KINDS, "secret", "account", "national_id")
 
 Span = tuple[int, int, str]
 
@@ -34,6 +34,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -41,6 +42,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def is_account(span: str) -> bool:
+    """Whether an international bank account number's check digits hold; blanks in it are allowed."""
+    solid = span.replace(" ", "")
+    return bool(_ACCOUNT.fullmatch(solid)) and int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Starts from each @ rather than from each letter, so long words take no longer than others."""
     done, at = 0, text.find("@")
@@ -92,8 +99,12 @@ CONTEXT = 40
 BLOCK = 4096
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-_TRIGGER = re.compile(r"[0-9@]+")
+# a password may have neither digit nor @, so its name counts, too
+_TRIGGER = re.compile(r"[0-9@]+|(?:password|passwd|pwd)=[\"']?(?=[^\W_])", re.IGNORECASE)
+_PASSWORD_NAME = re.compile(r"(?:password|passwd|pwd)=[\"']?$", re.IGNORECASE)
 _NATIONAL_PHONE = re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}")
+_TRUNK_PHONE = re.compile(r"\(?0[0-9]{2,4}\)?[ -][0-9]{3,4}[ -]?[0-9]{3,4}")
+_NATIONAL_ID = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
 _EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 _ADDRESS = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
 _SECRET_WORD = re.compile(r"(?:password|passwd|pwd|token|secret|key)\W{1,5}$", re.IGNORECASE)
@@ -113,10 +124,11 @@ def _features(text: str, start: int, end: int) -> list[float]:
         1.0, count < 7, 7 <= count < 9, 9 <= count < 12, 12 <= count < 20, count >= 20,
         letters, not solid, " " in span, span[0] == "+", "@" in span,
         "@" in span and bool(_EMAIL.fullmatch(span)), span.count(".") == 3 and bool(_ADDRESS.fullmatch(span)),
-        count == 10 and bool(_NATIONAL_PHONE.fullmatch(span)),
+        count == 10 and bool(_NATIONAL_PHONE.fullmatch(span)), 10 <= count < 12 and bool(_TRUNK_PHONE.fullmatch(span)),
         not letters and 12 <= count < 20 and passes_luhn("".join(digits)),
+        count == 9 and bool(_NATIONAL_ID.fullmatch(span)), letters and len(span) >= 15 and span[:2].isupper() and is_account(span),
         solid and letters and count > 1 and len(span) >= 8, long and bool(_HEX.fullmatch(span)), long and bool(_ACCESS_KEY.fullmatch(span)),
-        bool(_SECRET_WORD.search(text[max(0, start - 20):start])),
+        bool(_SECRET_WORD.search(text[max(0, start - 20):start])), bool(_PASSWORD_NAME.search(text[max(0, start - 10):start])),
         before.isalnum() or before in ("-", ".", "+", "@", "_") and before != "",
         after.isalnum() or after in ("-", "@", "_") and after != "",
     ]
@@ -136,7 +148,7 @@ class SpanField:
         for first, (start, _) in enumerate(tokens[:starts]):
             if not (text[start].isalnum() or text[start] in "+("):
                 continue
-            known = False
+            known = bool(_PASSWORD_NAME.search(text[max(0, start - 10):start]))
             for last in range(first, min(first + LONGEST_SPAN, len(tokens))):
                 end = tokens[last][1]
                 known = known or bool(_TRIGGER.search(text, tokens[last][0], end))
@@ -249,9 +261,18 @@ def _made_up_sentences(count: int, seed: int = 3) -> Iterator[tuple[str, list[Sp
         body = "4" + number(14)
         return next(body + last for last in "0123456789" if passes_luhn(body + last))
 
+    def no_card() -> str:
+        body = number(int(random.integers(12, 19)))
+        return next(body + last for last in "0123456789" if not passes_luhn(body + last))
+
     def secret() -> str:
         return some(hexes, 16, 40) + "7a"
 
+    def account(blanks: bool) -> str:
+        body = some(capitals[:20], 4, 4) + number(14)
+        found = next(a for check in range(100) if is_account(a := f"GB{check:02}{body}"))
+        return " ".join(found[i:i + 4] for i in range(0, len(found), 4)) if blanks else found
+
     kinds = [
         ("email", lambda: f"{some(letters, 3, 8)}.{number(2)}@{some(letters, 3, 6)}{number(1)}.example.com", ""),
         ("ip", lambda: ".".join(str(n) for n in random.integers(1, 256, 4)), ""),
@@ -259,7 +280,12 @@ def _made_up_sentences(count: int, seed: int = 3) -> Iterator[tuple[str, list[Sp
         ("phone", lambda: f"+1 ({number(3)}) 555-{number(4)}", ""),
         ("phone", lambda: f"({number(3)}) 555-{number(4)}", ""),
         ("phone", lambda: f"{number(3)}-555-{number(4)}", ""),
+        ("phone", lambda: f"0{number(2)} {number(4)} {number(4)}", ""),
+        ("national_id", lambda: f"{number(3)}-{number(2)}-{number(4)}", ""),
+        ("account", lambda: account(False), ""),
+        ("account", lambda: account(True), ""),
         ("secret", secret, "password="),
+        ("secret", lambda: some(letters, 6, 14), "password="),
         ("secret", secret, 'token = "'),
         ("secret", lambda: some(letters, 4, 6) + number(5), "password: "),
         ("secret", lambda: "AKIA" + some(capitals, 16, 16), ""),
@@ -267,6 +293,9 @@ def _made_up_sentences(count: int, seed: int = 3) -> Iterator[tuple[str, list[Sp
         (None, lambda: f"version {random.integers(1, 9)}.{random.integers(0, 9)}.{number(2)}", ""),
         (None, lambda: f"{random.integers(1, 900)},{number(3)} items", ""),
         (None, lambda: "order " + number(int(random.integers(5, 15))), ""),
+        (None, no_card, ""),
+        (None, no_card, ""),
+        (None, lambda: some(capitals, 2, 4) + number(int(random.integers(4, 9))), ""),
         (None, lambda: some(letters, 2, 5) + number(2), ""),
         (None, lambda: f"{number(2)}:{number(2)} to {number(2)}:{number(2)}", ""),
         (None, lambda: f"{number(3)} {number(3)} {number(3)}", ""),
@@ -274,7 +303,7 @@ def _made_up_sentences(count: int, seed: int = 3) -> Iterator[tuple[str, list[Sp
     ]
     for i in range(count):
         text, spans = "", []
-        for kind, make, lead in [kinds[(i + j * int(random.integers(1, 18))) % len(kinds)] for j in range(1 + i % 2)]:
+        for kind, make, lead in [kinds[(i + j * int(random.integers(1, len(kinds)))) % len(kinds)] for j in range(1 + i % 2)]:
             text += " ".join(some(letters, 2, 8) for _ in range(random.integers(1, 4))) + " " + lead
             value = make()
             if kind:
@@ -284,7 +313,7 @@ def _made_up_sentences(count: int, seed: int = 3) -> Iterator[tuple[str, list[Sp
 
 
 @lru_cache(maxsize=1)
-def trained_field(sentences: int = 240, epochs: int = 12) -> SpanField:
+def trained_field(sentences: int = 360, epochs: int = 12) -> SpanField:
     """Fit the weights by stochastic ascent of the likelihood of made-up sentences."""
     field, examples = SpanField(), []
     for text, spans in _made_up_sentences(sentences):

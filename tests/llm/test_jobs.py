@@ -20,7 +20,8 @@ DOCUMENTS = [
 COLUMNS = {
     jobs.embedding_near_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     jobs.token_ids: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
-    jobs.personal_data_spans: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string",
+    jobs.personal_data_spans: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, "
+                              "spans string, n_spans bigint",
     jobs.source_mix: "doc_id bigint, source string, lang string, n_tokens bigint, probability double, sampled boolean",
     jobs.document_near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
     jobs.fingerprint_response: "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
@@ -72,6 +73,7 @@ def test_values(results):
         assert tuple(rows["token_ids"][doc])[1:4] == (len(ids), _digest(",".join(map(str, ids))), _digest(text or ""))
         assert rows["source_mix"][doc].n_tokens == len(ids)
         assert rows["personal_data_spans"][doc].base_sha256 == _digest(",".join(f"{kind}:{a}:{b}" for a, b, kind in base))
+        assert rows["personal_data_spans"][doc].n_spans == (2 if doc == 5 else 0)
         shard = rows["document_shards"][doc]
         assert (shard["size"], shard.text_crc32) == (len((text or "").encode()) + 16, zlib.crc32((text or "").encode()))
         assert rows["document_token_counts"][doc].n_bytes == len((text or "").encode())

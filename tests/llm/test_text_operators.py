@@ -109,6 +109,40 @@ def test_field_on_unseen_sentences():
     assert sum(field.decode(text) == spans for text, spans in sentences) >= 0.95 * len(sentences)
 
 
+@pytest.mark.parametrize("text, wanted", [
+    # invented numbers and passwords; the accounts are the public examples of their format
+    ("call 020 7946 0958 today", [("020 7946 0958", "phone")]), ("it is 123-45-6789, thanks", [("123-45-6789", "national_id")]),
+    ("pay to GB29 NWBK 6016 1331 9268 19 now", [("GB29 NWBK 6016 1331 9268 19", "account")]),
+    ("DE89370400440532013000", [("DE89370400440532013000", "account")]), ("password=hunterhunter ok", [("hunterhunter", "secret")]),
+    # wrong check digits, and words about passwords
+    ("pay to GB29 NWBK 6016 1331 9268 18 now", []), ("number 2123465659789240 here", []), ("the password is good", []), ("", []),
+])
+def test_kinds_that_only_the_field_finds(text, wanted):
+    base, spans = personal_data.find_spans(personal_data.trained_field(), text)
+    assert base == [] and [(text[a:b], kind) for a, b, kind in spans] == wanted
+
+
+@pytest.mark.parametrize("text", ["x 212-555-0199 y", "pwd=abcdefgh 12", "a@b 1.2.3.4", "no entity"])
+def test_decoding_equals_the_best_of_all_segmentations(text):
+    field = personal_data.trained_field()
+    count, spans, features = field.candidates(text)
+    scores = features @ field.weights if spans else features
+
+    def ways(at, before):
+        if at == count:
+            yield 0.0, []
+            return
+        for score, found in ways(at + 1, 0):
+            yield field.follows[before, 0] + score, found
+        for (first, after, start, end), own in zip(spans, scores):
+            if first == at:
+                for kind, name in enumerate(personal_data.KINDS, 1):
+                    for score, found in ways(after, kind):
+                        yield field.follows[before, kind] + own[kind - 1] + score, [(start, end, name), *found]
+
+    assert field.decode(text) == max(ways(0, 0), key=lambda way: way[0])[1]
+
+
 def test_language_on_unseen_texts(spark):
     words = {"en": "the and of with from this that house river", "de": "der und nicht mit von dieser haus fluss straße",
              "fr": "les une dans avec être où maison rivière très"}
