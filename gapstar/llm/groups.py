@@ -26,6 +26,7 @@ def hub_members(keys: DataFrame, merge: bool = False) -> DataFrame:
     With ``merge``, keys whose rows belong to smaller hubs, too, move to the smallest of these.  That
     makes one group of a family whose members share many different keys.
     """
+    keys = keys.where("key is not null").repartition("key")  # one shuffle, for counting and for joining
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     # most keys are nobody else's; those that are left are few, and stored as they are used several times
     tied = stored(keys.join(hubs.where("hub < last").select("key", "hub").hint("merge"), "key"), "key_groups")
