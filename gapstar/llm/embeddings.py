@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gapstar.llm.components import component_lows
 from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, hub_members, lowest_reachable,
-                                paired_blocks)
+                                paired_blocks, shared_keys)
 from gapstar.llm.lattice import LatticeHash
 from gapstar.llm.storage import stored
 
@@ -58,7 +58,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
                .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     classes = stored(classes, "near_duplicate_vectors")
     keys = classes.select("node", "embedding").mapInPandas(_cell_keys, "key long, node long").distinct()
-    members = stored(hub_members(keys), "near_duplicate_vectors")
+    members = stored(hub_members(shared_keys(keys)), "near_duplicate_vectors")
     hubs = members.groupBy("node").agg(F.collect_list("hub").alias("hubs"))  # at most one for each cell looked up
 
     def compare(group: pd.DataFrame) -> pd.DataFrame | None:

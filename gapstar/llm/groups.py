@@ -20,21 +20,25 @@ from gapstar.llm.storage import stored
 BLOCK_ROWS = 512
 
 
-def hub_members(keys: DataFrame, merge: bool = False) -> DataFrame:
-    """Distinct (hub, node): who shares a key with whom.  ``keys`` has columns ``key`` and ``node``.
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Stored (key, node, hub) of keys that several nodes have.  ``keys`` has columns ``key`` and ``node``."""
+    keys = keys.where("key is not null").repartition("key")  # one shuffle, for counting and for joining
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    # most keys are nobody else's; those that are left are few, and stored as they are used several times
+    return stored(keys.join(hubs.where("hub < last").select("key", "hub").hint("merge"), "key"), "key_groups")
+
+
+def hub_members(shared: DataFrame, merge: bool = False) -> DataFrame:
+    """Distinct (hub, node): who shares a key with whom, from ``shared_keys``.
 
     With ``merge``, keys whose rows belong to smaller hubs, too, move to the smallest of these.  That
     makes one group of a family whose members share many different keys.
     """
-    keys = keys.where("key is not null").repartition("key")  # one shuffle, for counting and for joining
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    # most keys are nobody else's; those that are left are few, and stored as they are used several times
-    tied = stored(keys.join(hubs.where("hub < last").select("key", "hub").hint("merge"), "key"), "key_groups")
     if merge:
-        smallest = tied.groupBy("node").agg(F.min("hub").alias("smallest"))
-        moved = tied.join(smallest, "node").groupBy("key").agg(F.min("smallest").alias("hub"))
-        tied = tied.select("key", "node").join(moved, "key")
-    return tied.select("hub", "node").distinct()
+        smallest = shared.groupBy("node").agg(F.min("hub").alias("smallest"))
+        moved = shared.join(smallest, "node").groupBy("key").agg(F.min("smallest").alias("hub"))
+        shared = shared.select("key", "node").join(moved, "key")
+    return shared.select("hub", "node").distinct()
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
@@ -66,13 +70,17 @@ def dealt_blocks(members: DataFrame) -> DataFrame:
                     F.lit(0).alias("own")))
 
 
-def outsider_blocks(members: DataFrame, lows: DataFrame) -> DataFrame:
-    """For groups of several blocks: pair all members with those outside the group's main component.
+def outsider_blocks(members: DataFrame, shared: DataFrame, lows: DataFrame) -> DataFrame:
+    """For members of groups of several blocks: pair those who share a key but are not connected yet.
 
-    ``lows`` has the components known so far, as (node, low).  Groups that are connected already have
-    no rows in the result.
+    ``members`` are the groups that were dealt into blocks and ``lows`` the components known since, as
+    (node, low).  Merged groups may hold many unlike rows, so the rows of each single hub of ``shared``
+    are compared instead: all of them with those outside the hub's main component.  Hubs whose rows are
+    connected have no rows in the result.
     """
-    large = members.join(_block_counts(members).where("blocks > 1"), "hub").join(lows, "node", "left")
+    dealt = members.join(_block_counts(members).where("blocks > 1"), "hub").select("node").distinct()
+    large = hub_members(shared).join(dealt, "node", "left_semi")
+    large = large.join(_block_counts(large), "hub").join(lows, "node", "left")
     large = large.withColumn("low", F.coalesce("low", "node"))
     parts = large.groupBy("hub", "low").agg(F.count("*").alias("rows"))
     rest = F.sum("rows") - F.max("rows")

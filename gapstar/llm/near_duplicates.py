@@ -9,7 +9,7 @@ common phrases seldom meet.  Two complete sets alike enough always have such a r
 of longer documents lack one about once in 10^7 pairs that are just alike enough, and less otherwise.
 
 Only groups are wanted, not all links.  Large families of near copies are therefore first linked up in
-small random blocks; after that only those members that are still apart are compared with all others.
+small random blocks; after that only those members that are still apart are compared with all that share a list with them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gapstar.llm.components import component_lows
 from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, dealt_blocks, hub_members,
-                                lowest_reachable, outsider_blocks)
+                                lowest_reachable, outsider_blocks, shared_keys)
 from gapstar.llm.hashing import StretchHasher, mix
 from gapstar.llm.memo import chunks
 from gapstar.llm.shingles import shingle_sets
@@ -125,9 +125,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         chosen = compare_blocks(placed.join(sketches, "node"), choose, "hub long, one int, other int, own int, node long")
         return compare_blocks(stored(chosen, "near_duplicates").join(texts, "node"), confirm, "node long, low long")
 
-    members = stored(hub_members(_candidate_keys(sets, percent), merge=True), "near_duplicates")
+    shared = shared_keys(_candidate_keys(sets, percent))
+    members = stored(hub_members(shared, merge=True), "near_duplicates")
     lows = component_lows(links(dealt_blocks(members)))
-    apart = stored(outsider_blocks(members, lows), "near_duplicates")
+    apart = stored(outsider_blocks(members, shared, lows), "near_duplicates")
     if not apart.isEmpty():
         lows = component_lows(lows.unionByName(links(apart)))
     lows = sets.select(*same, "node").join(lows, "node", "left")
