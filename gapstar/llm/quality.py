@@ -40,7 +40,8 @@ BOILERPLATE_WORDS = 25
 _SENTENCE_END = r"[.!?…。！？।۔։][\p{Pe}\p{Pf}\"'*_]*(\s|$)|[。！？]"
 _SEPARATOR = r"(^|\s)([|»«>›•·/\\~]|::|--?>)(?=\s|$)"
 _SIGN_RUN = r"[!?#*$%&|<>=_~^]{2,}"
-_STUTTER = r"(?<!\S)(\S+)(?:\s+\1(?!\S)){2,}"
+# The last quantifier gives nothing back: a plain one goes a call deeper for every repetition, until the stack is full.
+_STUTTER = r"(?<!\S)(\S+)(?:\s+\1(?!\S)){2,}+"
 _CAPITALS = r"(?<![\p{L}\p{N}])\p{Lu}{2,}(?![\p{Ll}])"
 
 

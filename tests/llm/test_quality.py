@@ -53,6 +53,12 @@ def test_line_faults(spark, line, fault):
     assert found == fault
 
 
+def test_line_of_one_word_repeated_many_times(spark):
+    text = "spam " * 200_000
+    found, = quality.judge_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (found.n_words, found.n_repeat_words, found.cleaned) == (200_000, 200_000, "")
+
+
 def test_documents_lose_failed_lines_and_go_if_little_is_left(spark):
     prose = "The old mill stood by the river for many years, and nobody knew who had built it."
     other = "In spring the water carried ice past the wheel, which turned slowly and with much noise."
