@@ -55,6 +55,7 @@ def sequential_key(
     expand_chunk: int = EXPAND_CHUNK,
     copies: str | None = None,
     expand: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering rows 1..n without gaps in ascending ``order``.
 
@@ -70,7 +71,9 @@ def sequential_key(
     multiplied them) and that column says how many rows each one stands for;
     such a row is numbered as that many consecutive keys and the column is
     dropped.  With ``expand=False`` it stays one row with its first key, for
-    callers that spread the keys themselves.
+    callers that spread the keys themselves.  ``tasks`` is the number of tasks that
+    buckets are dealt to; copies are then collapsed where their bucket is
+    numbered, which shuffles the rows once instead of twice.
 
     The key comes first, followed by the input columns unchanged.
     """
@@ -90,6 +93,12 @@ def sequential_key(
         grouped = df.select(*[F.col(f"`{c}`") for c in cols], F.col(f"`{copies}`").cast("long").alias("__n"))
         grouped = grouped.select("*", *derived)
         tiebreak = [F.col(f"`{c}`") for c in cols]
+    elif collapse_copies and tasks:
+        dealt = df.withColumn("__bk", F.struct(*[col_of(e).alias(n) for e, n in zip(bucket_exprs, b_names)]))
+        counted = dealt.repartition(tasks, "__bk").groupBy("__bk", *[F.col(f"`{c}`") for c in cols]).agg(
+            F.count(F.lit(1)).alias("__n"))
+        grouped = counted.select("*", *derived)
+        tiebreak = [F.col(f"`{c}`") for c in cols]
     elif collapse_copies:
         # Order and bucket are functions of the row, so they are added after
         # the copies are counted; partial aggregation folds copies map-side.
@@ -102,7 +111,8 @@ def sequential_key(
 
     # One struct names the bucket: it is never null and compares null fields
     # as equal, so the join below is null-safe on plain equality.
-    grouped = grouped.withColumn("__bk", F.struct(*b_names))
+    if "__bk" not in grouped.columns:
+        grouped = grouped.withColumn("__bk", F.struct(*b_names))
     in_bucket = Window.partitionBy("__bk").orderBy(*o_names, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -118,7 +128,8 @@ def sequential_key(
         F.col("__bk").alias("__bk_o"),
         F.coalesce(F.sum("__bn").over(offsets_window), F.lit(0)).alias("__off"),
     )
-    placed = running.join(offsets, F.col("__bk") == F.col("__bk_o"), "inner").withColumn(
+    # One short row per bucket: sent to all tasks, it saves shuffling every row again.
+    placed = running.join(F.broadcast(offsets), F.col("__bk") == F.col("__bk_o"), "inner").withColumn(
         "__start", F.col("__off") + F.col("__end") - F.col("__n") + 1
     )
 
@@ -128,6 +139,32 @@ def sequential_key(
     return expand_copies(keyed, key, "__n", expand_chunk)
 
 
+def reserve_keys(df: DataFrame, counts: Sequence[Column], order: Sequence[str], buckets: Sequence[str | Column],
+                 key: str) -> DataFrame:
+    """Reserve consecutive keys for several series of numbers in one pass over ``df``.
+
+    Keys run 1..n through the whole first series, then through the second, and so on; within a series they
+    follow ``order``.  ``counts`` says for each series how many keys a row takes in it, possibly none.  Adds the
+    array ``key``: the row's first key in each series.  ``buckets`` are as for :func:`sequential_key`.  Wide
+    rows are numbered this way before they are unpivoted, so that one row is shuffled instead of one per cell.
+    """
+    names = [f"__n{i}" for i in range(len(counts))]
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    bucket = F.struct(*[col_of(b).alias(f"__b{i}") for i, b in enumerate(buckets)])
+    counted = df.select(*cols, *[c.cast("long").alias(n) for c, n in zip(counts, names)], bucket.alias("__bk"))
+    in_bucket = Window.partitionBy("__bk").orderBy(*order, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.array(*[F.sum(n).over(in_bucket) - F.col(n) for n in names])
+    running = store(counted.select("*", before.alias("__before")), "numbering")
+
+    totals = running.groupBy("__bk").agg(*[F.sum(n).alias(n) for n in names])
+    per_series = totals.select("__bk", F.posexplode(F.array(*names)).alias("__series", "__total"))
+    earlier = Window.orderBy("__series", "__bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_series.select("__bk", F.struct("__series", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("n")).alias("__o"))
+    offsets = offsets.groupBy(F.col("__bk").alias("__bk_o")).agg(F.sort_array(F.collect_list("__o"))["n"].alias("__offsets"))
+    placed = running.join(F.broadcast(offsets), F.col("__bk") == F.col("__bk_o"))
+    return placed.select(*cols, F.zip_with("__before", "__offsets", lambda b, o: b + o + 1).alias(key))
+
+
 def expand_copies(df: DataFrame, key: str, copies: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, with consecutive keys from ``key`` on.
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from gapstar.functions.cells import METRIC_PLACEHOLDERS, parse_number, strip_outer, to_number
 from gapstar.operators.columns import keep_not_excluded, q, unpivot_cells, unpivot_present
-from gapstar.operators.keys import dimension_sorted, expand_copies, sequential_key, source_buckets
+from gapstar.operators.keys import dimension_sorted, expand_copies, reserve_keys, sequential_key, source_buckets
+from gapstar.sources.tables import store
 
 NAME = "Aziende_nel_Database"
 SECTOR = "Settore"
@@ -150,15 +151,22 @@ def fact_cells(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None =
     the column of that name counts them; collapsing the wide filings moves far
     fewer rows than collapsing the unpivoted facts would.
     """
+    ids = ["cod_azienda", "src_file", "src_line", *([copies] if copies is not None else [])]
+    return unpivot_present(held_filings(raw, excluded, entities, copies, metrics), ids, metrics, "nome", "valore", "__pos")
+
+
+def held_filings(raw: DataFrame, excluded: DataFrame, entities: DataFrame | None = None,
+                 copies: str | None = None, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The kept filings with their metrics as numbers, once for each company (``cod_azienda``) of their name.
+
+    With ``copies``, identical filings are one row, and the column of that name counts them.
+    """
     entities = entities if entities is not None else company_entities(raw, excluded)
     wide = wide_metrics(kept_filings(raw, excluded), lineage=True, metrics=metrics)
-    ids = ["cod_azienda", "src_file", "src_line"]
     if copies is not None:
         wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias(copies))
-        ids.append(copies)
     by_name = entities.select(F.col("nome").alias("__name"), F.col("id_azienda").alias("cod_azienda"))
-    joined = wide.join(by_name, q(NAME).eqNullSafe(F.col("__name")), "inner")
-    return unpivot_present(joined, ids, metrics, "nome", "valore", "__pos")
+    return wide.join(by_name, q(NAME).eqNullSafe(F.col("__name")), "inner")
 
 
 def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
@@ -167,25 +175,25 @@ def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
 
     Facts (see :func:`fact_cells`) are numbered by metric position, then source
     order, then company key; copies of a filing take consecutive keys.  Filings
-    are numbered before they go to the companies with their name: each reserves
-    a key for every company and copy, so the numbering sees none of the rows
-    that a name held by many companies multiplies into.
+    are numbered before they are unpivoted and go to the companies with their
+    name: each reserves a key for every reported metric, company and copy, so
+    only wide filings are shuffled.
     """
-    entities = entities if entities is not None else company_entities(raw, excluded)
+    entities = entities if entities is not None else store(company_entities(raw, excluded), "companies")
     wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
     wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias("__copies"))
     holders = entities.groupBy(F.col("nome").alias("__name")).agg(F.count(F.lit(1)).alias("__holders"))
     counted = wide.join(holders, q(NAME).eqNullSafe(F.col("__name"))).withColumn(
         "__facts", F.col("__copies") * F.col("__holders"))
-    cells = unpivot_present(counted, ["__name", "src_file", "src_line", "__copies", "__facts"], METRICS,
-                            "nome", "valore", "__pos")
-    numbered = sequential_key(cells, order=["__pos", "src_file", "src_line"], key="id_report",
-                              buckets=[F.col("__pos"), *source_buckets()], copies="__facts", expand=False)
+    reported = [F.when(q(m).isNotNull(), F.col("__facts")).otherwise(0) for m in METRICS]
+    numbered = reserve_keys(counted, reported, order=["src_file", "src_line"], buckets=source_buckets(), key="__keys")
     # One row per sector and region that a name was filed with.
     rank = F.row_number().over(Window.partitionBy("nome").orderBy("id_azienda")) - 1
     ranked = entities.select(F.col("nome").alias("__holder"), F.col("id_azienda").alias("cod_azienda"), rank.alias("__rank"))
-    facts = numbered.join(ranked, F.col("__name").eqNullSafe(F.col("__holder"))).withColumn(
-        "id_report", F.col("id_report") + F.col("__rank") * F.col("__copies"))
+    held = numbered.join(ranked, F.col("__name").eqNullSafe(F.col("__holder")))
+    facts = unpivot_present(held, ["cod_azienda", "__keys", "__rank", "__copies"], METRICS, "nome", "valore", "__pos").select(
+        "nome", "cod_azienda", "valore", "__copies",
+        (F.get("__keys", F.col("__pos") - 1) + F.col("__rank") * F.col("__copies")).alias("id_report"))
     return expand_copies(facts, "id_report", "__copies").select(
         "id_report", "nome", F.col("cod_azienda").cast("long"), "valore",
         report_year_key(year_dim).alias("cod_anno"),
