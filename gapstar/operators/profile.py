@@ -73,8 +73,9 @@ def column_stats(values: DataFrame) -> DataFrame:
 def category_lists(values: DataFrame, stats: DataFrame) -> DataFrame:
     """``pos, categories``: values of low-cardinality columns in order of first appearance."""
     small = stats.where(F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select("pos")
+    # One short row per column: without the broadcast all values of a column would meet in one task.
     return (
-        values.join(small, "pos", "left_semi")
+        values.join(F.broadcast(small), "pos", "left_semi")
         .groupBy("pos")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("first"), F.col("value")))).alias("__c"))
         .select("pos", F.transform("__c", lambda s: s["value"]).alias("categories"))
@@ -169,8 +170,9 @@ def domains(df: DataFrame) -> DataFrame:
     values = store(value_table(df, df.columns), "profile_values")
     small = column_stats(values).where(F.col("distinct_count").between(CATEGORY_MIN, CATEGORY_MAX)).select("pos")
     w = Window.partitionBy("pos").orderBy("first", "value")
+    # One short row per column: without the broadcast all values of a column would meet in one task.
     return (
-        values.join(small, "pos", "left_semi")
+        values.join(F.broadcast(small), "pos", "left_semi")
         .select("pos", "column_name", "value", F.row_number().over(w).alias("position"))
     )
 

@@ -26,3 +26,13 @@ def test_keys_of_several_series(spark):
     df = spark.createDataFrame(rows, "src_file string, src_line long, x long, y long")
     found = keys.reserve_keys(df, [F.col("x"), F.col("y")], ["src_file", "src_line"], keys.source_buckets(lines_per_bucket=4), "k")
     assert {r.src_line: r.k for r in found.collect()} == {5: [1, 5], 2: [2, 6], 9: [2, 7], 1: [4, 10]}
+
+
+def test_values_of_a_column_do_not_meet_in_one_task(spark, raw):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the table were too large for Spark to guess that few columns stay
+    try:
+        assert "SortMergeJoin" not in plan(profile.domains(raw))
+    finally:
+        spark.conf.set(threshold, before)
