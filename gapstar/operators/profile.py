@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from gapstar.functions.cells import clean_text, parse_number
 from gapstar.operators.columns import q
-from gapstar.sources.tables import store
+from gapstar.sources.tables import store, tasks_for
 
 CATEGORY_MIN = 2
 CATEGORY_MAX = 9
@@ -177,9 +177,12 @@ def domains(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_summary(df: DataFrame) -> DataFrame:
-    """``row_count, distinct_rows, repeated_rows, extra_copies`` over full rows."""
-    per_row = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+def duplicate_summary(df: DataFrame, place: Sequence[str] = ("src_file", "src_line")) -> DataFrame:
+    """``row_count, distinct_rows, repeated_rows, extra_copies`` over full rows.
+
+    Rows are dealt out by their columns ``place``, which copies share, to as many tasks as the table needs.
+    """
+    per_row = df.repartition(tasks_for(df), *[q(c) for c in place]).groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),

@@ -36,3 +36,9 @@ def test_values_of_a_column_do_not_meet_in_one_task(spark, raw):
         assert "SortMergeJoin" not in plan(profile.domains(raw))
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_repeated_rows_are_compared_in_more_tasks_for_larger_tables(raw):
+    found = profile.duplicate_summary(raw)
+    assert "hashpartitioning(src_file" in plan(found) and ", 32)" in plan(found)
+    assert tuple(found.first()) == (310, 300, 10, 10)
