@@ -42,3 +42,9 @@ def test_repeated_rows_are_compared_in_more_tasks_for_larger_tables(raw):
     found = profile.duplicate_summary(raw)
     assert "hashpartitioning(src_file" in plan(found) and ", 32)" in plan(found)
     assert tuple(found.first()) == (310, 300, 10, 10)
+
+
+def test_enrolment_totals_are_compared_in_more_tasks_for_larger_tables(raw):
+    found = enrolment.enrolment_totals_check(raw)
+    assert ", 32)" in plan(found)
+    assert found.first().total == sum(range(2, 302))
