@@ -48,3 +48,12 @@ def test_enrolment_totals_are_compared_in_more_tasks_for_larger_tables(raw):
     found = enrolment.enrolment_totals_check(raw)
     assert ", 32)" in plan(found)
     assert found.first().total == sum(range(2, 302))
+
+
+def test_rows_are_numbered_in_more_tasks_for_larger_tables(raw, monkeypatch):
+    stored = []
+    monkeypatch.setattr(keys, "store", lambda df, purpose: stored.append(plan(df)) or tables.store(df, purpose))
+    found = enrolment.sequential_row_key(raw).orderBy("row_key").collect()
+    assert ", 32)" in stored[0]
+    assert [r.row_key for r in found] == list(range(1, 311))
+    assert [r.src_line for r in found] == sorted(r.src_line for r in found)
