@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.operators.columns import q
-from gapstar.operators.keys import dimension_sorted, max_key, sequential_key, source_buckets
+from gapstar.operators.columns import q, unpivot_present
+from gapstar.operators.keys import dimension_sorted, expand_copies, max_key, reserve_keys, sequential_key, source_buckets
 from gapstar.plans import company as co
 from gapstar.sources.tables import complete_parts, read_written, write_table
 
@@ -95,10 +95,14 @@ def load_delivery(spark: SparkSession, filings: DataFrame, excluded: DataFrame,
     sectors = before["ateco"].unionByName(
         add("ateco", _new_members(new, co.SECTOR, before["ateco"], "id_ateco", "settore")))
     companies = add("aziende", _new_companies(new, excluded, before["aziende"], sectors, regions))
-    cells = co.fact_cells(new, excluded, before["aziende"].unionByName(companies), copies="__copies").unionByName(
-        co.fact_cells(before["filings"], excluded, companies, copies="__copies"))
-    ranked = sequential_key(cells, order=["__pos", "src_file", "src_line", "cod_azienda"], key="__rank",
-                            buckets=[F.col("__pos"), *source_buckets()], copies="__copies")
+    # Few earlier filings share a name with a new company; only these are cleaned again.
+    renewed = before["filings"].join(companies.select(F.col("nome").alias("__new")), q(co.NAME).eqNullSafe(F.col("__new")), "left_semi")
+    held = co.held_filings(new, excluded, before["aziende"].unionByName(companies), copies="__copies").unionByName(
+        co.held_filings(renewed, excluded, companies, copies="__copies"))
+    reported = [F.when(q(m).isNotNull(), F.col("__copies")).otherwise(0) for m in co.METRICS]
+    numbered = reserve_keys(held, reported, order=["src_file", "src_line", "cod_azienda"], buckets=source_buckets(), key="__keys")
+    facts = unpivot_present(numbered, ["cod_azienda", "__keys", "__copies"], co.METRICS, "nome", "valore", "__pos")
+    ranked = expand_copies(facts.withColumn("__rank", F.get("__keys", F.col("__pos") - 1)), "__rank", "__copies")
     add("report_dnf", ranked.select(
         (max_key(before["report_dnf"], "id_report") + F.col("__rank")).alias("id_report"), "nome", "cod_azienda", "valore",
         co.report_year_key(year_dim).alias("cod_anno")))
