@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gapstar.functions.cells import cell_flag, cell_value, composite_label, legacy_cell_value, split_key
 from gapstar.operators.columns import MissingColumnError, q, unpivot_cells, year_columns
-from gapstar.operators.keys import dimension_first_seen, sequential_key, source_buckets
+from gapstar.operators.keys import dimension_first_seen, expand_copies, sequential_key, source_buckets
 from gapstar.sources.tables import stored_version, write_next_version
 
 log = logging.getLogger(__name__)
@@ -137,19 +137,20 @@ def indicator_fact(
         .join(methods.select(F.col("label").alias("__al"), "id_aggr"), F.col("__method") == F.col("__al"), "left")
         .withColumn("nome", F.concat_ws("_", F.coalesce(F.col("geo"), F.lit("NA")), "__measure", "__method"))
     )
-    long = _long_cells(keyed, ["nome", "id_misura", "id_aggr", "geo", "src_file", "src_line", "__copies"])
+    # Every series has a cell for each year, so years are numbered alike: one after the other, from the wide rows.
+    rows = keyed.withColumn("__rows", F.col("__copies"))
+    first = sequential_key(rows, order=["src_file", "src_line"], key="__first", buckets=source_buckets(), copies="__rows",
+                           expand=False)
+    per_year = first.agg(F.max(F.col("__first") + F.col("__copies") - 1)).scalar()
+    years = sorted(year for _, year in series_years(raw))
+    rank = F.array_position(F.array(*[F.lit(int(y)) for y in years]), F.col("anno")) - 1
+    long = _long_cells(first, ["nome", "id_misura", "id_aggr", "geo", "__first", "__copies"])
     value = legacy_cell_value("__cell") if legacy else cell_value("__cell")
     cells = long.select(
         F.col("anno").cast("int").alias("anno"), "nome", "id_misura", "id_aggr", value.alias("valore"), "geo",
-        *([] if legacy else [cell_flag("__cell").alias("flag")]), "src_file", "src_line", "__copies",
+        *([] if legacy else [cell_flag("__cell").alias("flag")]), "__first", "__copies",
     ).join(year_lookup(year_dim), F.col("anno") == F.col("__year"), "left")
-    numbered = sequential_key(
-        cells.drop("__year"),
-        order=["anno", "src_file", "src_line"],
-        key="id_observation",
-        buckets=[F.col("anno"), *source_buckets()],
-        copies="__copies",
-    )
+    numbered = expand_copies(cells.withColumn("id_observation", F.col("__first") + rank * per_year), "id_observation", "__copies")
     out = numbered.select(
         "id_observation", "nome", F.col("id_misura").cast("long").alias("cod_misura"), "cod_anno",
         F.col("id_aggr").cast("long").alias("cod_aggr"), "valore", "geo", *([] if legacy else ["flag"]),
