@@ -56,7 +56,7 @@ def test_line_faults(spark, line, fault):
 def test_line_of_one_word_repeated_many_times(spark):
     text = "spam " * 200_000
     found, = quality.judge_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
-    assert (found.n_words, found.n_repeat_words, found.cleaned) == (200_000, 200_000, "")
+    assert (found.n_words, found.n_repeat_words, found.kept) == (200_000, 200_000, False)
 
 
 def test_documents_lose_failed_lines_and_go_if_little_is_left(spark):
