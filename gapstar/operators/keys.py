@@ -151,7 +151,9 @@ def reserve_keys(df: DataFrame, counts: Sequence[Column], order: Sequence[str],
     names = [f"__n{i}" for i in range(len(counts))]
     cols = [F.col(f"`{c}`") for c in df.columns]
     bucket = F.struct(*[col_of(b).alias(f"__b{i}") for i, b in enumerate(buckets)])
-    counted = df.select(*cols, *[c.cast("long").alias(n) for c, n in zip(counts, names)], bucket.alias("__bk"))
+    # Counts are worked out where the bucket is numbered, so they are not shuffled with the rows.
+    dealt = df.select(*cols, bucket.alias("__bk")).repartition("__bk")
+    counted = dealt.select("*", *[c.cast("long").alias(n) for c, n in zip(counts, names)])
     in_bucket = Window.partitionBy("__bk").orderBy(*order, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.array(*[F.sum(n).over(in_bucket) - F.col(n) for n in names])
     running = store(counted.select("*", before.alias("__before")), "numbering")

@@ -57,3 +57,13 @@ def test_rows_are_numbered_in_more_tasks_for_larger_tables(raw, monkeypatch):
     assert ", 32)" in stored[0]
     assert [r.row_key for r in found] == list(range(1, 311))
     assert [r.src_line for r in found] == sorted(r.src_line for r in found)
+
+
+def test_counts_are_not_shuffled_with_the_rows_that_reserve_keys(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(keys, "store", lambda df, purpose: stored.append(
+        df._jdf.queryExecution().executedPlan().toString()) or tables.store(df, purpose))
+    df = spark.createDataFrame([("a.csv", 1, 2)], "src_file string, src_line long, x long")
+    keys.reserve_keys(df, [F.col("x") * 3], ["src_file", "src_line"], keys.source_buckets(), "k")
+    numbered, shuffled = stored[0].split("Exchange")
+    assert "__n0" in numbered and "__n0" not in shuffled
