@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapstar.functions.cells import METRIC_PLACEHOLDERS, parse_number, strip_outer, to_number
@@ -176,24 +176,21 @@ def company_fact(raw: DataFrame, excluded: DataFrame, year_dim: DataFrame,
     Facts (see :func:`fact_cells`) are numbered by metric position, then source
     order, then company key; copies of a filing take consecutive keys.  Filings
     are numbered before they are unpivoted and go to the companies with their
-    name: each reserves a key for every reported metric, company and copy, so
-    only wide filings are shuffled.
+    name: each carries the keys of these companies and reserves a key for every
+    reported metric, company and copy, so only wide filings are shuffled.
     """
     entities = entities if entities is not None else store(company_entities(raw, excluded), "companies")
     wide = wide_metrics(kept_filings(raw, excluded), lineage=True)
     wide = wide.groupBy(*[q(c) for c in wide.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    holders = entities.groupBy(F.col("nome").alias("__name")).agg(F.count(F.lit(1)).alias("__holders"))
-    counted = wide.join(holders, q(NAME).eqNullSafe(F.col("__name"))).withColumn(
-        "__facts", F.col("__copies") * F.col("__holders"))
-    reported = [F.when(q(m).isNotNull(), F.col("__facts")).otherwise(0) for m in METRICS]
-    numbered = reserve_keys(counted, reported, order=["src_file", "src_line"], buckets=source_buckets(), key="__keys")
-    # One row per sector and region that a name was filed with.
-    rank = F.row_number().over(Window.partitionBy("nome").orderBy("id_azienda")) - 1
-    ranked = entities.select(F.col("nome").alias("__holder"), F.col("id_azienda").alias("cod_azienda"), rank.alias("__rank"))
-    held = numbered.join(ranked, F.col("__name").eqNullSafe(F.col("__holder")))
-    facts = unpivot_present(held, ["cod_azienda", "__keys", "__rank", "__copies"], METRICS, "nome", "valore", "__pos").select(
-        "nome", "cod_azienda", "valore", "__copies",
-        (F.get("__keys", F.col("__pos") - 1) + F.col("__rank") * F.col("__copies")).alias("id_report"))
+    # One company per sector and region that a name was filed with.
+    holders = entities.groupBy(F.col("nome").alias("__name")).agg(F.sort_array(F.collect_list("id_azienda")).alias("__holders"))
+    held = wide.join(holders, q(NAME).eqNullSafe(F.col("__name"))).drop("__name")
+    reported = [F.when(q(m).isNotNull(), F.col("__copies") * F.size("__holders")).otherwise(0) for m in METRICS]
+    numbered = reserve_keys(held, reported, order=["src_file", "src_line"], buckets=source_buckets(), key="__keys")
+    cells = unpivot_present(numbered, ["__holders", "__keys", "__copies"], METRICS, "nome", "valore", "__pos")
+    facts = cells.select("nome", "valore", "__copies", F.get("__keys", F.col("__pos") - 1).alias("__first"),
+                         F.posexplode("__holders").alias("__rank", "cod_azienda"))
+    facts = facts.withColumn("id_report", F.col("__first") + F.col("__rank") * F.col("__copies")).drop("__first", "__rank")
     return expand_copies(facts, "id_report", "__copies").select(
         "id_report", "nome", F.col("cod_azienda").cast("long"), "valore",
         report_year_key(year_dim).alias("cod_anno"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapstar.operators import keys, profile
-from gapstar.plans import enrolment
+from gapstar.plans import company, enrolment
 from gapstar.sources import tables
 
 RAW = "ANNO string, AteneoCOD string, AteneoNOME string, DESC_FoET2013 string, Sesso string, ISC bigint, src_file string, src_line long"
@@ -67,3 +67,18 @@ def test_counts_are_not_shuffled_with_the_rows_that_reserve_keys(spark, monkeypa
     keys.reserve_keys(df, [F.col("x") * 3], ["src_file", "src_line"], keys.source_buckets(), "k")
     numbered, shuffled = stored[0].split("Exchange")
     assert "__n0" in numbered and "__n0" not in shuffled
+
+
+def test_numbered_filings_are_not_shuffled_to_their_companies(spark):
+    # made-up filings of a company in two sectors
+    columns = ", ".join(f"`{c}` string" for c in company.SOURCE_COLUMNS) + ", src_file string, src_line long"
+    raw = spark.createDataFrame([("A", sector, "R", *["1"] * 13, None, "a.csv", i) for i, sector in enumerate("xy")], columns)
+    years = spark.createDataFrame([(1, 2019)], "id_anno long, valore long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        facts = company.company_fact(raw, spark.createDataFrame([], "nome string"), years)
+        assert "SortMergeJoin" not in plan(facts) and facts.count() == 52
+    finally:
+        spark.conf.set(threshold, before)
