@@ -46,13 +46,15 @@ def file_headers(spark: SparkSession, path: str, sep: str, encoding: str) -> dic
 
 def _in_file_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the rows of each file in ``src_line``; neighbours that are copies of each other share a number."""
-    rows = store(rows.withColumn("__row", F.monotonically_increasing_id()), "delivered_files")
+    # Dealt out by file first, as the values to compare would otherwise be shuffled a second time beside the rows.
+    rows = rows.withColumn("__row", F.monotonically_increasing_id()).repartition("src_file")
     in_file = Window.partitionBy("src_file").orderBy("__block", "__row")
     values = F.struct(*[q(c) for c in columns])
     line = F.row_number().over(in_file).cast("long") + 1
     marked = rows.withColumn("__copy", F.coalesce(values.eqNullSafe(F.lag(values).over(in_file)), F.lit(False))).withColumn("__line", line)
     first = F.last(F.when(~F.col("__copy"), F.col("__line")), ignorenulls=True).over(in_file)
-    return marked.withColumn("src_line", first).select(*[q(c) for c in columns], "src_file", "src_line")
+    # Stored once numbered: later steps read the rows several times, and each would shuffle whole files again.
+    return store(marked.withColumn("src_line", first).select(*[q(c) for c in columns], "src_file", "src_line"), "delivered_files")
 
 
 def read_delivered(spark: SparkSession, path: str, standard: Callable[[list[str]], list[str | None]], columns: Sequence[str] | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapstar.operators import keys, profile
 from gapstar.plans import company, enrolment
 from gapstar.sources import tables
+from gapstar.sources.delivered import read_delivered
 
 RAW = "ANNO string, AteneoCOD string, AteneoNOME string, DESC_FoET2013 string, Sesso string, ISC bigint, src_file string, src_line long"
 
@@ -82,3 +83,10 @@ def test_numbered_filings_are_not_shuffled_to_their_companies(spark):
         assert "SortMergeJoin" not in plan(facts) and facts.count() == 52
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_delivered_rows_are_put_in_order_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x;y\n1;2\n1;2\n3;4\n")
+    rows = read_delivered(spark, str(tmp_path), lambda header: header)
+    assert "Window" not in plan(rows)
+    assert sorted(r.src_line for r in rows.collect()) == [2, 2, 4]
