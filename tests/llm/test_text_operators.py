@@ -155,6 +155,24 @@ def test_language_on_unseen_texts(spark):
     assert all(0 <= score <= 1 for _, score in found)
 
 
+def test_language_learns_from_every_text(spark):
+    # made-up word salads; only the labelled texts outside the start hold the words of the second kind
+    rows = [(" ".join(f"{w}{(i * k) % 7}" for k in range(1, 60)), lang)
+            for lang, words in {"en": ["river", "qxqx"], "de": ["fluss", "jyjy"]}.items() for w in words for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    known, counts = language._known(docs, 1_500, most=1.0)
+    known = known.withColumn("started", ~F.col("text").rlike("qxqx|jyjy"))
+    start = language._begin(known, counts, 1_500)
+    model, scores = language._teach(start, known, counts)
+    assert scores.sum() == 800  # each text that gave no start is scored, and none twice
+    unseen = [("qxqx1 qxqx5 " * 20, "en"), ("jyjy6 jyjy2 " * 20, "de")]
+
+    def right(model):
+        return [dict([found]).get(lang, 0) for found, (_, lang) in zip(model.predict([t for t, _ in unseen]), unseen)]
+
+    assert min(right(model)) > max(0.5, min(right(start)))
+
+
 def test_edit_response_equals_brute_force(spark, docs, monkeypatch):
     monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 3)
     found = {row.doc_id: row for row in fingerprints.edit_response(docs).collect()}
