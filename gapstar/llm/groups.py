@@ -19,6 +19,9 @@ from gapstar.llm.storage import stored
 
 BLOCK_ROWS = 512
 
+#: Slots, as a power of two, in which ``rows_of`` marks nodes: 8 MB of bits, however many nodes there are.
+SLOT_BITS = 26
+
 
 def shared_keys(keys: DataFrame) -> DataFrame:
     """Stored (key, node, hub) of keys that several nodes have.  ``keys`` has columns ``key`` and ``node``."""
@@ -96,6 +99,21 @@ def outsider_blocks(members: DataFrame, shared: DataFrame, lows: DataFrame) -> D
     return everyone.unionByName(outsiders).withColumn("other", -F.col("other"))
 
 
+def rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose ``node`` is in ``nodes``, and a few others, without shuffling ``rows``.
+
+    Nodes are marked in a bitmap by their hash, which every task gets.  Of long rows, a join then moves only
+    those that it is likely to need.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(1 << SLOT_BITS))
+    part, bit = F.shiftright(slot, 15).alias("__part"), slot.bitwiseAND(F.lit((1 << 15) - 1))
+    marked = nodes.select(part, bit.alias("__bit")).groupBy("__part").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.shiftright("__bit", 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = rows.withColumn("__bit", bit).withColumn("__part", part).join(F.broadcast(marked), "__part")
+    found = found.where(F.getbit(byte, (F.col("__bit") % 8).cast("int")) == 1)
+    return found.select(*rows.columns)
+
+
 def compare_blocks(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
     """Run ``compare`` on the rows of each pair of blocks; it may return nothing."""
 

@@ -34,13 +34,13 @@ class Memo(dict):
             self.update(zip(new, self.compute(new), strict=True))
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Group texts, null read as empty, into lists of about ``CHUNK_CHARS`` characters."""
+def chunks(texts: Iterable[str | None], size: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """Group texts, null read as empty, into lists of about ``size`` characters."""
     group, chars = [], 0
     for text in texts:
         group.append(text or "")
         chars += len(group[-1])
-        if chars >= CHUNK_CHARS:
+        if chars >= size:
             yield group
             group, chars = [], 0
     if group:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gapstar.llm.components import component_lows
 from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, dealt_blocks, hub_members,
-                                lowest_reachable, outsider_blocks, shared_keys)
+                                lowest_reachable, outsider_blocks, rows_of, shared_keys)
 from gapstar.llm.hashing import StretchHasher, mix
 from gapstar.llm.memo import chunks
 from gapstar.llm.shingles import shingle_sets
@@ -31,6 +31,9 @@ from gapstar.llm.storage import stored
 
 SKETCH = 48
 
+#: Characters that are hashed together.  Hashing takes over a hundred bytes for each.
+HASH_CHARS = 250_000
+
 
 def _split(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return np.split(hashes, np.cumsum(counts)[:-1])
@@ -43,7 +46,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
         hasher = StretchHasher()
         for batch in batches:
             sizes, sketches, sums = [], [], []
-            for texts in chunks(batch["text"]):
+            for texts in chunks(batch["text"], HASH_CHARS):
                 hashes, counts = shingle_sets(texts, width, hasher)
                 sets = _split(hashes, counts)
                 sizes += counts.tolist()
@@ -123,7 +126,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def links(placed: DataFrame) -> DataFrame:
         """Confirmed links between members that were placed in the same block."""
         chosen = compare_blocks(placed.join(sketches, "node"), choose, "hub long, one int, other int, own int, node long")
-        return compare_blocks(stored(chosen, "near_duplicates").join(texts, "node"), confirm, "node long, low long")
+        chosen = stored(chosen, "near_duplicates")
+        return compare_blocks(chosen.join(rows_of(texts, chosen), "node"), confirm, "node long, low long")
 
     shared = shared_keys(_candidate_keys(sets, percent))
     members = stored(hub_members(shared, merge=True), "near_duplicates")

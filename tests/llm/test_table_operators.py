@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gapstar.llm import mixing, shards
 from gapstar.llm.embeddings import near_duplicate_vectors
+from gapstar.llm.groups import rows_of
 from gapstar.llm.near_duplicates import near_duplicates
 
 
@@ -49,6 +50,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, width, block_rows
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_are_not_compared_are_not_shuffled(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("node"), F.lit("a text").alias("text"))
+    nodes = spark.range(0, 20_000, 7).select(F.col("id").alias("node"))
+    found = rows_of(texts, nodes)
+    ids = [row.node for row in found.collect()]
+    assert set(range(0, 20_000, 7)) <= set(ids) and len(ids) == len(set(ids)) < 2_900
+    assert found.columns == ["node", "text"] and "SortMergeJoin" not in found._jdf.queryExecution().toString()
+    assert rows_of(texts, nodes.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("text", ["two words", "now three words"])
 def test_single_text_shorter_than_a_shingle(spark, text):
     row, = near_duplicates(spark.createDataFrame([(7, text)], "doc_id long, text string"), 5).collect()
