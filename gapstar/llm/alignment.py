@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapstar.llm.byte_bpe import SPLIT_PATTERN
-from gapstar.llm.memo import chunks
+from gapstar.llm.memo import chunks, large_cache
 from gapstar.llm.storage import stored
 from gapstar.llm.token_counts import byte_letters
 
@@ -129,6 +129,7 @@ class Aligner:
         return measures, own, *links
 
 
+@large_cache
 @lru_cache(maxsize=1)
 def _aligner(byte_bpe_json: bytes, piece_model: bytes) -> Aligner:
     return Aligner(byte_bpe_json, piece_model)

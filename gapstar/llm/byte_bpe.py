@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.llm.memo import Memo, chunks
+from gapstar.llm.memo import Memo, chunks, large_cache
 
 #: How a text is cut into words before any merge; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -207,6 +207,7 @@ def _merge_pairs(ranks: dict[bytes, int]) -> Iterator[tuple[int, int]]:
             yield ranks[parts[0]] * 16777216 + ranks[parts[1]], rank
 
 
+@large_cache
 @lru_cache(maxsize=1)
 def _coder(vocabulary: tuple[bytes, bytes]) -> _Coder:
     return _Coder(vocabulary)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapstar.llm.memo import free_memory
 from gapstar.llm.storage import stored
 
 BLOCK_ROWS = 512
@@ -118,6 +119,7 @@ def compare_blocks(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFra
     """Run ``compare`` on the rows of each pair of blocks; it may return nothing."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_memory()
         rest = None
         for batch in batches:
             if rest is not None:

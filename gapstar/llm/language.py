@@ -23,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapstar.llm.memo import free_memory
+
 UNDETERMINED = "und"
 
 WINDOW = 256
@@ -239,6 +241,7 @@ def _teach(start: LanguageModel, known: DataFrame, counts: dict[str, int]) -> tu
     noisy = start.weights.shape[1] > len(start.languages)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_memory()
         part = TaskContext.get().partitionId()
         random = np.random.default_rng(part)
         learner = _Learner(copy.deepcopy(start), rate=0.001)
@@ -335,6 +338,7 @@ def language_column(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        free_memory()
         for batch in batches:
             yield pd.DataFrame(model.predict(batch.tolist()), columns=["lang", "score"])
 

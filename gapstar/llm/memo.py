@@ -1,12 +1,37 @@
-"""Remembering results for the pieces of text that a Python worker meets again and again."""
+"""What a Python worker remembers from task to task, and how it lets go of it."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+
 #: Characters of text that are worked on together, so that memory does not grow with a batch.
 CHUNK_CHARS = 1_000_000
 
+#: Functions whose cached results are large.
+_LARGE: list[Callable] = []
+
+
+def large_cache(cached: Callable) -> Callable:
+    """Mark a function under ``lru_cache`` as one whose results :func:`free_memory` lets go."""
+    _LARGE.append(cached)
+    return cached
+
+
+def free_memory() -> None:
+    """Give back the memory that finished tasks left with this Python worker.
+
+    Spark uses its workers again for later steps, so without this a tokenizer that only one step needs
+    stays in memory for all that follow.  Tasks of steps that need much memory themselves call it first.
+    """
+    if any(cached.cache_info().currsize for cached in _LARGE):
+        for cached in _LARGE:
+            cached.cache_clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+
 
 class Memo(dict):
     """A mapping of bounded size that keeps what was used lately.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gapstar.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from gapstar.llm.hashing import StretchHasher
-from gapstar.llm.memo import chunks
+from gapstar.llm.memo import chunks, large_cache
 from gapstar.llm.shingles import word_hashes
 from gapstar.llm.storage import stored
 
@@ -29,6 +29,7 @@ TOPICS = 8
 Targets = dict[str, dict[str | None, float]]
 
 
+@large_cache
 @lru_cache(maxsize=1)
 def _encoding(ranks_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})

@@ -25,7 +25,7 @@ from gapstar.llm.components import component_lows
 from gapstar.llm.groups import (between_blocks, common_counts, compare_blocks, dealt_blocks, hub_members,
                                 lowest_reachable, outsider_blocks, rows_of, shared_keys)
 from gapstar.llm.hashing import StretchHasher, mix
-from gapstar.llm.memo import chunks
+from gapstar.llm.memo import chunks, free_memory
 from gapstar.llm.shingles import shingle_sets
 from gapstar.llm.storage import stored
 
@@ -43,6 +43,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size of its shingle set, two numbers that identify the set, and its sketch."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_memory()
         hasher = StretchHasher()
         for batch in batches:
             sizes, sketches, sums = [], [], []

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gapstar.llm.memo import Memo, chunks
+from gapstar.llm.memo import Memo, chunks, large_cache
 
 _WORD = re.compile(r"\S+")
 # Python takes these for white space, the tokenizer doesn't.
@@ -278,6 +278,7 @@ class PrefixCounter:
         return len(text)
 
 
+@large_cache
 @lru_cache(maxsize=2)
 def _counter(tokenizer_json: str) -> PrefixCounter:
     return PrefixCounter(tokenizer_json)

@@ -1,0 +1 @@
+"""Tests of the operators for training text."""
