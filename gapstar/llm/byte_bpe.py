@@ -262,10 +262,9 @@ def round_trip_column(spark: SparkSession, text: Column, ranks_file: bytes) -> C
     def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(shared.value)
         for batch in batches:
-            parts = []
+            # each group is passed on at once: a batch of results is several times as large as its texts
             for texts in chunks(scalar.as_py() for scalar in batch):
                 ids = pa.array(coder.encode(texts), pa.list_(pa.int32()))
-                parts.append(pa.StructArray.from_arrays([ids, pa.array(coder.decode(ids), pa.binary())], fields=list(kind)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+                yield pa.StructArray.from_arrays([ids, pa.array(coder.decode(ids), pa.binary())], fields=list(kind))
 
     return round_trip(text)
